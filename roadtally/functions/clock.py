@@ -62,10 +62,9 @@ def minute_text(time: Column) -> Column:
     return F.substring(time.cast("string"), 1, 16)
 
 
-def as_instant(time: Column) -> Column:
-    """A clock time read as UTC and cut to whole seconds. Watermarks accept only zoned timestamps."""
-    since_epoch = time - F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_seconds(since_epoch.cast("bigint"))
+def epoch_seconds(time: Column) -> Column:
+    """Whole seconds since the clock showed 1970-01-01 00:00."""
+    return (time - F.lit("1970-01-01").cast("timestamp_ntz")).cast("bigint")
 
 
 def hour_of_week(time: Column) -> Column:
@@ -79,12 +78,12 @@ def is_weekend(time: Column) -> Column:
 
 def day_name(day_of_week: Column) -> Column:
     """The English name of a weekday, 0 being Monday, whatever the locale."""
-    return F.lit(list(DAY_NAMES))[day_of_week]
+    return F.get(F.expr(f"array{DAY_NAMES}"), day_of_week)
 
 
 def travel_period(time: Column) -> Column:
-    hour = F.hour(time)
-    return F.coalesce(*(F.when(hour < span.stop, name) for name, span in TRAVEL_PERIODS.items()))
+    by_hour = tuple(name for name, span in TRAVEL_PERIODS.items() for _ in span)
+    return F.get(F.expr(f"array{by_hour}"), F.hour(time))
 
 
 def calendar_groups(time: Column) -> dict[str, Column]:

@@ -24,6 +24,10 @@ def unquote(field: Column) -> Column:
     return F.when(field.like('"%"'), inner).otherwise(field)
 
 
+def null_if_missing(value: Column) -> Column:
+    return F.when(~value.isin(*NULL_TOKENS), value)
+
+
 def header_names(line: Column) -> Column:
     return F.transform(raw_fields(line), unquote)
 

@@ -5,12 +5,26 @@ from pyspark.sql import functions as F
 
 ACTUAL = "actual_traffic_volume"
 PREDICTED = "predicted_traffic_volume"
-METRICS = ("mae", "rmse", "r_squared", "wape_percent")
+
+_RESIDUAL = f"({ACTUAL} - {PREDICTED})"
+_ABSOLUTE_ERROR = f"sum(abs({_RESIDUAL}))"
+_SQUARED_ERROR = f"sum({_RESIDUAL} * {_RESIDUAL})"
+
+_FORMULAS = {
+    "mae": f"{_ABSOLUTE_ERROR} / count(*)",
+    "rmse": f"sqrt({_SQUARED_ERROR} / count(*))",
+    "r_squared": f"""CASE
+        WHEN count(*) < 2 THEN NULL
+        WHEN min({ACTUAL}) = max({ACTUAL}) THEN double({_SQUARED_ERROR} = 0)
+        ELSE 1 - try_divide({_SQUARED_ERROR}, var_pop({ACTUAL}) * count(*)) END""",
+    "wape_percent": f"try_divide(100 * {_ABSOLUTE_ERROR}, sum(abs({ACTUAL})))",
+}
+METRICS = tuple(_FORMULAS)
 
 
 def residual() -> Column:
     """Actual minus predicted: positive where the prediction was too low."""
-    return F.col(ACTUAL) - F.col(PREDICTED)
+    return F.expr(_RESIDUAL)
 
 
 def error_metrics() -> list[Column]:
@@ -19,18 +33,7 @@ def error_metrics() -> list[Column]:
     R² is undefined for one row. For constant actuals it is 1 if every prediction is right, else 0.
     WAPE is undefined where no vehicle was counted.
     """
-    rows, miss = F.count("*"), F.abs(residual())
-    squared_error = F.sum(miss * miss)
-    explained = F.when(F.min(ACTUAL) == F.max(ACTUAL), (squared_error == 0).cast("double")).otherwise(
-        1 - F.try_divide(squared_error, F.var_pop(ACTUAL) * rows)
-    )
-    return [
-        rows.alias("observations"),
-        (F.sum(miss) / rows).alias("mae"),
-        F.sqrt(squared_error / rows).alias("rmse"),
-        F.when(rows > 1, explained).alias("r_squared"),
-        F.try_divide(100 * F.sum(miss), F.sum(F.abs(ACTUAL))).alias("wape_percent"),
-    ]
+    return [F.expr(f"{formula} AS {name}") for name, formula in {"observations": "count(*)", **_FORMULAS}.items()]
 
 
 def comparable(error: str) -> Column:

@@ -1,4 +1,4 @@
-"""Expressions that decide which numbers can be trusted.
+"""Expressions that decide which numbers in a named column can be trusted.
 
 Spark sorts NaN above every number, so ``NaN >= 0`` is true. These helpers treat NaN as missing.
 """
@@ -21,32 +21,36 @@ READING_BOUNDS = {
 _NUMBER = r"\A *[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|(?i:inf|infinity)) *\z"
 
 
-def parse_number(text: Column) -> Column:
+def parse_number(text: str) -> Column:
     """Parse decimal or exponent notation and infinities. A bare cast would also accept ``1d``."""
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    return F.expr(f"CASE WHEN {text} RLIKE r'{_NUMBER}' THEN try_cast({text} AS double) END")
 
 
-def nan_to_null(value: Column) -> Column:
-    return F.nanvl(value, F.lit(None))
+def nan_to_null(column: str) -> Column:
+    """The column as a double, null where it is NaN or no number."""
+    return F.expr(f"nanvl(try_cast({column} AS double), NULL)")
 
 
-def is_finite(value: Column) -> Column:
+def is_finite(column: str) -> Column:
     """False for null, NaN and the infinities."""
-    return F.coalesce(F.abs(value) < math.inf, F.lit(False))
+    return F.expr(f"(abs({column}) < double('inf')) IS TRUE")
 
 
-def is_valid_volume(volume: Column) -> Column:
-    return is_finite(volume) & (volume >= 0)
+def is_valid_volume() -> Column:
+    """True where ``traffic_volume`` is finite and at least 0, otherwise false."""
+    return F.expr("(traffic_volume >= 0 AND traffic_volume < double('inf')) IS TRUE")
 
 
 def plausible(reading: str) -> Column:
-    """The named reading where it lies within its bounds, else null."""
-    return F.when(F.col(reading).between(*READING_BOUNDS[reading]), F.col(reading))
+    """The reading where it lies within its bounds, else null."""
+    low, high = READING_BOUNDS[reading]
+    return F.expr(f"CASE WHEN {reading} BETWEEN {low} AND {high} THEN {reading} END")
 
 
 def is_implausible(reading: str) -> Column:
     """True for a reading outside its bounds, null for a missing one."""
-    return ~nan_to_null(F.col(reading)).between(*READING_BOUNDS[reading])
+    low, high = READING_BOUNDS[reading]
+    return F.expr(f"nanvl({reading}, NULL) NOT BETWEEN {low} AND {high}")
 
 
 def floor_at_zero(value: Column) -> Column:

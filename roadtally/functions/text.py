@@ -19,9 +19,9 @@ _HOLIDAY_PLACEHOLDERS = ("", "nan", "nat", "none", "null")
 _WEATHER_PLACEHOLDERS = ("", "nan", "null")
 
 
-def _spellings(words: tuple[str, ...]) -> list[str]:
+def _spellings(words: tuple[str, ...]) -> tuple[str, ...]:
     """Every mix of upper and lower case. One set lookup is cheaper than lowering or matching each label."""
-    return ["".join(letters) for word in words for letters in product(*zip(word, word.upper(), strict=True))]
+    return tuple("".join(letters) for word in words for letters in product(*zip(word, word.upper(), strict=True)))
 
 
 def strip(text: Column) -> Column:
@@ -29,16 +29,19 @@ def strip(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def holiday_label(text: Column) -> Column:
+def _label(column: str, placeholders: tuple[str, ...]) -> Column:
+    label = f"btrim({column}, '{WHITE_SPACE}')"
+    return F.expr(f"CASE WHEN {label} NOT IN {placeholders} THEN {label} END")
+
+
+def holiday_label(column: str) -> Column:
     """The stripped holiday name, or null for a placeholder."""
-    label = strip(text)
-    return F.when(~label.isin(_spellings(_HOLIDAY_PLACEHOLDERS)), label)
+    return _label(column, _spellings(_HOLIDAY_PLACEHOLDERS))
 
 
-def weather_label(text: Column) -> Column:
+def weather_label(column: str) -> Column:
     """The stripped weather label, or null for a placeholder."""
-    label = strip(text)
-    return F.when(~label.isin(UNKNOWN_WEATHER, *_spellings(_WEATHER_PLACEHOLDERS)), label)
+    return _label(column, (UNKNOWN_WEATHER, *_spellings(_WEATHER_PLACEHOLDERS)))
 
 
 def holiday_or_none(name: Column) -> Column:
@@ -52,10 +55,9 @@ def join_conditions(labels: Column) -> Column:
 
 def split_conditions(text: Column) -> Column:
     """The stripped pieces of ``A|B`` text, empty and repeated ones included."""
-    # `split` compiles anything but a single character anew for each row; `regexp_replace` does so once.
-    return F.split(F.regexp_replace(strip(text), r"(?U)\s*+\|\s*+", "|"), r"\|")
+    return F.transform(F.split(text, r"\|"), strip)
 
 
 def names_where(conditions: dict[str, Column]) -> Column:
     """An array of the names whose condition holds, in the order given."""
-    return F.array_remove(F.array(*(F.when(holds, name).otherwise("") for name, holds in conditions.items())), "")
+    return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))

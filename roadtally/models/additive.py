@@ -7,8 +7,7 @@ categories. Prediction is therefore a join and one generated expression, for any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadtally.functions.readings import is_finite
-from roadtally.operators.features import CATEGORY_INPUTS, NUMERIC_INPUTS
+from roadtally.operators.features import CATEGORY_INPUTS, CATEGORY_TYPES, NUMERIC_INPUTS, READING_INPUTS
 
 # How the numeric inputs were prepared. Weights apply to unscaled inputs, so only the fill values are
 # needed again; means and scales are kept so that weights can be compared in standard units.
@@ -18,11 +17,16 @@ PREPARATION = ("fill_values", "mean_values", "scale_values")
 WEIGHT_TYPES = {
     "intercept": "double",
     "numeric_weights": "array<double>",
-    **{f"{name}_weights": "map<string,double>" for name in CATEGORY_INPUTS},
+    **{f"{name}_weights": f"map<{kind},double>" for name, kind in CATEGORY_TYPES.items()},
     **dict.fromkeys(PREPARATION, "array<double>"),
     "shared_model": "string",
 }
 
+# The numeric inputs of a row that is joined to its model, with missing readings filled.
+FILLED_INPUTS = tuple(
+    f"coalesce({name}, get(fill_values, {i}))" if name in READING_INPUTS else name for i, name in enumerate(NUMERIC_INPUTS)
+)
+
 
 def with_all_weights(models: DataFrame) -> DataFrame:
     """Add the weight columns that a model table leaves out, as nulls."""
@@ -36,73 +40,52 @@ def model_schema(rows: DataFrame, label: str) -> str:
     return f"station_id {dict(rows.dtypes)['station_id']}, shards bigint, {label}, {weights}"
 
 
-def weight_map(category: str, weight: Column) -> Column:
+def weight_map(category: str, weight: str) -> Column:
     """Aggregate: one weight per non-null value of ``category``."""
-    entry = F.when(F.col(category).isNotNull(), F.struct(F.col(category).cast("string"), weight))
-    return F.map_from_entries(F.collect_list(entry))
+    return F.expr(f"map_from_entries(collect_list(struct({category}, {weight})) FILTER (WHERE {category} IS NOT NULL))")
 
 
 def estimate(joined: DataFrame) -> Column:
-    """The unfloored estimate for rows joined to their model. Null and non-finite addends count as 0."""
+    """The unfloored estimate for rows joined to their model. A missing weight or input adds nothing."""
     addends = ["intercept"]
     if "numeric_weights" in joined.columns:
-        addends += [
-            f"numeric_weights[{i}] * coalesce({name}, fill_values[{i}])" for i, name in enumerate(NUMERIC_INPUTS)
-        ]
-    terms = [f"if(abs({addend}) < double('inf'), {addend}, 0)" for addend in addends]
-    terms += [
-        f"coalesce({name}_weights[string({name})], 0)"
-        for name in CATEGORY_INPUTS
-        if f"{name}_weights" in joined.columns
-    ]
-    return F.expr(" + ".join(terms))
+        addends += [f"get(numeric_weights, {i}) * {value}" for i, value in enumerate(FILLED_INPUTS)]
+    addends += [f"{name}_weights[{name}]" for name in CATEGORY_INPUTS if f"{name}_weights" in joined.columns]
+    return F.expr(" + ".join(f"coalesce({addend}, 0)" for addend in addends))
 
 
 def to_terms() -> Column:
     """The weight columns as the ``model`` struct of a model store: an intercept and a list of terms."""
-
-    def term(feature: Column, category: Column, weight: Column) -> Column:
-        return F.struct(feature.alias("feature"), category.cast("string").alias("category"), weight.alias("weight"))
-
-    def category_terms(name: str) -> Column:
-        return F.transform(F.map_entries(f"{name}_weights"), lambda e: term(F.lit(name), e["key"], e["value"]))
-
-    numeric = F.zip_with(F.lit(list(NUMERIC_INPUTS)), "numeric_weights", lambda n, w: term(n, F.lit(None), w))
-    terms = F.flatten(F.array_compact(F.array(numeric, *map(category_terms, CATEGORY_INPUTS))))
-    return F.struct("intercept", terms.alias("terms"))
+    term = "named_struct('feature', {}, 'category', string({}), 'weight', {})".format
+    lists = [
+        f"zip_with(array{NUMERIC_INPUTS}, numeric_weights, (name, weight) -> {term('name', 'NULL', 'weight')})",
+        *(f"transform(map_entries({name}_weights), e -> {term(repr(name), 'e.key', 'e.value')})" for name in CATEGORY_INPUTS),
+    ]
+    return F.expr(f"struct(intercept, flatten(array_compact(array({', '.join(lists)}))) AS terms)")
 
 
 def from_terms(stored: DataFrame) -> DataFrame:
     """Replace the ``model`` struct by weight columns, once per model instead of once per scored row.
 
-    Repeated terms add up. Terms with an unknown input or a weight that is not finite are left out.
+    Repeated terms add up. Terms that no row can match are left out, and so are numbers that are not finite.
     """
 
-    def terms_where(belongs) -> Column:
-        return F.filter("model.terms", lambda term: belongs(term) & is_finite(term["weight"]))
-
-    def category_terms(name: str) -> Column:
-        return terms_where(lambda term: (term["feature"] == name) & term["category"].isNotNull())
-
     def totals(terms: str, field: str, keys: str) -> str:
         return f"transform({keys}, k -> aggregate({terms}, 0D, (total, t) -> total + if(t.{field} = k, t.weight, 0)))"
 
-    def category_map(terms: str) -> Column:
+    belongs = {"numeric_weights": "t.category IS NULL"}
+    weights = {"numeric_weights": totals("numeric_weights", "feature", f"array{NUMERIC_INPUTS}")}
+    for name, kind in CATEGORY_TYPES.items():
+        terms = f"{name}_weights"
         keys = f"array_distinct({terms}.category)"
-        weights = f"if(size({keys}) = size({terms}), {terms}.weight, {totals(terms, 'category', keys)})"
-        return F.expr(f"map_from_arrays({keys}, {weights})")
-
-    by_input = stored.withColumns(
-        {
-            "intercept": F.col("model.intercept"),
-            "numeric_weights": terms_where(lambda term: term["category"].isNull()),
-            **{f"{name}_weights": category_terms(name) for name in CATEGORY_INPUTS},
-        }
-    )
-    weights = by_input.withColumns(
-        {
-            "numeric_weights": F.expr(totals("numeric_weights", "feature", f"array{NUMERIC_INPUTS}")),
-            **{f"{name}_weights": category_map(f"{name}_weights") for name in CATEGORY_INPUTS},
-        }
+        values = f"if(size({keys}) = size({terms}), {terms}.weight, {totals(terms, 'category', keys)})"
+        belongs[terms] = f"t.feature = '{name}' AND string(try_cast(t.category AS {kind})) = t.category"
+        weights[terms] = f"map_from_arrays(cast({keys} AS array<{kind}>), {values})"
+
+    usable = "abs(t.weight) < double('inf')"
+    models = (
+        stored.withColumn("intercept", F.expr("if(abs(model.intercept) < double('inf'), model.intercept, 0)"))
+        .withColumns({name: F.expr(f"filter(model.terms, t -> {test} AND {usable})") for name, test in belongs.items()})
+        .withColumns({name: F.expr(value) for name, value in weights.items()})
     )
-    return with_all_weights(weights.drop("model"))
+    return with_all_weights(models.drop("model"))

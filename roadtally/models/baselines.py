@@ -29,9 +29,9 @@ def fit_hour_of_week(rows: DataFrame) -> DataFrame:
     stations = medians.groupBy(*STATION).agg(
         F.lit(catalog.HOUR_OF_WEEK).alias("model_name"),
         F.max(F.when(overall, F.col("median"))).alias("intercept"),
-        weight_map("hour_of_week", F.col("median")).alias("hour_of_week_weights"),
+        weight_map("hour_of_week", "median").alias("hour_of_week_weights"),
         F.max(F.when(overall, F.col("mean"))).alias("mean_volume"),
-        weight_map("hour_of_week", F.col("rows")).alias("slot_rows"),
+        weight_map("hour_of_week", "rows").alias("slot_rows"),
     )
     offsets = F.transform_values("hour_of_week_weights", lambda _, median: median - F.col("intercept"))
     return stations.withColumn("hour_of_week_weights", offsets)

@@ -42,7 +42,7 @@ def _polish(table: pa.Table, sweeps: int) -> list[dict]:
     volumes = table["traffic_volume"].to_numpy()
     model = {"station_id": table["station_id"][0].as_py(), "shards": 1, "intercept": np.median(volumes)}
     residuals = volumes - model["intercept"]
-    coded = {name: table[name].cast("string").combine_chunks().dictionary_encode() for name in CATEGORY_INPUTS}
+    coded = {name: table[name].combine_chunks().dictionary_encode() for name in CATEGORY_INPUTS}
     effects = {name: np.zeros(len(column.dictionary)) for name, column in coded.items()}
     history = []
     for sweep in range(1, sweeps + 1):
@@ -74,7 +74,7 @@ def _polish_by_aggregation(rows: DataFrame, folder: str, sweeps: int) -> DataFra
                 joined.groupBy(*skew.STATION, name)
                 .agg(F.median(F.col("traffic_volume") - additive.estimate(joined)).alias("effect"))
                 .groupBy(*skew.STATION)
-                .agg(additive.weight_map(name, F.col("effect")).alias(f"{name}_weights"))
+                .agg(additive.weight_map(name, "effect").alias(f"{name}_weights"))
             )
             model = write_table(others.join(effects, list(skew.STATION)), f"{folder}/sweep-{sweep}-{name}")
         history.append(model.withColumn("round_number", F.lit(sweep)))

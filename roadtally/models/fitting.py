@@ -51,7 +51,7 @@ class Models:
         """Add the unfloored ``estimate`` and the prediction to rows that already carry their model's columns."""
         rows = joined.withColumn("estimate", additive.estimate(joined))
         if self.shared_models:
-            rows = rows.withColumn("numbers", shared.shared_inputs(shared.usual_volume()))
+            rows = shared.with_shared_inputs(rows)
         for name, model in self.shared_models.items():
             refined = F.when(F.col("shared_model") == name, F.col("intercept") * F.col("relative_volume"))
             rows = model.transform(rows).withColumn("estimate", refined.otherwise(F.col("estimate")))

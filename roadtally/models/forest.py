@@ -42,9 +42,10 @@ class Forest:
     def fit(cls, examples: DataFrame, size: int, settings: ForestSettings) -> Self:
         """Grow the forest on ``size`` training examples."""
         holidays = shared.named_holidays(examples)
-        points = _similar_rows_together(examples, shared.task_count(examples, size)).select(
-            _vector(holidays).alias("features"), (F.rint(F.col("label") * _LABEL_STEPS) / _LABEL_STEPS).alias("label")
+        points = examples.withColumns(
+            {"features": _vector(holidays), "label": F.expr(f"rint(label * {_LABEL_STEPS}) / {_LABEL_STEPS}")}
         )
+        points = _similar_rows_together(points, shared.task_count(examples, size))
         learner = RandomForestRegressor(
             numTrees=settings.trees,
             maxDepth=settings.max_depth,
@@ -70,11 +71,8 @@ class Forest:
 
 def _vector(holidays: list[str]) -> Column:
     """Trees split ordered codes well, so the hour of week enters as hour and weekday, not as 168 indicators."""
-    values = [f"numbers[{i}]" for i in range(shared.NUMBER_COUNT)]
-    values += ["hour_of_week % 24", "hour_of_week div 24", "month"]
-    return array_to_vector(
-        F.array(*(F.expr(f"coalesce({value}, 0)") for value in values), shared.holiday_code(holidays))
-    )
+    numbers = F.expr("transform(concat(numbers, array(hour_of_week % 24, hour_of_week div 24, month)), x -> nvl(x, 0))")
+    return array_to_vector(F.array_append(numbers, shared.holiday_code(holidays).cast("double")))
 
 
 def _similar_rows_together(examples: DataFrame, tasks: int) -> DataFrame:
@@ -83,8 +81,10 @@ def _similar_rows_together(examples: DataFrame, tasks: int) -> DataFrame:
     Rows of the same hour and usual volume mostly reach the same tree nodes. Keeping them together halves the
     training time, which goes on memory access. The salt spreads each such group as the cluster grows.
     """
-    usual, hour = F.element_at("numbers", -1), F.col("hour_of_week") % 24
+    usual, hour = F.col("usual"), F.col("hour_of_week") % 24
     salt = F.pmod(F.xxhash64(*HOUR_KEY), F.lit(max(1, tasks // _TASKS_PER_SALT)))
-    return examples.repartition(tasks, F.floor(usual * 50), hour, salt).sortWithinPartitions(
-        F.floor(usual * 10), hour, "date_time", "station_id"
+    return (
+        examples.withColumn("usual", F.element_at("numbers", -1))
+        .repartition(tasks, F.floor(usual * 50), hour, salt)
+        .sortWithinPartitions(F.floor(usual * 10) * 24 + hour, "date_time", "station_id")
     )

@@ -67,7 +67,7 @@ def fit_linear(rows: DataFrame, specs: Sequence[LinearSpec]) -> DataFrame:
 
     def solve_summed(cells: pa.Table, described: pa.Table) -> pa.Table:
         (station,) = described.to_pylist()
-        products = np.zeros((_FIRST_HOLIDAY + len(station["holidays"]),) * 2)
+        products = _no_products(station)
         row, column = cells["row"].to_numpy(), cells["column"].to_numpy()
         products[row, column] = products[column, row] = cells["product"].to_numpy()
         return solved(products, station)
@@ -103,40 +103,54 @@ def _summed_products(rows: DataFrame, stations: DataFrame) -> DataFrame:
 
 def _describe(table: pa.Table) -> dict:
     """The medians and holiday names of a station that is held whole."""
+    ordered = np.sort(_values(table), axis=0)
+    known, column = np.count_nonzero(~np.isnan(ordered), axis=0), np.arange(len(_VALUES))
+    medians = (ordered[(known - 1) // 2, column] + ordered[known // 2, column]) / 2
     return {
         "station_id": table["station_id"][0].as_py(),
         "shards": 1,
-        "fill_values": [pc.quantile(table[name])[0].as_py() for name in _VALUES],
+        "fill_values": np.where(known, medians, None).tolist(),
         "holidays": sorted(table["holiday_name"].unique().to_pylist()),
     }
 
 
+def _values(table: pa.Table) -> np.ndarray:
+    return np.column_stack([table[name].to_numpy() for name in _VALUES])
+
+
 def _cross_products(table: pa.Table, station: dict) -> np.ndarray:
-    values = np.column_stack([table[name].to_numpy() for name in _VALUES])
-    design = np.zeros((len(table), _FIRST_HOLIDAY + len(station["holidays"])))
-    design[:, :_CONSTANT] = np.nan_to_num(values - np.array(station["fill_values"], dtype=float))
-    design[:, _CONSTANT] = 1
-    each_row = np.arange(len(table))
-    design[each_row, _FIRST_SLOT + table["hour_of_week"].to_numpy()] = 1
-    design[each_row, _FIRST_MONTH + table["month"].to_numpy() - 1] = 1
     holiday = pc.index_in(table["holiday_name"], pa.array(station["holidays"]))
-    design[each_row, _FIRST_HOLIDAY + holiday.to_numpy()] = 1
-    return design.T @ design
+    indicators = np.column_stack([table["hour_of_week"], table["month"], holiday])
+    indicators += np.array([_FIRST_SLOT, _FIRST_MONTH - 1, _FIRST_HOLIDAY])
+
+    # Short records meet few categories, so only the columns that occur are multiplied.
+    columns = np.union1d(np.arange(_FIRST_SLOT), indicators)
+    design = np.zeros((len(table), len(columns)))
+    design[:, :_CONSTANT] = np.nan_to_num(_values(table) - np.array(station["fill_values"], dtype=float))
+    design[:, _CONSTANT] = 1
+    np.put_along_axis(design, np.searchsorted(columns, indicators), 1, axis=1)
+    products = _no_products(station)
+    products[np.ix_(columns, columns)] = design.T @ design
+    return products
+
+
+def _no_products(station: dict) -> np.ndarray:
+    width = _FIRST_HOLIDAY + len(station["holidays"])
+    return np.zeros((width, width))
 
 
 def _solve(products: np.ndarray, station: dict, spec: LinearSpec) -> dict:
     """One row of the model table."""
     rows = products[_CONSTANT, _CONSTANT]
     mean = products[_CONSTANT] / rows
-    centred = products - rows * np.outer(mean, mean)
-    deviation = np.sqrt(np.maximum(np.diag(centred), 0) / rows)
+    deviation = np.sqrt(np.maximum(np.diag(products) / rows - mean**2, 0))
     is_indicator = np.arange(len(mean)) >= _FIRST_SLOT
     scale = np.where(is_indicator | (deviation == 0), 1.0, deviation)
 
     used = is_indicator & (mean > 0)
-    used[:_TARGET] = np.isin(NUMERIC_INPUTS, spec.numeric_inputs) & (deviation[:_TARGET] > 0)
-    system = (centred / np.outer(scale, scale))[np.ix_(used, used)]
-    target = (centred[_TARGET] / scale)[used]
+    used[:_TARGET] = [name in spec.numeric_inputs for name in NUMERIC_INPUTS] & (deviation[:_TARGET] > 0)
+    centred = (products[used] - rows * np.outer(mean[used], mean)) / scale[used, None]
+    system, target = centred[:, used] / scale[used], centred[:, _TARGET]
     if spec.penalty:
         # Indicators are not centred, so the bias has to offset their means, and it is penalised too.
         # Eliminating it from the normal equations leaves a rank-one term.
@@ -153,8 +167,8 @@ def _solve(products: np.ndarray, station: dict, spec: LinearSpec) -> dict:
     medians = np.nan_to_num(np.array(station["fill_values"], dtype=float))
     mean[:_CONSTANT] += medians
 
-    def by_category(first: int, categories) -> list[tuple[str, float]]:
-        return [(str(name), weights[i]) for i, name in enumerate(categories, first) if used[i]]
+    def by_category(first: int, categories) -> list[tuple]:
+        return [(name, weights[i]) for i, name in enumerate(categories, first) if used[i]]
 
     return station | {
         "model_name": spec.name,
@@ -163,6 +177,7 @@ def _solve(products: np.ndarray, station: dict, spec: LinearSpec) -> dict:
         "hour_of_week_weights": by_category(_FIRST_SLOT, range(HOURS_PER_WEEK)),
         "month_weights": by_category(_FIRST_MONTH, range(1, 13)),
         "holiday_name_weights": by_category(_FIRST_HOLIDAY, station["holidays"]),
+        "fill_values": station["fill_values"][:_TARGET],
         "mean_values": mean[:_TARGET],
         "scale_values": scale[:_TARGET],
     }

@@ -32,9 +32,9 @@ class NetworkSettings:
     hidden_units: tuple[int, ...] = (64, 32)
     withheld_share: float = 0.15
     patience: int = 4
-    tolerance: float = 1e-4
-    batch_rows: int = 200
-    learning_rate: float = 0.003
+    tolerance: float = 5e-4
+    batch_rows: int = 100
+    learning_rate: float = 0.004
 
 
 FAST_NETWORK = NetworkSettings(max_passes=80)
@@ -43,6 +43,10 @@ FAST_NETWORK = NetworkSettings(max_passes=80)
 _FIRST_MONTH = NUMBER_COUNT + HOURS_PER_WEEK
 _FIRST_HOLIDAY = _FIRST_MONTH + 12
 
+# How fast Adam's moving averages follow. The second is the square of the first, so that the first step has
+# the right size without a step counter that tasks would have to share.
+_MOMENTUM_RATE, _VARIANCE_RATE = 0.1, 0.01
+
 # Task results are added as fixed-point integers, so that the order in which tasks finish changes nothing.
 _FIXED_POINT = 2.0**40
 _MAX_COLLECTED = 64
@@ -207,6 +211,6 @@ def _adam_step(state: np.ndarray, layer_sizes: list[int], points: np.ndarray, le
         if depth:
             error = (error @ layers[depth][:-1].T) * (inputs[depth] > 0)
     gradient = np.concatenate(gradients)
-    momentum += 0.1 * (gradient - momentum)
-    variance += 0.01 * (gradient * gradient - variance)
+    momentum += _MOMENTUM_RATE * (gradient - momentum)
+    variance += _VARIANCE_RATE * (gradient * gradient - variance)
     weights -= learning_rate * momentum / (np.sqrt(variance) + 1e-8)

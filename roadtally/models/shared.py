@@ -14,18 +14,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtally.functions import clock
-from roadtally.models.additive import weight_map
+from roadtally.models.additive import FILLED_INPUTS, weight_map
 from roadtally.operators import skew
 from roadtally.operators.features import CATEGORY_INPUTS, NUMERIC_INPUTS, READING_INPUTS
 from roadtally.schemas import HOUR_KEY
 
-# The length of `shared_inputs`: the numeric inputs, the level and the usual volume.
+# The length of `numbers`: the numeric inputs, the level and the usual volume.
 NUMBER_COUNT = len(NUMERIC_INPUTS) + 2
 
 # Holidays beyond this many, the rarest, share one code with holidays that training never saw.
 MAX_NAMED_HOLIDAYS = 255
 
-_UNKNOWN_USUAL = -1.0
+# The usual volume is null for an hour that was never fitted; the models then see -1.
+_USUAL_VOLUME = "(intercept + hour_of_week_weights[hour_of_week])"
+_UNKNOWN_USUAL = -1
+
 _ROWS_PER_TASK = (2_000, 500_000)
 
 
@@ -54,25 +57,19 @@ def fit_station_context(rows: DataFrame) -> DataFrame:
         .groupBy(*skew.STATION)
         .agg(
             (F.sum(F.when(once, F.col("total"))) / F.sum(F.when(once, F.col("rows")))).alias("intercept"),
-            weight_map("hour_of_week", F.col("total") / F.col("rows")).alias("hour_of_week_weights"),
-            weight_map("hour_of_week", F.col("rows")).alias("usual_rows"),
+            weight_map("hour_of_week", "total / rows").alias("hour_of_week_weights"),
+            weight_map("hour_of_week", "rows").alias("usual_rows"),
         )
         .withColumn("hour_of_week_weights", offsets)
         .join(skew.station_medians(rows, READING_INPUTS), list(skew.STATION))
     )
 
 
-def usual_volume() -> Column:
-    """For rows joined to their context: the usual volume, null for an hour that was never fitted."""
-    return F.expr("intercept + hour_of_week_weights[string(hour_of_week)]")
-
-
-def shared_inputs(usual: Column) -> Column:
-    """The numbers that a shared model sees. A reading stays null only where the station has no such sensor."""
-    filled = [f"coalesce({name}, fill_values[{i}])" for i, name in enumerate(READING_INPUTS)]
-    known = [*filled, *NUMERIC_INPUTS[len(filled) :], "log1p(intercept)"]
-    relative_usual = F.when(usual.isNull(), _UNKNOWN_USUAL).otherwise(F.try_divide(usual, "intercept"))
-    return F.array(*map(F.expr, known), relative_usual)
+def with_shared_inputs(joined: DataFrame, usual: str = _USUAL_VOLUME) -> DataFrame:
+    """Add ``numbers`` to rows joined to their context. A reading stays null only where the station lacks the sensor."""
+    relative_usual = f"coalesce(try_divide({usual}, intercept), {_UNKNOWN_USUAL})"
+    numbers = ", ".join([*FILLED_INPUTS, "log1p(intercept)", relative_usual])
+    return joined.withColumn("numbers", F.expr(f"array({numbers})"))
 
 
 def training_examples(rows: DataFrame, context: DataFrame) -> DataFrame:
@@ -81,13 +78,11 @@ def training_examples(rows: DataFrame, context: DataFrame) -> DataFrame:
     A row's own count is taken out of its usual volume, or the model would learn to read the answer from it.
     A station that counted nothing has no relative volume; it is predicted as 0 in any case.
     """
-    volume, peers = F.col("traffic_volume"), F.expr("usual_rows[string(hour_of_week)]")
+    peers = "usual_rows[hour_of_week]"
+    usual_of_others = f"try_divide({_USUAL_VOLUME} * {peers} - traffic_volume, {peers} - 1)"
     joined = skew.join_station(rows, context.where("intercept > 0"))
-    return joined.withColumn("usual", F.try_divide(usual_volume() * peers - volume, peers - 1)).select(
-        *HOUR_KEY,
-        *CATEGORY_INPUTS,
-        shared_inputs(F.col("usual")).alias("numbers"),
-        (volume / F.col("intercept")).alias("label"),
+    return with_shared_inputs(joined, usual_of_others).selectExpr(
+        *HOUR_KEY, *CATEGORY_INPUTS, "numbers", "traffic_volume / intercept AS label"
     )
 
 

@@ -30,7 +30,7 @@ _SHARED_KINDS = {learner.kind: learner for learner in (Forest, Network)}
 
 
 def missing_fields() -> Column:
-    return names_where({name: F.col(name).isNull() for name in REQUIRED_FIELDS})
+    return names_where({name: F.isnull(name) for name in REQUIRED_FIELDS})
 
 
 def current_models(saved: DataFrame) -> DataFrame:

@@ -25,13 +25,12 @@ UNREADABLE = "unreadable_numbers"
 def with_missing_as_null(raw: DataFrame) -> DataFrame:
     """Check for the source columns and replace NaN by null, so that "missing" has one form."""
     require_columns(raw, REPORT_COLUMNS, "Cleaning")
-    return raw.withColumns({name: readings.nan_to_null(F.col(name).try_cast("double")) for name in SOURCE_NUMBERS})
+    return raw.withColumns({name: readings.nan_to_null(name) for name in SOURCE_NUMBERS})
 
 
 def with_validity(reports: DataFrame) -> DataFrame:
     """Add the parsed ``observed_at`` and the flags ``bad_time``, ``bad_volume`` and ``usable``."""
-    bad_time = F.col("observed_at").isNull()
-    bad_volume = ~readings.is_valid_volume(F.col("traffic_volume"))
+    bad_time, bad_volume = F.isnull("observed_at"), ~readings.is_valid_volume()
     return reports.withColumn("observed_at", clock.parse_reported_time(F.col("date_time"))).withColumns(
         {"bad_time": bad_time, "bad_volume": bad_volume, "usable": ~(bad_time | bad_volume)}
     )
@@ -50,56 +49,57 @@ def delivery_counts(raw: DataFrame) -> DataFrame:
     )
 
 
-def timestamp_ledger(reports: DataFrame) -> DataFrame:
-    """Collapse distinct reports to one row per station and timestamp, with audit counters.
+def timestamp_ledger(reports: DataFrame, audit: bool = False) -> DataFrame:
+    """Collapse distinct reports to one row per station and timestamp; ``audit`` adds counters of their faults.
 
     A station's unusable reports are counted in one row with a null ``date_time``. The medians keep a
-    count per distinct reading, so a mast that reports very often does not make them larger. Aggregates
-    that a caller does not select are pruned from the plan.
+    count per distinct reading, so a mast that reports very often does not make them larger.
     """
-    usable = F.col("usable")
     values = {
         "date_time": F.col("observed_at"),
         "traffic_volume": F.col("traffic_volume"),
-        "holiday": text.holiday_label(F.col("holiday")),
-        **{name: text.weather_label(F.col(name)) for name in WEATHER_LABELS},
+        "holiday": text.holiday_label("holiday"),
+        **{name: text.weather_label(name) for name in WEATHER_LABELS},
         **{name: readings.plausible(name) for name in READING_BOUNDS},
     }
-    faults = {
-        **{f"{name}_missing": F.col(name).isNull() for name in READING_BOUNDS},
-        **{f"{name}_implausible": readings.is_implausible(name) for name in READING_BOUNDS},
-    }
-    checked = with_validity(reports).withColumns(
-        {name: F.when(usable, value) for name, value in (values | faults).items()}
-    )
-    return checked.groupBy(*HOUR_KEY).agg(
-        F.min("holiday").alias("holiday_name"),
-        *(F.median(name).alias(name) for name in READING_BOUNDS),
-        *(text.join_conditions(F.collect_set(name)).alias(name) for name in WEATHER_LABELS),
-        F.min("traffic_volume").alias("min_volume"),
-        F.max("traffic_volume").alias("max_volume"),
-        F.sum("copies").alias("rows_received"),
-        F.count("*").alias("distinct_rows"),
-        F.count_if("bad_time").alias("invalid_datetime_rows"),
-        F.count_if("bad_volume").alias("invalid_target_rows"),
-        *(F.count_if(name).alias(name) for name in faults),
-    )
+    aggregates = [
+        "min(holiday) AS holiday_name",
+        *(f"median({name}) AS {name}" for name in READING_BOUNDS),
+        "min(traffic_volume) AS min_volume",
+        "max(traffic_volume) AS max_volume",
+        "count(*) AS distinct_rows",
+    ]
+    if audit:
+        faults = {
+            **{f"{name}_missing": F.isnull(name) for name in READING_BOUNDS},
+            **{f"{name}_implausible": readings.is_implausible(name) for name in READING_BOUNDS},
+        }
+        values |= faults
+        aggregates += [
+            "sum(copies) AS rows_received",
+            "count_if(bad_time) AS invalid_datetime_rows",
+            "count_if(bad_volume) AS invalid_target_rows",
+            *(f"count_if({name}) AS {name}" for name in faults),
+        ]
+    usable = F.col("usable")
+    checked = with_validity(reports).withColumns({name: F.when(usable, value) for name, value in values.items()})
+    labels = (text.join_conditions(F.collect_set(name)).alias(name) for name in WEATHER_LABELS)
+    return checked.groupBy(*HOUR_KEY).agg(*map(F.expr, aggregates), *labels)
 
 
-def collapsed_timestamps(raw: DataFrame) -> DataFrame:
-    """The ledger of raw rows without the audit counters."""
-    values = ("holiday_name", *READING_BOUNDS, *WEATHER_LABELS, "min_volume", "max_volume", "distinct_rows")
-    return timestamp_ledger(distinct_reports(raw)).select(*HOUR_KEY, *values)
+def ledger_of(raw: DataFrame, audit: bool = False) -> DataFrame:
+    """The first two steps in one call."""
+    return timestamp_ledger(distinct_reports(raw), audit)
 
 
 def is_agreed() -> Column:
     """True for ledger rows whose reports all give the same count."""
-    return F.col("min_volume") == F.col("max_volume")
+    return F.expr("min_volume = max_volume")
 
 
 def is_conflict() -> Column:
     """True for ledger rows whose reports disagree on the count, however slightly."""
-    return F.col("min_volume") < F.col("max_volume")
+    return F.expr("min_volume < max_volume")
 
 
 def in_hour_units(ledger: DataFrame) -> DataFrame:
@@ -129,6 +129,18 @@ def cleaned_hours(ledger: DataFrame) -> DataFrame:
     return _spread_holidays(hours.select(*HOUR_COLUMNS, F.to_date("date_time").alias("day")))
 
 
+def hours_and_conflicts(ledger: DataFrame) -> DataFrame:
+    """Cleaned hours and, flagged by ``is_conflict``, the withheld timestamps, from one pass over the ledger."""
+    rows = in_hour_units(ledger.where(F.isnotnull("min_volume"))).withColumns(
+        {
+            "holiday_name": F.when(is_agreed(), F.col("holiday_name")),
+            "is_conflict": is_conflict(),
+            "day": F.to_date("date_time"),
+        }
+    )
+    return _spread_holidays(rows.drop("temp"))
+
+
 def merge_hours(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """Let ``fresh`` hours replace or join ``stored`` ones, noting the ``action``, and respread the holidays."""
     both = (
@@ -151,4 +163,4 @@ def conflicting_timestamps(ledger: DataFrame) -> DataFrame:
 
 def clean(raw: DataFrame) -> DataFrame:
     """All three steps in one call."""
-    return cleaned_hours(timestamp_ledger(distinct_reports(raw)))
+    return cleaned_hours(ledger_of(raw))

@@ -87,13 +87,12 @@ def encode(rows: DataFrame, scaling: DataFrame, levels: DataFrame) -> DataFrame:
         .agg(*(parameters[f"{part}_value"].alias(part) for part in ("fill", "mean", "scale")))
         .join(levels.where("indicator_index IS NOT NULL").groupBy("station_id").agg(*indexes), "station_id")
     )
-    standardised = [f"(coalesce({name}, fill[{i}]) - mean[{i}]) / scale[{i}]" for i, name in enumerate(NUMERIC_INPUTS)]
-    numbers = (F.expr(f"if(abs({value}) > {_NOISE}, {value}, 0)") for value in standardised)
+    standardised = f"transform(array({', '.join(NUMERIC_INPUTS)}), (x, i) -> (coalesce(x, fill[i]) - mean[i]) / scale[i])"
     active = (F.expr(f"coalesce({name}_index[string({name})], -1)") for name in CATEGORY_INPUTS)
     return skew.join_station(rows, preparation).select(
         *HOUR_KEY,
         "partition_name",
-        F.array(*numbers).alias("numeric_inputs"),
+        F.expr(f"transform({standardised}, z -> if(abs(z) > {_NOISE}, z, 0))").alias("numeric_inputs"),
         F.array_remove(F.array(*active), -1).alias("active_indicators"),
         "traffic_volume",
     )

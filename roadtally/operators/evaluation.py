@@ -21,7 +21,7 @@ SCATTER_POINTS = 3000
 def latest_forecasts(log: DataFrame) -> DataFrame:
     """The last finite forecast issued for each station, model and hour; of simultaneous ones the largest."""
     key = (*STATION_MODEL, "date_time")
-    finite = log.where(readings.is_finite(F.col("forecast_volume")))
+    finite = log.where(readings.is_finite("forecast_volume"))
     last = F.max(F.struct("issued_at", "forecast_volume"))
     return finite.groupBy(*key).agg(last.alias("last")).select(*key, "last.*")
 

@@ -29,7 +29,8 @@ READING_INPUTS = ("temp_celsius", "rain_1h_log", "snow_1h_log", "clouds_all")
 CALENDAR_INPUTS = ("days_since_start", "day_of_year_sin", "day_of_year_cos")
 CONDITION_INPUTS = (*(f"weather_{condition}" for condition in CONDITIONS), "weather_other")
 NUMERIC_INPUTS = (*READING_INPUTS, *CALENDAR_INPUTS, *CONDITION_INPUTS)
-CATEGORY_INPUTS = ("hour_of_week", "month", "holiday_name")
+CATEGORY_TYPES = {"hour_of_week": "int", "month": "int", "holiday_name": "string"}
+CATEGORY_INPUTS = tuple(CATEGORY_TYPES)
 MODEL_INPUTS = (*NUMERIC_INPUTS, *CATEGORY_INPUTS)
 
 FEATURE_SOURCES = ("date_time", "holiday_name", "temp_celsius", "rain_1h", "snow_1h", "clouds_all", "weather_main")
@@ -49,11 +50,8 @@ def with_origin(hours: DataFrame) -> DataFrame:
 def with_features(hours: DataFrame) -> DataFrame:
     """Add the model inputs to rows that carry a ``feature_origin``. No shuffle is needed."""
     require_columns(hours, (*FEATURE_SOURCES, "feature_origin"), "Building features")
-    time, conditions = F.col("date_time"), F.col("conditions")
-    temp, rain, snow, clouds = (
-        readings.nan_to_null(F.col(name).try_cast("double"))
-        for name in ("temp_celsius", "rain_1h", "snow_1h", "clouds_all")
-    )
+    time = F.col("date_time")
+    temp, rain, snow, clouds = map(readings.nan_to_null, ("temp_celsius", "rain_1h", "snow_1h", "clouds_all"))
     angle = 2 * math.pi * F.dayofyear(time) / _DAYS_PER_YEAR
     inputs = {
         "temp_celsius": temp,
@@ -63,8 +61,8 @@ def with_features(hours: DataFrame) -> DataFrame:
         "days_since_start": clock.seconds_between(F.col("feature_origin"), time) / _SECONDS_PER_DAY,
         "day_of_year_sin": F.sin(angle),
         "day_of_year_cos": F.cos(angle),
-        **{f"weather_{name}": F.array_contains(conditions, name).cast("int") for name in CONDITIONS},
-        "weather_other": (~F.arrays_overlap(conditions, F.lit(list(CONDITIONS)))).cast("int"),
+        **{f"weather_{name}": F.expr(f"int(array_contains(conditions, '{name}'))") for name in CONDITIONS},
+        "weather_other": F.expr(f"int(NOT exists(conditions, condition -> condition IN {CONDITIONS}))"),
         "hour_of_week": clock.hour_of_week(time),
         "month": F.month(time),
         "holiday_name": text.holiday_or_none(F.col("holiday_name")),

@@ -24,7 +24,7 @@ def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    spread_by: Sequence[str | Column],
+    spread_by: Sequence[str],
     how: str = "inner",
     rows_per_salt: int = 100_000,
 ) -> DataFrame:
@@ -33,23 +33,22 @@ def salted_join(
     The broadcast list holds the 1,000 largest keys at most. Any other key has under a thousandth of the
     rows and is joined unsalted.
     """
-    key = F.xxhash64(*keys)
+    key = f"xxhash64({', '.join(keys)})"
     hot_keys = F.broadcast(
-        rows.groupBy(key.alias("hot_key"))
+        rows.groupBy(F.expr(f"{key} AS hot_key"))
         .count()
-        .where(F.col("count") > rows_per_salt)
+        .where(f"count > {rows_per_salt}")
         .orderBy(F.desc("count"), "hot_key")
         .limit(_MAX_HOT_KEYS)
-        .select("hot_key", F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(_MAX_COPIES)).alias("salts"))
+        .selectExpr("hot_key", f"least(ceil(count / {rows_per_salt}), {_MAX_COPIES}) AS salts")
     )
 
-    def salted(frame: DataFrame, salt: Column) -> DataFrame:
-        marked = frame.join(hot_keys, key == F.col("hot_key"), "left")
-        return marked.withColumn("salt", salt).drop("hot_key", "salts")
+    def salted(frame: DataFrame, salt: str) -> DataFrame:
+        marked = frame.join(hot_keys, F.expr(f"{key} = hot_key"), "left")
+        return marked.withColumn("salt", F.expr(salt)).drop("hot_key", "salts")
 
-    salts = F.coalesce("salts", F.lit(1))
-    spread = salted(rows, F.pmod(F.xxhash64(*spread_by), salts))
-    copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    spread = salted(rows, f"pmod(xxhash64({', '.join(spread_by)}), coalesce(salts, 1))")
+    copied = salted(lookup, "explode(sequence(0, coalesce(salts, 1) - 1))")
     return spread.join(copied, [*keys, "salt"], how).drop("salt")
 
 
@@ -58,22 +57,28 @@ def with_shards(rows: DataFrame, total: str, shard_rows: int = SHARD_ROWS) -> Da
 
     ``lane`` is the part of the join key that tells the shards of a station apart.
     """
-    shard = F.floor(F.col("row_position") / shard_rows)
-    return rows.withColumns(
-        {"shard": shard, "lane": shard % _MAX_COPIES, "shards": F.ceil(F.col(total) / shard_rows)}
+    return rows.selectExpr(
+        "*",
+        f"row_position div {shard_rows} AS shard",
+        f"row_position div {shard_rows} % {_MAX_COPIES} AS lane",
+        f"ceil({total} / {shard_rows}) AS shards",
     )
 
 
+def partition_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition ahead of costly work. Naming the count keeps Spark from merging partitions that look small."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def by_lane(rows: DataFrame) -> DataFrame:
     """Partition sharded rows so that later joins and per-shard steps need no further shuffle of them."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, "station_id", "lane")
+    return partition_by(rows, "station_id", "lane")
 
 
 def join_station(rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
     """Join sharded rows to a per-station table, of which every lane gets its own copy."""
-    lanes = F.sequence(F.lit(0), F.least("shards", F.lit(_MAX_COPIES)) - 1)
-    return rows.join(lookup.withColumn("lane", F.explode(lanes)).drop("shards"), ["station_id", "lane"], how)
+    copies = lookup.withColumn("lane", F.expr(f"explode(sequence(0, least(shards, {_MAX_COPIES}) - 1))"))
+    return rows.join(copies.drop("shards"), ["station_id", "lane"], how)
 
 
 def station_medians(rows: DataFrame, columns: Sequence[str], *others: Column) -> DataFrame:
@@ -84,11 +89,11 @@ def station_medians(rows: DataFrame, columns: Sequence[str], *others: Column) ->
     shrinks the distinct values to a few in ten thousand.
     """
     margin = 3 / _SKETCH_ACCURACY
-    sketches = [F.percentile_approx(name, [0.5 - margin, 0.5 + margin], _SKETCH_ACCURACY) for name in columns]
-    brackets = rows.where("shards > 1").groupBy(*STATION).agg(F.array(*sketches).alias("brackets"))
-    medians = [
-        F.expr(f"median(if({name} IS NULL, NULL, least(greatest({name}, brackets[{i}][0]), brackets[{i}][1])))")
+    sketches = (f"percentile_approx({name}, array({0.5 - margin}, {0.5 + margin}), {_SKETCH_ACCURACY})" for name in columns)
+    brackets = rows.where("shards > 1").groupBy(*STATION).agg(F.expr(f"array({', '.join(sketches)}) AS brackets"))
+    medians = (
+        f"median(if({name} IS NULL, NULL, least(greatest({name}, brackets[{i}][0]), brackets[{i}][1])))"
         for i, name in enumerate(columns)
-    ]
+    )
     bracketed = join_station(rows, brackets, "left")
-    return bracketed.groupBy(*STATION).agg(F.array(*medians).alias("fill_values"), *others)
+    return bracketed.groupBy(*STATION).agg(F.expr(f"array({', '.join(medians)}) AS fill_values"), *others)

@@ -1,6 +1,6 @@
 """Training, validation and test periods in time order, so that no model learns from its future."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.functions import clock
@@ -25,8 +25,15 @@ def in_partition(*names: str) -> Column:
     return F.col("partition_name").isin(*names)
 
 
-def _partition_name(position: Column, train_rows: Column, fitted_rows: Column) -> Column:
-    return F.when(position < train_rows, TRAIN).when(position < fitted_rows, VALIDATION).otherwise(TEST)
+def _partition_name(position: str, train_rows: str, fitted_rows: str) -> Column:
+    return F.expr(
+        f"""CASE WHEN {position} < {train_rows} THEN '{TRAIN}'
+            WHEN {position} < {fitted_rows} THEN '{VALIDATION}' ELSE '{TEST}' END"""
+    )
+
+
+def _share_of_rows(share: float) -> str:
+    return f"floor(group_rows * double({share}))"
 
 
 def _station_months(hours: DataFrame) -> DataFrame:
@@ -34,32 +41,27 @@ def _station_months(hours: DataFrame) -> DataFrame:
     months = hours.groupBy("station_id", "month_start").agg(
         F.count("*").alias("block_rows"), F.min("date_time").alias("first_time")
     )
-    station, year, total = Window.partitionBy("station_id"), F.year("month_start"), F.col("group_rows")
-
-    def rows_before(boundary: str) -> Column:
-        return F.sum(F.when(year < F.col(boundary), F.col("block_rows")).otherwise(0)).over(station)
-
-    early, fitted = F.col("early_rows"), F.col("fitted_rows")
-    by_years = F.least(early, fitted - early, total - fitted) >= MIN_ROWS
-    train_rows = F.when(by_years, early).otherwise(F.floor(total * TRAIN_SHARE))
-    fitted_rows = F.when(by_years, fitted).otherwise(F.floor(total * FITTED_SHARE))
-    years = F.format_string(_BY_YEARS, "validation_year", "validation_year", "test_year")
+    station, year = "OVER (PARTITION BY station_id)", "year(month_start)"
     return (
         ordering.block_offsets(months, ["station_id"], "month_start")
-        .where(total >= MIN_ROWS)
-        .withColumns({"test_year": F.max(year).over(station), "first_time": F.min("first_time").over(station)})
-        .withColumn("validation_year", F.max(F.when(year < F.col("test_year"), year)).over(station))
-        .withColumns({"early_rows": rows_before("validation_year"), "fitted_rows": rows_before("test_year")})
-        .select(
+        .where(f"group_rows >= {MIN_ROWS}")
+        .selectExpr("*", f"max({year}) {station} AS test_year", f"date(min(first_time) {station}) AS first_day")
+        .selectExpr("*", f"max(if({year} < test_year, {year}, NULL)) {station} AS validation_year")
+        .selectExpr(
+            "*",
+            f"sum(if({year} < validation_year, block_rows, 0)) {station} AS early_rows",
+            f"sum(if({year} < test_year, block_rows, 0)) {station} AS fitted_rows",
+        )
+        .selectExpr(
             "station_id",
             "month_start",
             "block_offset",
-            total.alias("station_rows"),
-            train_rows.alias("train_rows"),
-            (fitted_rows - train_rows).alias("validation_rows"),
-            (total - fitted_rows).alias("test_rows"),
-            F.when(by_years, years).otherwise(_BY_SHARES).alias("split_method"),
-            clock.midnight(F.col("first_time")).alias("feature_origin"),
+            "group_rows",
+            f"least(early_rows, fitted_rows - early_rows, group_rows - fitted_rows) >= {MIN_ROWS} AS by_years",
+            f"if(by_years, early_rows, {_share_of_rows(TRAIN_SHARE)}) AS train_rows",
+            f"if(by_years, fitted_rows, {_share_of_rows(FITTED_SHARE)}) - train_rows AS validation_rows",
+            "group_rows - train_rows - validation_rows AS test_rows",
+            "cast(first_day AS timestamp_ntz) AS feature_origin",
         )
     )
 
@@ -69,13 +71,13 @@ def split_by_station(hours: DataFrame, shard_rows: int = skew.SHARD_ROWS) -> Dat
 
     The last observed year is the test period and the one before it validates, provided that they and the
     earlier years each hold 20 rows. Otherwise the rows are cut 70/15/15. Stations under 20 rows are left
-    out. Rows also get their station's partition sizes, ``split_method``, ``feature_origin`` and shard.
+    out. Rows also get their station's partition sizes, ``by_years``, ``feature_origin`` and shard.
     """
     hours = hours.withColumn("month_start", clock.month_start(F.col("date_time")))
     rows = ordering.number_rows(hours, _station_months(hours), ["station_id", "month_start"], "date_time")
-    train_rows = F.col("train_rows")
-    name = _partition_name(F.col("row_position"), train_rows, train_rows + F.col("validation_rows"))
-    return skew.with_shards(rows, "station_rows", shard_rows).withColumn("partition_name", name).drop("month_start")
+    name = _partition_name("row_position", "train_rows", "train_rows + validation_rows")
+    rows = skew.with_shards(rows, "group_rows", shard_rows)
+    return rows.withColumn("partition_name", name).drop("month_start", "group_rows")
 
 
 def model_rows(hours: DataFrame, shard_rows: int = skew.SHARD_ROWS) -> DataFrame:
@@ -102,14 +104,19 @@ def describe_split(split: DataFrame) -> DataFrame:
         F.concat_ws(" to ", clock.minute_text(F.min(time)), clock.minute_text(F.max(time))).alias(f"{name}_period")
         for name, time in times.items()
     )
-    return split.groupBy("station_id", "split_method", *SIZE_COLUMNS).agg(
-        F.max(times[TRAIN]).alias("train_end"), F.max(times[VALIDATION]).alias("validation_end"), *periods
+    validation_year, test_year = (F.year(F.max(times[name])) for name in (VALIDATION, TEST))
+    method = F.when(F.bool_and("by_years"), F.format_string(_BY_YEARS, validation_year, validation_year, test_year))
+    return split.groupBy("station_id").agg(
+        method.otherwise(_BY_SHARES).alias("split_method"),
+        *(F.count(time).alias(f"{name}_rows") for name, time in times.items()),
+        F.max(times[TRAIN]).alias("train_end"),
+        F.max(times[VALIDATION]).alias("validation_end"),
+        *periods,
     )
 
 
 def split_network(hours: DataFrame) -> DataFrame:
     """Cut the whole network 70/15/15 at common moments; a timestamp is never divided."""
-    total = F.col("group_rows")
-    name = _partition_name(F.col("time_position"), F.floor(total * TRAIN_SHARE), F.floor(total * FITTED_SHARE))
-    numbered = ordering.number_across_stations(hours).where(total >= MIN_ROWS)
+    name = _partition_name("time_position", _share_of_rows(TRAIN_SHARE), _share_of_rows(FITTED_SHARE))
+    numbered = ordering.number_across_stations(hours).where(f"group_rows >= {MIN_ROWS}")
     return numbered.withColumn("partition_name", name).drop("time_position")

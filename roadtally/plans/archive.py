@@ -7,7 +7,8 @@ from roadtally.functions.text import NO_HOLIDAY
 from roadtally.operators import cleaning
 from roadtally.operators.skew import salted_join
 from roadtally.schemas import HOUR_COLUMNS, HOUR_KEY
-from roadtally.sources.tables import cached, side_by_side, write_table
+from roadtally.settings import tuned
+from roadtally.sources.tables import cached, write_table
 from roadtally.sources.versioned import REMOVED, Journal, KeyedTable
 
 _STATION_DAY = ["station_id", "day"]
@@ -21,7 +22,7 @@ def merge_into_archive(raw: DataFrame, initial_hours: DataFrame, output: str) ->
     spark = raw.sparkSession
     archive = KeyedTable(spark, f"{output}/archive", HOUR_KEY)
     version, day = archive.next_version(), F.to_date("date_time")
-    with cached(cleaning.collapsed_timestamps(raw)) as ledger:
+    with tuned(spark), cached(cleaning.ledger_of(raw)) as ledger:
         stored = initial_hours
         if archive.exists():
             stored = archive.read().withColumn("day", day).join(ledger.withColumn("day", day), _STATION_DAY, "semi")
@@ -63,19 +64,10 @@ class LiveHours:
         """Take in raw rows. Repeating a ``version`` completes whatever an interrupted attempt left undone."""
         usable = cleaning.with_validity(cleaning.distinct_reports(raw)).where("usable")
         reports = usable.select(*cleaning.REPORT_COLUMNS, F.to_date("observed_at").alias("day"))
-        with cached(cleaning.collapsed_timestamps(append_and_recall(self.reports, reports, version))) as ledger:
-            conflicts = cleaning.conflicting_timestamps(ledger)
-            changes = (
-                cleaning.cleaned_hours(ledger)
-                .withColumn(REMOVED, F.lit(False))
-                .unionByName(conflicts.select(*HOUR_KEY, F.lit(True).alias(REMOVED)), allowMissingColumns=True)
-                .withColumn("load_id", F.lit(load_id))
-            )
-            side_by_side(
-                raw.sparkSession,
-                lambda: self.hours.upsert(changes, version),
-                lambda: self.quarantine.upsert(conflicts, version),
-            )
+        ledger = cleaning.ledger_of(append_and_recall(self.reports, reports, version))
+        changes = cleaning.hours_and_conflicts(ledger).withColumnRenamed("is_conflict", REMOVED)
+        stored = self.hours.upsert(changes.withColumn("load_id", F.lit(load_id)), version)
+        self.quarantine.upsert(cleaning.conflicting_timestamps(stored), version)
 
     def read(self) -> DataFrame:
         return self.hours.read().select(*HOUR_COLUMNS)
@@ -93,7 +85,8 @@ def load_by_year(raw: DataFrame, output: str) -> DataFrame:
     def yearly_rows(counts: DataFrame) -> set[tuple[int, int]]:
         return set(map(tuple, counts.groupBy("load_year").sum("rows_received").collect()))
 
-    with cached(raw.groupBy(year.alias("load_year"), "station_id").agg(F.count("*").alias("rows_received"))) as received:
+    received = raw.groupBy(year.alias("load_year"), "station_id").agg(F.count("*").alias("rows_received"))
+    with tuned(spark), cached(received):
         finished = yearly_rows(loads.read()) if loads.exists() else set()
         for load_year, _ in sorted(yearly_rows(received) - finished):
             start, end = (F.lit(f"{y:04d}-01-01").cast("timestamp_ntz") for y in (load_year, load_year + 1))

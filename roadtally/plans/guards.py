@@ -1,28 +1,60 @@
-"""The check that cleaned hours pass before a job works on them."""
+"""The checks that cleaned hours pass before a job works on them."""
+
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.errors import InvalidInput, require_columns
 from roadtally.functions.readings import is_valid_volume
+from roadtally.operators.features import FEATURE_SOURCES
+from roadtally.operators.splitting import model_rows
 from roadtally.schemas import HOUR_KEY
+from roadtally.settings import tuned
+from roadtally.sources.tables import cached, side_by_side
 
 
 def check_hours(hours: DataFrame, columns: tuple[str, ...], purpose: str, unique: bool = True) -> None:
     """Refuse input that is empty, lacks ``columns``, or has null or (if ``unique``) repeated keys.
 
-    If ``traffic_volume`` is among the columns, it must be finite and at least 0. One job finds all faults.
+    If ``traffic_volume`` is among the columns, it must be finite and at least 0.
     """
-    require_columns(hours, (*HOUR_KEY, *columns), purpose)
+    _check_rows(_needed_columns(hours, columns, purpose), purpose, unique)
+
+
+@contextmanager
+def checked(
+    hours: DataFrame, columns: tuple[str, ...], purpose: str, prepare: Callable[[DataFrame], DataFrame]
+) -> Iterator[DataFrame]:
+    """Cache what ``prepare`` makes of the key and ``columns``. The block is entered once ``check_hours`` would pass."""
+    hours = _needed_columns(hours, columns, purpose)
+    with tuned(hours.sparkSession), cached(prepare(hours)) as rows:
+        side_by_side(hours.sparkSession, lambda: _check_rows(hours, purpose, unique=True), rows.count)
+        yield rows
+
+
+def checked_model_rows(hours: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Checked hours, cached with their partitions and model inputs."""
+    return checked(hours, (*FEATURE_SOURCES, "traffic_volume"), "Training", model_rows)
+
+
+def _needed_columns(hours: DataFrame, columns: tuple[str, ...], purpose: str) -> DataFrame:
+    needed = dict.fromkeys((*HOUR_KEY, *columns))
+    require_columns(hours, needed, purpose)
     if dict(hours.dtypes)["date_time"] != "timestamp_ntz":
         raise InvalidInput(f"{purpose} needs date_time as a local clock time (timestamp_ntz)")
+    return hours.select(*needed)
+
 
-    faults = {"no station": F.col("station_id").isNull(), "an invalid timestamp": F.col("date_time").isNull()}
-    if "traffic_volume" in columns:
-        faults["a volume that is missing, negative or not finite"] = ~is_valid_volume(F.col("traffic_volume"))
+def _check_rows(hours: DataFrame, purpose: str, unique: bool) -> None:
+    """One job counts all kinds of fault."""
+    faults = {"no station": F.isnull("station_id"), "an invalid timestamp": F.isnull("date_time")}
+    if "traffic_volume" in hours.columns:
+        faults["a volume that is missing, negative or not finite"] = ~is_valid_volume()
     counts = [F.count("*").alias("rows"), *(F.count_if(found).alias(fault) for fault, found in faults.items())]
     if unique:
-        repeats = F.sum(F.col("rows") - 1).alias("a repeated timestamp")
+        repeats = F.expr("sum(rows - 1) AS `a repeated timestamp`")
         totals = hours.groupBy(*HOUR_KEY).agg(*counts).agg(*(F.sum(n).alias(n) for n in ("rows", *faults)), repeats)
     else:
         totals = hours.agg(*counts)

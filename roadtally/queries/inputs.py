@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtally.operators import encoding, features, splitting
-from roadtally.plans.guards import check_hours
-from roadtally.plans.train import checked_model_rows
+from roadtally.plans.guards import check_hours, checked_model_rows
 from roadtally.schemas import HOUR_KEY
 from roadtally.sources.folders import new_folder
 from roadtally.sources.tables import load, write_json, write_table, write_tables

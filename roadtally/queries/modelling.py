@@ -28,7 +28,7 @@ def hour_of_week_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every validation hour with the training median of its hour of the week."""
     rows = schedule_rows(load(spark, data_dir, "station_hours"))
     models = Models(baselines.fit_hour_of_week(rows.where(in_partition(TRAIN))))
-    support = F.expr("coalesce(slot_rows[string(hour_of_week)], 0)").alias("training_rows")
+    support = F.expr("coalesce(slot_rows[hour_of_week], 0)").alias("training_rows")
     pairs = models.predict(rows.where(in_partition(VALIDATION)))
     return pairs.select(*HOUR_KEY, ACTUAL, PREDICTED, "hour_of_week", support)
 
@@ -51,7 +51,7 @@ def target_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_baseline_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's hour-of-week baseline as it comes back from the model store."""
     saved = experiments.publish_weekly_baselines(load(spark, data_dir, "station_hours"), new_folder(spark, "models"))
-    week = f"transform(sequence(0, {HOURS_PER_WEEK - 1}), h -> intercept + coalesce(hour_of_week_weights[string(h)], 0))"
+    week = f"transform(sequence(0, {HOURS_PER_WEEK - 1}), h -> intercept + coalesce(hour_of_week_weights[h], 0))"
     return store.ready_to_score(saved).select(
         "station_id",
         "model_name",

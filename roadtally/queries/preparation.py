@@ -16,7 +16,7 @@ def _landed_uploads(spark: SparkSession, data_dir: str) -> str:
 
 
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.timestamp_ledger(cleaning.distinct_reports(load(spark, data_dir, "raw_observations")))
+    return cleaning.ledger_of(load(spark, data_dir, "raw_observations"), audit=True)
 
 
 def csv_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:

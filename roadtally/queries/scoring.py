@@ -9,9 +9,9 @@ from roadtally.sources.folders import new_folder
 from roadtally.sources.tables import load, table_path
 
 
-def _answers(spark: SparkSession, data_dir: str) -> DataFrame:
+def _assessed(spark: SparkSession, data_dir: str) -> DataFrame:
     models = scenarios.in_service(store.load_models(spark, table_path(data_dir, "saved_models")))
-    return scenarios.answer_requests(load(spark, data_dir, "scenario_requests"), models)
+    return scenarios.assess_requests(load(spark, data_dir, "scenario_requests"), models)
 
 
 def check_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,12 +21,12 @@ def check_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request with all that keeps its station's model from answering it."""
-    return _answers(spark, data_dir).select("request_id", "model_id", "errors", "is_valid")
+    return _assessed(spark, data_dir).select("request_id", "model_id", "errors", "is_valid")
 
 
 def scenario_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every valid request: the inputs that its model uses and ignores, and whether it extrapolates."""
-    return _answers(spark, data_dir).where("is_valid").select("request_id", "model_id", *scenarios.NOTE_COLUMNS)
+    return _assessed(spark, data_dir).where("is_valid").select("request_id", "model_id", *scenarios.NOTE_COLUMNS)
 
 
 def score_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,10 +49,10 @@ masked AS (
     FROM judged WHERE len(errors) = 0),
 inputs AS (SELECT *, [{NUMBERS}] AS numbers FROM ({features_of("masked", "id, model")})),
 estimates AS (
-    SELECT id, greatest(0, list_sum(list_filter([model.intercept] || list_transform(model.terms, lambda term:
+    SELECT id, greatest(0, list_sum(list_filter(list_prepend(model.intercept, list_transform(model.terms, lambda term:
         term.weight * if(term.category IS NULL, numbers[list_position({list(NUMERIC_INPUTS)}, term.feature)],
             (term.category = CASE term.feature WHEN 'hour_of_week' THEN hour_of_week WHEN 'month' THEN month
-                WHEN 'holiday_name' THEN holiday_name END)::INT)), lambda x: isfinite(x)))) AS estimate
+                WHEN 'holiday_name' THEN holiday_name END)::INT))), lambda x: isfinite(x)))) AS estimate
     FROM inputs),
 answers AS (
     SELECT *, round_even(estimate::VARCHAR::DECIMAL(30, 18), 1)::DOUBLE AS predicted_traffic_volume,

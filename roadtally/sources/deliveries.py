@@ -107,16 +107,15 @@ def _describe_files(listing: DataFrame, lines: DataFrame, station_id: int | None
 
 
 def _records(lines: DataFrame, files: DataFrame) -> DataFrame:
-    fields = {name: F.expr(f"get(fields, places[{i}])") for i, name in enumerate(SOURCE_COLUMNS)}
-    numbers = {name: readings.parse_number(F.col(name)) for name in SOURCE_NUMBERS}
+    in_source_order = F.transform("places", lambda place: F.get("fields", place))
+    numbers = {name: readings.parse_number(name) for name in SOURCE_NUMBERS}
     unreadable = F.array(*(F.when(number.isNull(), F.col(name)) for name, number in numbers.items()))
     return (
         salted_join(lines, files, ["file_name"], ["line", "line_id"])
         .where(~F.col("line_id").eqNullSafe(F.col("header_id")))
         .withColumn("fields", csv_text.raw_fields(F.col("line")))
-        .withColumns(fields)
-        .withColumns({name: csv_text.unquote(F.col(name)) for name in SOURCE_COLUMNS})
-        .replace(list(csv_text.NULL_TOKENS), None, list(SOURCE_COLUMNS))
+        .withColumn("texts", F.transform(F.transform(in_source_order, csv_text.unquote), csv_text.null_if_missing))
+        .withColumns({name: F.expr(f"texts[{i}]") for i, name in enumerate(SOURCE_COLUMNS)})
         .withColumns({**numbers, UNREADABLE: unreadable})
         .select("upload_id", "station_id", *SOURCE_COLUMNS, UNREADABLE)
     )

@@ -22,7 +22,8 @@ def answer_requests(requests: DataFrame, store_path: str, output: str, every: st
         return scenarios.answer_requests(batch, models).select(*columns)
 
     with cached(models.table):
-        run(spark, {"answers": commit_batches(once(requests, ["request_id"]), answers, answer)}, output, every)
+        writer = commit_batches(once(requests, ["request_id"]), answers, answer, cache=True)
+        run(spark, {"answers": writer}, output, every)
     return answers.read().drop("version")
 
 

@@ -20,6 +20,7 @@ from roadtally.queries import (
     studies,
     studies_sql,
 )
+from tests.awkward_tables import write_awkward_tables
 from tests.support import assert_matches_sql
 
 SQL_BY_QUERY = {
@@ -100,3 +101,13 @@ SQL_BY_QUERY = {
 @pytest.mark.parametrize("query", SQL_BY_QUERY, ids=lambda query: query.__name__)
 def test_query_matches_sql(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), SQL_BY_QUERY[query], data_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward_dir(tmp_path_factory):
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.mark.parametrize("query", SQL_BY_QUERY, ids=lambda query: query.__name__)
+def test_query_matches_sql_on_awkward_rows(spark, awkward_dir, query):
+    assert_matches_sql(query(spark, awkward_dir), SQL_BY_QUERY[query], awkward_dir)
