@@ -1,14 +1,11 @@
 """Groups of stations whose working-day traffic has a similar shape."""
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from roadtally.functions import clock
 from roadtally.models.catalog import SEED
-from roadtally.models.shared import task_count
 
 CLUSTERS = 4
 
@@ -37,43 +34,40 @@ def working_day_profiles(hours: DataFrame) -> DataFrame:
 def cluster_profiles(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     """K-means until no station moves. Groups are numbered in the order of their smallest station id.
 
-    MLlib does the bulk of the work. The loop after it confirms that the centres are the means of their
-    groups and restarts any empty group, neither of which MLlib guarantees. ``profiles`` should be stored.
+    Each step is one aggregation of ``profiles``, which should be a stored table, down to a row per group. While
+    groups are missing, at the start or because one ran empty, a step adds a centre by the k-means++ rule.
+    MLlib's k-means does not refill empty groups and fails on fewer distinct profiles than groups.
     """
-    size = profiles.count()
-    if size == 0:
-        return _nearest(profiles, np.zeros((1, 24)))
-    ordered = profiles.repartition(task_count(profiles, size), "station_id").sortWithinPartitions("station_id")
-    points = ordered.select(array_to_vector("profile").alias("features"))
-    centres = np.array(KMeans(k=clusters, seed=SEED, tol=_NOISE, maxIter=300).fit(points).clusterCenters())
-    while True:
-        groups = (
-            _nearest(profiles, centres)
-            .groupBy("cluster_number")
-            .agg(
-                F.array(*(F.expr(f"avg(profile[{hour}])") for hour in range(24))).alias("mean"),
-                F.min("station_id").alias("first_station"),
-                F.max(F.struct("centre_distance", "profile")).alias("outlier"),
-            )
-            .collect()
-        )
-        groups.sort(key=lambda group: group.first_station)
+    centres = np.zeros((1, 24))
+    while groups := _describe_groups(_nearest(profiles, centres), len(centres)):
         means = np.array([group.mean for group in groups])
-        settled = np.abs(means - centres[[group.cluster_number - 1 for group in groups]]).max() < _NOISE
-        outlier = max(group.outlier for group in groups)
-        if settled and (len(groups) == clusters or outlier.centre_distance < 10 * _NOISE):
-            return _nearest(profiles, means)
-        centres = np.vstack([means, outlier.profile]) if settled else means
+        drawn = max(group.drawn for group in groups)
+        if len(groups) < clusters and drawn.odds > 0:
+            centres = np.vstack([means, drawn.profile])
+        elif means.shape != centres.shape or np.abs(means - centres).max() > _NOISE:
+            centres = means
+        else:
+            break
+    return _nearest(profiles, centres)
 
 
 def _nearest(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
-    distances = "transform(centres, c -> sqrt(aggregate(zip_with(profile, c, (a, b) -> a - b), 0D, (s, d) -> s + d * d)))"
-    return (
-        profiles.withColumn("centres", F.array(*map(F.lit, centres)))
-        .withColumn("distances", F.expr(distances))
-        .select(
-            *profiles.columns,
-            F.array_position("distances", F.array_min("distances")).cast("int").alias("cluster_number"),
-            F.array_min("distances").alias("centre_distance"),
-        )
+    literal = ", ".join(f"array({', '.join(f'{share!r}D' for share in centre)})" for centre in centres.tolist())
+    distance = "sqrt(aggregate(zip_with(profile, centre, (a, b) -> a - b), 0D, (total, d) -> total + d * d))"
+    return profiles.withColumn("distances", F.expr(f"transform(array({literal}), centre -> {distance})")).selectExpr(
+        *profiles.columns,
+        "int(array_position(distances, array_min(distances))) AS cluster_number",
+        "array_min(distances) AS centre_distance",
     )
+
+
+def _describe_groups(assigned: DataFrame, draw_number: int) -> list[Row]:
+    """Each group's mean profile and a member drawn with a chance that grows with its squared distance."""
+    uniform = f"(pmod(xxhash64({SEED}, {draw_number}, station_id), 1000000000) + 0.5D) / 1e9"
+    odds = f"if(centre_distance > {_NOISE}, centre_distance * centre_distance / -ln({uniform}), 0)"
+    groups = assigned.groupBy("cluster_number").agg(
+        F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in range(24))}) AS mean"),
+        F.expr("min(station_id) AS first_station"),
+        F.expr(f"max(struct({odds} AS odds, profile)) AS drawn"),
+    )
+    return sorted(groups.collect(), key=lambda group: group.first_station)
