@@ -14,12 +14,12 @@ ACCEPTED = "accepted"
 _FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
 
 
-def raw_fields(line: Column) -> Column:
-    """The fields of a line, quotes still on."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+def split_fields(line: Column) -> Column:
+    """The fields of a line, without their quotes."""
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1), _unquote)
 
 
-def unquote(field: Column) -> Column:
+def _unquote(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.like('"%"'), inner).otherwise(field)
 
@@ -28,10 +28,6 @@ def null_if_missing(value: Column) -> Column:
     return F.when(~value.isin(*NULL_TOKENS), value)
 
 
-def header_names(line: Column) -> Column:
-    return F.transform(raw_fields(line), unquote)
-
-
 def header_verdict(names: Column) -> dict[str, Column]:
     """Status, missing and extra columns of a file with these header names; null stands for no header."""
     required = F.lit(sorted(SOURCE_COLUMNS))

@@ -3,8 +3,6 @@
 Spark sorts NaN above every number, so ``NaN >= 0`` is true. These helpers treat NaN as missing.
 """
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 

@@ -22,9 +22,12 @@ WEIGHT_TYPES = {
     "shared_model": "string",
 }
 
+_TERMS_TYPE = "array<struct<feature: string, category: string, weight: double>>"
+
 # The numeric inputs of a row that is joined to its model, with missing readings filled.
 FILLED_INPUTS = tuple(
-    f"coalesce({name}, get(fill_values, {i}))" if name in READING_INPUTS else name for i, name in enumerate(NUMERIC_INPUTS)
+    f"coalesce({name}, get(fill_values, {i}))" if name in READING_INPUTS else name
+    for i, name in enumerate(NUMERIC_INPUTS)
 )
 
 
@@ -56,12 +59,11 @@ def estimate(joined: DataFrame) -> Column:
 
 def to_terms() -> Column:
     """The weight columns as the ``model`` struct of a model store: an intercept and a list of terms."""
-    term = "named_struct('feature', {}, 'category', string({}), 'weight', {})".format
-    lists = [
-        f"zip_with(array{NUMERIC_INPUTS}, numeric_weights, (name, weight) -> {term('name', 'NULL', 'weight')})",
-        *(f"transform(map_entries({name}_weights), e -> {term(repr(name), 'e.key', 'e.value')})" for name in CATEGORY_INPUTS),
-    ]
-    return F.expr(f"struct(intercept, flatten(array_compact(array({', '.join(lists)}))) AS terms)")
+    lists = [f"zip_with(array{NUMERIC_INPUTS}, numeric_weights, (name, weight) -> struct(name, NULL, weight))"]
+    for name in CATEGORY_INPUTS:
+        lists.append(f"transform(map_entries({name}_weights), e -> struct('{name}', e.key, e.value))")
+    typed = ", ".join(f"cast({terms} AS {_TERMS_TYPE})" for terms in lists)
+    return F.expr(f"struct(intercept, flatten(array_compact(array({typed}))) AS terms)")
 
 
 def from_terms(stored: DataFrame) -> DataFrame:
@@ -74,7 +76,8 @@ def from_terms(stored: DataFrame) -> DataFrame:
         return f"transform({keys}, k -> aggregate({terms}, 0D, (total, t) -> total + if(t.{field} = k, t.weight, 0)))"
 
     belongs = {"numeric_weights": "t.category IS NULL"}
-    weights = {"numeric_weights": totals("numeric_weights", "feature", f"array{NUMERIC_INPUTS}")}
+    by_input = totals("numeric_weights", "feature", f"array{NUMERIC_INPUTS}")
+    weights = {"numeric_weights": f"if(size(numeric_weights) > 0, {by_input}, NULL)"}
     for name, kind in CATEGORY_TYPES.items():
         terms = f"{name}_weights"
         keys = f"array_distinct({terms}.category)"

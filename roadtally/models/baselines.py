@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadtally.functions.clock import HOURS_PER_WEEK
 from roadtally.models import catalog
 from roadtally.models.additive import weight_map
 from roadtally.operators.skew import STATION
@@ -37,6 +38,12 @@ def fit_hour_of_week(rows: DataFrame) -> DataFrame:
     return stations.withColumn("hour_of_week_weights", offsets)
 
 
+def whole_week() -> Column:
+    """For an hour-of-week model: its 168 predictions from Monday 00:00 on."""
+    fallback = f"map_from_arrays(sequence(0, {HOURS_PER_WEEK - 1}), array_repeat(intercept, {HOURS_PER_WEEK}))"
+    return F.expr(f"map_values(map_zip_with({fallback}, hour_of_week_weights, (h, base, gain) -> base + nvl(gain, 0)))")
+
+
 def fit_baselines(rows: DataFrame, names: Sequence[str] = catalog.BASELINES) -> DataFrame:
     """The named baselines from one pass: without its weights, the weekly model is the global median."""
     weekly = F.col("model_name") == catalog.HOUR_OF_WEEK

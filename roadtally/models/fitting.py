@@ -1,9 +1,10 @@
 """One way to fit and apply any mix of the candidate models."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,23 +73,40 @@ def by_family(names: Sequence[str]) -> dict[str, list[str]]:
 def fit(rows: DataFrame, names: Sequence[str], folder: str, settings: Settings = FULL) -> Models:
     """Fit the named models of one family on cached rows. Their table is written to ``folder``."""
     (family,) = by_family(names)
-    if family == "forest":
-        return _fit_shared(rows, catalog.FOREST, Forest, settings.forest, folder)
-    if family == "network":
-        return _fit_shared(rows, catalog.NEURAL_NETWORK, Network, settings.network, folder)
+    if family in SHARED_FAMILIES:
+        with shared_training(rows, folder) as training:
+            return training.forest(settings.forest) if family == "forest" else training.network(settings.network)
     if family == "linear":
         specs = [spec for spec in (linear.LEAST_SQUARES, linear.SUPPORT_VECTOR) if spec.name in names]
         return Models(write_table(linear.fit_linear(rows, specs), folder))
     return Models(write_table(fit_baselines(rows, names), folder))
 
 
-def _fit_shared(rows: DataFrame, name: str, learner: type[Forest | Network], settings, folder: str) -> Models:
-    context = write_table(shared.fit_station_context(rows).withColumn("model_name", F.lit(name)), folder)
-    table = context.drop("usual_rows")
-    with cached(shared.training_examples(rows, context)) as examples:
-        size = examples.count()
-        if size == 0:
+@dataclass(frozen=True)
+class SharedTraining:
+    """The stations' context and the ``size`` cached examples, on which any number of shared models can be fitted."""
+
+    context: DataFrame
+    examples: DataFrame
+    size: int
+
+    def forest(self, settings: ForestSettings) -> Models:
+        return self._fit(catalog.FOREST, partial(Forest.fit, settings=settings))
+
+    def network(self, settings: NetworkSettings) -> Models:
+        return self._fit(catalog.NEURAL_NETWORK, partial(Network.fit, settings=settings))
+
+    def _fit(self, name: str, learn: Callable[[DataFrame, int], shared.SharedModel]) -> Models:
+        table = self.context.drop("usual_rows").withColumn("model_name", F.lit(name))
+        if self.size == 0:
             return Models(table)
-        model = learner.fit(examples, size, settings)
-    model_id = f"{model.kind}-{uuid.uuid4().hex}"
-    return Models(table.withColumn("shared_model", F.lit(model_id)), {model_id: model})
+        model = learn(self.examples, self.size)
+        model_id = f"{model.kind}-{uuid.uuid4().hex}"
+        return Models(table.withColumn("shared_model", F.lit(model_id)), {model_id: model})
+
+
+@contextmanager
+def shared_training(rows: DataFrame, folder: str) -> Iterator[SharedTraining]:
+    context = write_table(shared.fit_station_context(rows), folder)
+    with cached(shared.training_examples(rows, context)) as examples:
+        yield SharedTraining(context, examples, examples.count())

@@ -71,8 +71,9 @@ class Forest:
 
 def _vector(holidays: list[str]) -> Column:
     """Trees split ordered codes well, so the hour of week enters as hour and weekday, not as 168 indicators."""
-    numbers = F.expr("transform(concat(numbers, array(hour_of_week % 24, hour_of_week div 24, month)), x -> nvl(x, 0))")
-    return array_to_vector(F.array_append(numbers, shared.holiday_code(holidays).cast("double")))
+    values = [f"coalesce(numbers[{i}], 0)" for i in range(shared.NUMBER_COUNT)]
+    values += ["hour_of_week % 24", "hour_of_week div 24", "month"]
+    return array_to_vector(F.array(*map(F.expr, values), shared.holiday_code(holidays)))
 
 
 def _similar_rows_together(examples: DataFrame, tasks: int) -> DataFrame:

@@ -4,8 +4,8 @@ Both need only the cross-products of the inputs, a matrix of about 210 columns.
 shard is solved in the task that holds it. A larger one is reduced shard by shard, Spark adds up the
 cross-products, and only their sum reaches the solver.
 
-Values are taken relative to their median. That fills missing readings (they become 0), makes a constant
-input exactly 0, and keeps variances free of cancellation.
+Values are taken relative to an anchor: the median for a reading, otherwise the minimum. That fills missing
+readings (they become 0), makes a constant input exactly 0, and keeps variances free of cancellation.
 """
 
 from collections.abc import Sequence
@@ -23,7 +23,7 @@ from roadtally.functions.clock import HOURS_PER_WEEK
 from roadtally.models import catalog
 from roadtally.models.additive import model_schema
 from roadtally.operators import skew
-from roadtally.operators.features import CATEGORY_INPUTS, NUMERIC_INPUTS
+from roadtally.operators.features import CATEGORY_INPUTS, NUMERIC_INPUTS, READING_INPUTS
 
 
 @dataclass(frozen=True)
@@ -42,6 +42,7 @@ SUPPORT_VECTOR = LinearSpec(catalog.SUPPORT_VECTOR, penalty=0.5)
 
 # Columns of the cross-product matrix: numeric inputs, target, constant, then the three sets of indicators.
 _VALUES = (*NUMERIC_INPUTS, "traffic_volume")
+_READINGS = len(READING_INPUTS)
 _TARGET = len(NUMERIC_INPUTS)
 _CONSTANT = _TARGET + 1
 _FIRST_SLOT = _CONSTANT + 1
@@ -76,40 +77,49 @@ def fit_linear(rows: DataFrame, specs: Sequence[LinearSpec]) -> DataFrame:
     large = rows.where("shards > 1")
     if large.isEmpty():
         return models
-    stations = skew.station_medians(large, _VALUES, F.sort_array(F.collect_set("holiday_name")).alias("holidays"))
+    stations = _describe_large(large)
     summed = _summed_products(large, stations).groupBy("station_id")
     return models.union(summed.cogroup(stations.groupBy("station_id")).applyInArrow(solve_summed, schema))
 
 
 def _summed_products(rows: DataFrame, stations: DataFrame) -> DataFrame:
     """The non-zero cells in the upper triangle of each station's cross-product matrix."""
+    schema = StructType.fromDDL(f"station_id {dict(rows.dtypes)['station_id']}, row int, column int, product double")
+    layout = to_arrow_schema(schema)
 
-    def shard_cells(table: pa.Table) -> pa.Table:
-        (station,) = table.slice(0, 1).to_pylist()
+    def shard_cells(table: pa.Table, described: pa.Table) -> pa.Table:
+        if not table:
+            return layout.empty_table()
+        (station,) = described.to_pylist()
         products = np.triu(_cross_products(table, station))
         row, column = np.nonzero(products)
-        station_id = pa.repeat(table["station_id"][0], len(row))
-        return pa.table({"station_id": station_id, "row": row, "column": column, "product": products[row, column]})
-
-    schema = f"station_id {dict(rows.dtypes)['station_id']}, row bigint, column bigint, product double"
-    return (
-        skew.join_station(rows, stations)
-        .groupBy("station_id", "lane", "shard")
-        .applyInArrow(shard_cells, schema)
-        .groupBy("station_id", "row", "column")
-        .agg(F.sum("product").alias("product"))
+        return pa.table([[station["station_id"]] * len(row), row, column, products[row, column]], schema=layout)
+
+    copies = stations.selectExpr(
+        "station_id AS station_id", "explode(sequence(0, shards - 1)) AS shard", "anchors", "holidays"
     )
+    shards = rows.groupBy("station_id", "shard").cogroup(copies.groupBy("station_id", "shard"))
+    cells = shards.applyInArrow(shard_cells, schema)
+    return cells.groupBy("station_id", "row", "column").agg(F.sum("product").alias("product"))
+
+
+def _describe_large(rows: DataFrame) -> DataFrame:
+    """The anchors and holiday names of stations of several shards."""
+    minima = F.expr(f"array({', '.join(f'min({name})' for name in _VALUES[_READINGS:])}) AS minima")
+    holidays = F.sort_array(F.collect_set("holiday_name")).alias("holidays")
+    stations = skew.station_medians(rows, READING_INPUTS, minima, holidays)
+    return stations.selectExpr(*skew.STATION, "concat(fill_values, minima) AS anchors", "holidays")
 
 
 def _describe(table: pa.Table) -> dict:
-    """The medians and holiday names of a station that is held whole."""
-    ordered = np.sort(_values(table), axis=0)
-    known, column = np.count_nonzero(~np.isnan(ordered), axis=0), np.arange(len(_VALUES))
-    medians = (ordered[(known - 1) // 2, column] + ordered[known // 2, column]) / 2
+    """The same for a station that is held whole."""
+    values = _values(table)
+    known = (reading[~np.isnan(reading)] for reading in values[:, :_READINGS].T)
+    medians = [np.median(reading) if len(reading) else None for reading in known]
     return {
         "station_id": table["station_id"][0].as_py(),
         "shards": 1,
-        "fill_values": np.where(known, medians, None).tolist(),
+        "anchors": [*medians, *values[:, _READINGS:].min(axis=0)],
         "holidays": sorted(table["holiday_name"].unique().to_pylist()),
     }
 
@@ -126,7 +136,7 @@ def _cross_products(table: pa.Table, station: dict) -> np.ndarray:
     # Short records meet few categories, so only the columns that occur are multiplied.
     columns = np.union1d(np.arange(_FIRST_SLOT), indicators)
     design = np.zeros((len(table), len(columns)))
-    design[:, :_CONSTANT] = np.nan_to_num(_values(table) - np.array(station["fill_values"], dtype=float))
+    design[:, :_CONSTANT] = np.nan_to_num(_values(table) - np.array(station["anchors"], dtype=float))
     design[:, _CONSTANT] = 1
     np.put_along_axis(design, np.searchsorted(columns, indicators), 1, axis=1)
     products = _no_products(station)
@@ -164,20 +174,20 @@ def _solve(products: np.ndarray, station: dict, spec: LinearSpec) -> dict:
 
     weights = np.zeros(len(mean))
     weights[used] = solution / scale[used]
-    medians = np.nan_to_num(np.array(station["fill_values"], dtype=float))
-    mean[:_CONSTANT] += medians
+    anchors = np.nan_to_num(np.array(station["anchors"], dtype=float))
+    mean[:_CONSTANT] += anchors
 
     def by_category(first: int, categories) -> list[tuple]:
         return [(name, weights[i]) for i, name in enumerate(categories, first) if used[i]]
 
     return station | {
         "model_name": spec.name,
-        "intercept": medians[_TARGET] + at_mean - weights @ mean,
+        "intercept": anchors[_TARGET] + at_mean - weights @ mean,
         "numeric_weights": weights[:_TARGET],
         "hour_of_week_weights": by_category(_FIRST_SLOT, range(HOURS_PER_WEEK)),
         "month_weights": by_category(_FIRST_MONTH, range(1, 13)),
         "holiday_name_weights": by_category(_FIRST_HOLIDAY, station["holidays"]),
-        "fill_values": station["fill_values"][:_TARGET],
+        "fill_values": station["anchors"][:_READINGS],
         "mean_values": mean[:_TARGET],
         "scale_values": scale[:_TARGET],
     }

@@ -87,7 +87,8 @@ def encode(rows: DataFrame, scaling: DataFrame, levels: DataFrame) -> DataFrame:
         .agg(*(parameters[f"{part}_value"].alias(part) for part in ("fill", "mean", "scale")))
         .join(levels.where("indicator_index IS NOT NULL").groupBy("station_id").agg(*indexes), "station_id")
     )
-    standardised = f"transform(array({', '.join(NUMERIC_INPUTS)}), (x, i) -> (coalesce(x, fill[i]) - mean[i]) / scale[i])"
+    numbers = f"array({', '.join(NUMERIC_INPUTS)})"
+    standardised = f"transform({numbers}, (x, i) -> (coalesce(x, fill[i]) - mean[i]) / scale[i])"
     active = (F.expr(f"coalesce({name}_index[string({name})], -1)") for name in CATEGORY_INPUTS)
     return skew.join_station(rows, preparation).select(
         *HOUR_KEY,

@@ -31,7 +31,8 @@ def number_rows(rows: DataFrame, blocks: DataFrame, block_key: Sequence[str], or
     rank = F.row_number().over(Window.partitionBy(*block_key).orderBy(order))
     return (
         rows.withColumn("row_position", rank - 1)
-        .join(blocks, list(block_key))
+        # The window has already partitioned and sorted the rows, so a merge join costs them nothing.
+        .join(blocks.hint("merge"), list(block_key))
         .withColumn("row_position", F.col("block_offset") + F.col("row_position"))
         .drop("block_offset", "block_rows")
     )
@@ -138,7 +139,7 @@ def as_of(rows: DataFrame, time: str, versions: DataFrame, version_time: str, ve
     return (
         timeline.withColumn("then_id", F.max("stamp").over(so_far_that_day)["id"])
         .where(F.col("stamp").isNull())
-        .join(days, ["station_id", "day"], "left")
+        .join(days.hint("merge"), ["station_id", "day"], "left")
         .select(*rows.columns, F.coalesce("then_id", "carried_id").alias("then_id"), "now_id")
     )
 

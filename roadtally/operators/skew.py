@@ -89,7 +89,8 @@ def station_medians(rows: DataFrame, columns: Sequence[str], *others: Column) ->
     shrinks the distinct values to a few in ten thousand.
     """
     margin = 3 / _SKETCH_ACCURACY
-    sketches = (f"percentile_approx({name}, array({0.5 - margin}, {0.5 + margin}), {_SKETCH_ACCURACY})" for name in columns)
+    shares = (0.5 - margin, 0.5 + margin)
+    sketches = (f"percentile_approx({name}, array{shares}, {_SKETCH_ACCURACY})" for name in columns)
     brackets = rows.where("shards > 1").groupBy(*STATION).agg(F.expr(f"array({', '.join(sketches)}) AS brackets"))
     medians = (
         f"median(if({name} IS NULL, NULL, least(greatest({name}, brackets[{i}][0]), brackets[{i}][1])))"

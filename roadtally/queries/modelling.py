@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtally.functions.clock import HOURS_PER_WEEK
 from roadtally.functions.metrics import ACTUAL, METRICS, PREDICTED
 from roadtally.models import backtests, baselines, catalog, store
 from roadtally.models.fitting import FAST, Models
@@ -51,7 +50,6 @@ def target_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_baseline_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's hour-of-week baseline as it comes back from the model store."""
     saved = experiments.publish_weekly_baselines(load(spark, data_dir, "station_hours"), new_folder(spark, "models"))
-    week = f"transform(sequence(0, {HOURS_PER_WEEK - 1}), h -> intercept + coalesce(hour_of_week_weights[h], 0))"
     return store.ready_to_score(saved).select(
         "station_id",
         "model_name",
@@ -60,7 +58,7 @@ def publish_baseline_models(spark: SparkSession, data_dir: str) -> DataFrame:
         "training_through",
         "fitted_rows",
         "target_training_quantiles.*",
-        F.expr(week).alias("slot_medians"),
+        baselines.whole_week().alias("slot_medians"),
     )
 
 

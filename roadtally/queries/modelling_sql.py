@@ -37,7 +37,8 @@ SELECT station_id, date_time, actual AS actual_traffic_volume, weekly AS predict
 FROM validated"""
 
 WEEKLY_TEST_PREDICTIONS = f"""WITH {_STEPS}
-SELECT station_id, date_time, {PREDICTION_CONTEXT} FROM (SELECT *, weekly AS predicted, {CALENDAR_GROUPS} FROM tested)"""
+SELECT station_id, date_time, {PREDICTION_CONTEXT}
+FROM (SELECT *, weekly AS predicted, {CALENDAR_GROUPS} FROM tested)"""
 
 FITTED_QUARTILES = f"""WITH {split_steps()}
 SELECT station_id, count(*) AS fitted_rows, {_QUARTILES} FROM split WHERE partition_name <> 'test' GROUP BY 1"""

@@ -37,7 +37,7 @@ def check_uploads(uploads: DataFrame) -> DataFrame:
     verdict = csv_text.header_verdict(F.col("names"))
     return (
         uploads.withColumn("lines", F.array_remove(F.split(text, "\n"), ""))
-        .withColumn("names", csv_text.header_names(F.get("lines", 0)))
+        .withColumn("names", csv_text.split_fields(F.get("lines", 0)))
         .withColumns(verdict)
         .withColumn("data_lines", F.greatest(F.size("lines") - 1, F.lit(0)).cast("bigint"))
         .select("upload_id", "station_id", *verdict, "data_lines")
@@ -95,7 +95,7 @@ def _describe_files(listing: DataFrame, lines: DataFrame, station_id: int | None
     headers = (
         lines.where("line_id IS NOT NULL")
         .groupBy("file_name")
-        .agg(F.min("line_id").alias("header_id"), csv_text.header_names(F.min_by("line", "line_id")).alias("names"))
+        .agg(F.min("line_id").alias("header_id"), csv_text.split_fields(F.min_by("line", "line_id")).alias("names"))
     )
     station = F.coalesce(number_in_name("station"), F.lit(station_id))
     verdict = csv_text.header_verdict(F.col("names"))
@@ -107,15 +107,13 @@ def _describe_files(listing: DataFrame, lines: DataFrame, station_id: int | None
 
 
 def _records(lines: DataFrame, files: DataFrame) -> DataFrame:
-    in_source_order = F.transform("places", lambda place: F.get("fields", place))
     numbers = {name: readings.parse_number(name) for name in SOURCE_NUMBERS}
     unreadable = F.array(*(F.when(number.isNull(), F.col(name)) for name, number in numbers.items()))
     return (
         salted_join(lines, files, ["file_name"], ["line", "line_id"])
         .where(~F.col("line_id").eqNullSafe(F.col("header_id")))
-        .withColumn("fields", csv_text.raw_fields(F.col("line")))
-        .withColumn("texts", F.transform(F.transform(in_source_order, csv_text.unquote), csv_text.null_if_missing))
-        .withColumns({name: F.expr(f"texts[{i}]") for i, name in enumerate(SOURCE_COLUMNS)})
+        .withColumn("fields", F.transform(csv_text.split_fields(F.col("line")), csv_text.null_if_missing))
+        .withColumns({name: F.expr(f"get(fields, places[{i}])") for i, name in enumerate(SOURCE_COLUMNS)})
         .withColumns({**numbers, UNREADABLE: unreadable})
         .select("upload_id", "station_id", *SOURCE_COLUMNS, UNREADABLE)
     )

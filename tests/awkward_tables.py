@@ -65,8 +65,8 @@ def awkward_hours() -> list[dict]:
     labels = [None, "", "Rain|Rain", " rain |\xa0SNOW", "Fog||", 'say "hi",\r\n twice \\', "\r", "Grésil", "𝄞"]
     return [
         *rhythmic_hours(1, 400, step_hours=61),
-        *(hour(at(i, datetime(year, 6, 1)), i * year % 97, station_id=2) for year in (2019, 2021, 2024) for i in range(20)),
-        *(hour(at(i, datetime(year, 6, 1)), i, station_id=3) for year in (2022, 2023, 2024) for i in range(19)),
+        *(hour(at(i, datetime(y, 6, 1)), i * y % 97, station_id=2) for y in (2019, 2021, 2024) for i in range(20)),
+        *(hour(at(i, datetime(y, 6, 1)), i, station_id=3) for y in (2022, 2023, 2024) for i in range(19)),
         *(hour(at(i, SPRING), 0, station_id=4, temp_celsius=None, rain_1h=-1.0) for i in range(90)),
         *(
             hour(at(i / 2, AUTUMN), i % 5, station_id=5, weather_main=text, weather_description=text, holiday_name=text)
@@ -179,15 +179,17 @@ def awkward_outlooks() -> list[dict]:
 
 
 def awkward_uploads() -> list[dict]:
-    numbers = ["0", "0.0", " 1e2 ", "+.5", "7.", "-INF", "Infinity", "1d", '"1,204"', "True", "+NaN", "NA", '""', "0x1p3"]
+    numbers = ["0", "0.0", " 1e2 ", "+.5", "7.", "-INF", "Infinity"]
+    numbers += ["1d", '"1,204"', "True", "+NaN", "NA", '""', "0x1p3"]
     bodies = [
         None,
         "",
-        "﻿\r\n\n",
+        "\ufeff\r\n\n",
         HEADER,
         HEADER.replace("temp", "Temp") + "\n1,2,3",
-        f"﻿\r\n{HEADER}\r\n\r\n" + "\r\n".join(f"N/A,280,{n},0,1,Rain,wet,2024-01-01 00:00:00,5" for n in numbers),
-        f'"crew, name",{HEADER},temp\n"a ""b""","Fair, Day",281,0,0,1," Fog ","""x""",2024-01-01 01:00:00,6,999,surplus\n',
+        f"\ufeff\r\n{HEADER}\r\n\r\n" + "\r\n".join(f"N/A,280,{n},0,1,Rain,wet,2024-01-01 00:00:00,5" for n in numbers),
+        f'"crew, name",{HEADER},temp\n'
+        + '"a ""b""","Fair, Day",281,0,0,1," Fog ","""x""",2024-01-01 01:00:00,6,999,surplus\n',
         f"{HEADER}\n{HEADER}\n \nnone,282\n,,,,,,,2024-01-01 02:00:00,7\n",
         ",".join(reversed(SOURCE_COLUMNS)) + "\n8,2024-01-01 02:00:00\n9,2024-1-1 3:00:00,None,null,1,0,0,abc,NULL",
     ]
@@ -202,7 +204,8 @@ def awkward_events() -> list[dict]:
         {"event_id": i, "ts": at(i * i % 701 / 10, SPRING), "event_type": ("view", "View", "view", None)[i % 4]}
         for i in range(400)
     ]
-    return [*events, *events[:50], {"event_id": 0, "event_type": "view"}, {"event_id": 1, "ts": MONDAY, "event_type": ""}]
+    incomplete = [{"event_id": 0, "event_type": "view"}, {"event_id": 1, "ts": MONDAY, "event_type": ""}]
+    return events + events[:50] + incomplete
 
 
 def awkward_stations() -> list[dict]:

@@ -53,7 +53,8 @@ def test_a_file_cut_into_many_splits_keeps_every_record(spark, tmp_path, out):
     folder = deliver(tmp_path / "in", {"counts.csv": [HEADER, *LINES * 20, HEADER]})
     with tuned(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         records = ingest_files(spark, folder, out, station_id=3)
-    assert rows_of(records.groupBy("station_id", "weather_main").count()) == [(3, "Clouds", 120), (3, "weather_main", 1)]
+    counts = records.groupBy("station_id", "weather_main").count()
+    assert rows_of(counts) == [(3, "Clouds", 120), (3, "weather_main", 1)]
 
 
 def test_the_command_line_runs_a_stage_and_reports_missing_input(spark, tmp_path, out, capsys):
@@ -66,7 +67,8 @@ def test_the_command_line_runs_a_stage_and_reports_missing_input(spark, tmp_path
 
 def test_exported_csv_loads_back_exactly_and_a_rerun_replaces_it(spark, out):
     # Texts made up to trip a CSV writer.
-    texts = [" padded\t", "a,b", 'say "hi"', '"', "one\ntwo", "one\r\ntwo", "cr\r", "back\\", '\\"', "NULL", "#é𝄞", None]
+    texts = [" padded\t", "a,b", 'say "hi"', '"', "one\ntwo", "one\r\ntwo", "cr\r"]
+    texts += ["back\\", '\\"', "NULL", "#é𝄞", None]
     original = hours(
         spark,
         *(hour(at(i, SPRING), 2**60, weather_main=text, weather_description=text) for i, text in enumerate(texts)),

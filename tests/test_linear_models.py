@@ -3,12 +3,13 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from roadtally.functions.metrics import PREDICTED
 from roadtally.models import catalog, effects, linear
 from roadtally.models.fitting import Models
 from roadtally.operators import encoding, features, splitting
-from roadtally.operators.features import CALENDAR_INPUTS, CATEGORY_INPUTS, MODEL_INPUTS, NUMERIC_INPUTS
+from roadtally.operators.features import CALENDAR_INPUTS, CATEGORY_INPUTS, MODEL_INPUTS, NUMERIC_INPUTS, READING_INPUTS
 from roadtally.operators.splitting import TRAIN, in_partition
 from roadtally.plans import experiments
 from roadtally.sources.tables import cached
@@ -79,8 +80,11 @@ def test_least_squares_reaches_the_minimum_and_saves_its_preparation(spark, arch
         "station_id", "posexplode(arrays_zip(fill_values, mean_values, scale_values)) AS (input_index, saved)"
     )
     columns = ("station_id", "input_index", "fill_value", "mean_value", "scale_value")
-    scaling = encoding.fit_scaling(splitting.model_rows(archive)).select(*columns)
-    assert_same(saved.select("station_id", "input_index", "saved.*").toDF(*columns).dropna(), scaling.dropna())
+    scaling = encoding.fit_scaling(splitting.model_rows(archive)).dropna()
+    # Only readings can be missing, so only they need a fill value.
+    scaling = scaling.withColumn("fill_value", F.when(F.col("feature").isin(*READING_INPUTS), F.col("fill_value")))
+    saved = saved.select("station_id", "input_index", "saved.*").toDF(*columns).join(scaling, list(columns[:2]), "semi")
+    assert_same(saved, scaling.select(*columns))
 
 
 @pytest.mark.parametrize(
