@@ -71,9 +71,10 @@ class Forest:
 
 def _vector(holidays: list[str]) -> Column:
     """Trees split ordered codes well, so the hour of week enters as hour and weekday, not as 168 indicators."""
-    values = [f"coalesce(numbers[{i}], 0)" for i in range(shared.NUMBER_COUNT)]
+    values = [f"numbers[{i}]" for i in range(shared.NUMBER_COUNT)]
     values += ["hour_of_week % 24", "hour_of_week div 24", "month"]
-    return array_to_vector(F.array(*map(F.expr, values), shared.holiday_code(holidays)))
+    known = (F.expr(f"coalesce({value}, 0)") for value in values)
+    return array_to_vector(F.array(*known, shared.holiday_code(holidays)))
 
 
 def _similar_rows_together(examples: DataFrame, tasks: int) -> DataFrame:

@@ -71,8 +71,8 @@ def partition_by(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def by_lane(rows: DataFrame) -> DataFrame:
-    """Partition sharded rows so that later joins and per-shard steps need no further shuffle of them."""
-    return partition_by(rows, "station_id", "lane")
+    """Arrange sharded rows so that later joins and per-shard steps need neither shuffle nor sort them again."""
+    return partition_by(rows, "station_id", "lane").sortWithinPartitions("station_id", "lane")
 
 
 def join_station(rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:

@@ -6,7 +6,7 @@ from roadtally.operators import encoding, features, splitting
 from roadtally.plans.guards import check_hours, checked_model_rows
 from roadtally.schemas import HOUR_KEY
 from roadtally.sources.folders import new_folder
-from roadtally.sources.tables import load, write_json, write_table, write_tables
+from roadtally.sources.tables import load, on_all_cores, write_json, write_table, write_tables
 
 _SPLIT_COLUMNS = (*HOUR_KEY, "row_position", "partition_name")
 
@@ -15,7 +15,7 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 22 calendar and weather inputs of every archived hour."""
     hours = load(spark, data_dir, "station_hours")
     check_hours(hours, features.FEATURE_SOURCES, "Building features", unique=False)
-    return features.feature_table(hours)
+    return features.feature_table(on_all_cores(hours, *HOUR_KEY))
 
 
 def interpretation_columns(spark: SparkSession, data_dir: str) -> DataFrame:

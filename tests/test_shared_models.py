@@ -7,14 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadtally.functions.metrics import PREDICTED
+from roadtally.functions.readings import is_finite
 from roadtally.models import catalog, fitting, neural, store
 from roadtally.models.shared import NUMBER_COUNT
-from roadtally.operators import evaluation, splitting
+from roadtally.operators import evaluation, scenarios, splitting
 from roadtally.operators.splitting import TRAIN, VALIDATION, in_partition
 from roadtally.plans import experiments
-from roadtally.schemas import HOUR_KEY
+from roadtally.schemas import HOUR_KEY, REQUEST_SCHEMA
 from roadtally.sources.tables import cached
-from tests.support import assert_same, at, hour, hours, rhythmic_hours, rows_of
+from tests.awkward_tables import awkward_requests
+from tests.support import assert_same, at, frame, hour, hours, rhythmic_hours, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +53,9 @@ def test_a_shared_model_learns_from_training_hours_only_and_reloads(spark, archi
     reloaded = saved.apply(rows.join(store.ready_to_score(saved.table), "station_id"))
     assert_same(reloaded.select(*predictions.columns), predictions)
 
+    answers = scenarios.answer_requests(frame(spark, awkward_requests(), REQUEST_SCHEMA), scenarios.in_service(saved))
+    assert set(rows_of(answers.select("is_valid", is_finite(PREDICTED)))) == {(True, True), (False, False)}
+
 
 def test_dead_counters_alone_need_no_forest(archive, out):
     predictions = experiments.validate_model(archive.where("station_id = 6"), catalog.FOREST, out, fitting.FAST)
