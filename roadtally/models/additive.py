@@ -6,6 +6,7 @@ categories. Prediction is therefore a join and one generated expression, for any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roadtally.operators.features import CATEGORY_INPUTS, CATEGORY_TYPES, NUMERIC_INPUTS, READING_INPUTS
 
@@ -37,10 +38,10 @@ def with_all_weights(models: DataFrame) -> DataFrame:
     return models.withColumns({name: F.lit(None).cast(kind) for name, kind in absent.items()})
 
 
-def model_schema(rows: DataFrame, label: str) -> str:
+def model_schema(rows: DataFrame, label: str) -> StructType:
     """The schema of a model table fitted on ``rows``; ``label`` declares what tells a station's models apart."""
     weights = ", ".join(f"{name} {kind}" for name, kind in WEIGHT_TYPES.items())
-    return f"station_id {dict(rows.dtypes)['station_id']}, shards bigint, {label}, {weights}"
+    return StructType.fromDDL(f"station_id {dict(rows.dtypes)['station_id']}, shards bigint, {label}, {weights}")
 
 
 def weight_map(category: str, weight: str) -> Column:

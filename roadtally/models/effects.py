@@ -4,17 +4,15 @@ The three kinds of effect take turns in absorbing the median of what is left une
 fits one shard makes all its sweeps in one task. For larger ones every turn is a Spark aggregation.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from roadtally.models import additive
 from roadtally.models.baselines import fit_global_median
+from roadtally.models.in_task import Columns, fit_small_stations
 from roadtally.operators import skew
 from roadtally.operators.features import CATEGORY_INPUTS
 from roadtally.sources.tables import write_table
@@ -24,34 +22,25 @@ SWEEPS = 5
 
 def fit_median_effects(rows: DataFrame, folder: str, sweeps: int = SWEEPS) -> DataFrame:
     """The model after each sweep, numbered by ``round_number``. ``folder`` takes intermediate tables."""
-    schema = StructType.fromDDL(additive.model_schema(rows, "round_number int"))
-    layout = to_arrow_schema(schema)
     rows = rows.select(*skew.STATION, "lane", "traffic_volume", *CATEGORY_INPUTS)
-
-    def fit_in_task(table: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist(_polish(table, sweeps), layout)
-
-    models = rows.where("shards = 1").groupBy("station_id", "lane").applyInArrow(fit_in_task, schema)
+    models = fit_small_stations(rows, partial(_polish, sweeps=sweeps), additive.model_schema(rows, "round_number int"))
     large = rows.where("shards > 1")
     if large.isEmpty():
         return models
     return models.unionByName(_polish_by_aggregation(large, folder, sweeps), allowMissingColumns=True)
 
 
-def _polish(table: pa.Table, sweeps: int) -> list[dict]:
-    volumes = table["traffic_volume"].to_numpy()
-    model = {"station_id": table["station_id"][0].as_py(), "shards": 1, "intercept": np.median(volumes)}
-    residuals = volumes - model["intercept"]
-    coded = {name: table[name].combine_chunks().dictionary_encode() for name in CATEGORY_INPUTS}
-    effects = {name: np.zeros(len(column.dictionary)) for name, column in coded.items()}
-    history = []
+def _polish(columns: Columns, sweeps: int) -> list[dict]:
+    model = {"station_id": columns["station_id"][0], "shards": 1, "intercept": np.median(columns["traffic_volume"])}
+    residuals = columns["traffic_volume"] - model["intercept"]
+    coded = {name: np.unique(columns[name], return_inverse=True) for name in CATEGORY_INPUTS}
+    effects, history = dict.fromkeys(CATEGORY_INPUTS, 0.0), []
     for sweep in range(1, sweeps + 1):
-        for name, column in coded.items():
-            codes = column.indices.to_numpy()
+        for name, (categories, codes) in coded.items():
             change = _median_per_code(residuals, codes)
             residuals -= change[codes]
             effects[name] += change
-            model[f"{name}_weights"] = list(zip(column.dictionary.to_pylist(), effects[name], strict=True))
+            model[f"{name}_weights"] = list(zip(categories.tolist(), effects[name].tolist(), strict=True))
         history.append(model | {"round_number": sweep})
     return history
 

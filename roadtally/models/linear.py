@@ -1,7 +1,7 @@
 """Least squares and linear support vector regression for every station, solved exactly in one pass.
 
-Both need only the cross-products of the inputs, a matrix of about 210 columns. A station that fits one
-shard is solved in the task that holds it. A larger one is reduced shard by shard, Spark adds up the
+Both need only the cross-products of the inputs, a matrix of at most about 210 columns. A station that fits
+one shard is solved in the task that holds it. A larger one is reduced shard by shard, Spark adds up the
 cross-products, and only their sum reaches the solver.
 
 Values are taken relative to an anchor: the median for a reading, otherwise the minimum. That fills missing
@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -22,6 +21,7 @@ from pyspark.sql.types import StructType
 from roadtally.functions.clock import HOURS_PER_WEEK
 from roadtally.models import catalog
 from roadtally.models.additive import model_schema
+from roadtally.models.in_task import Columns, as_columns, fit_small_stations
 from roadtally.operators import skew
 from roadtally.operators.features import CATEGORY_INPUTS, NUMERIC_INPUTS, READING_INPUTS
 
@@ -40,7 +40,7 @@ LEAST_SQUARES = LinearSpec(catalog.LEAST_SQUARES, penalty=0.0)
 # With squared loss and no insensitive zone, support vector regression is a ridge with penalty 1/(2C); C = 1.
 SUPPORT_VECTOR = LinearSpec(catalog.SUPPORT_VECTOR, penalty=0.5)
 
-# Columns of the cross-product matrix: numeric inputs, target, constant, then the three sets of indicators.
+# Every possible column of a design matrix has a code: numeric inputs, target, constant, then the indicators.
 _VALUES = (*NUMERIC_INPUTS, "traffic_volume")
 _READINGS = len(READING_INPUTS)
 _TARGET = len(NUMERIC_INPUTS)
@@ -53,141 +53,141 @@ _FIRST_HOLIDAY = _FIRST_MONTH + 12
 _RANK_TOLERANCE = 1e-11
 
 
+@dataclass(frozen=True)
+class _Station:
+    """What all shards of a station must agree on. An anchor is None for a reading that it never had."""
+
+    station_id: object
+    shards: int
+    anchors: list[float | None]
+    holidays: list[str]
+
+
 def fit_linear(rows: DataFrame, specs: Sequence[LinearSpec]) -> DataFrame:
     """Fit ``traffic_volume`` once per station and spec. ``rows`` should be cached."""
-    schema = StructType.fromDDL(model_schema(rows, "model_name string"))
+    schema = model_schema(rows, "model_name string")
     layout = to_arrow_schema(schema)
     rows = rows.select(*skew.STATION, "lane", "shard", *_VALUES, *CATEGORY_INPUTS)
 
-    def solved(products: np.ndarray, station: dict) -> pa.Table:
-        return pa.Table.from_pylist([_solve(products, station, spec) for spec in specs], layout)
-
-    def fit_in_task(table: pa.Table) -> pa.Table:
-        station = _describe(table)
-        return solved(_cross_products(table, station), station)
+    def fit_whole(columns: Columns) -> list[dict]:
+        station = _describe(columns)
+        codes, products = _cross_products(columns, station)
+        return [_model(station, codes, products, spec) for spec in specs]
 
-    def solve_summed(cells: pa.Table, described: pa.Table) -> pa.Table:
-        (station,) = described.to_pylist()
-        products = _no_products(station)
-        row, column = cells["row"].to_numpy(), cells["column"].to_numpy()
+    def fit_summed(cells: pa.Table, described: pa.Table) -> pa.Table:
+        station = _Station(**described.to_pylist()[0])
+        codes = np.union1d(np.arange(_FIRST_SLOT), cells["column"])
+        row, column = np.searchsorted(codes, [cells["row"], cells["column"]])
+        products = np.zeros((len(codes), len(codes)))
         products[row, column] = products[column, row] = cells["product"].to_numpy()
-        return solved(products, station)
+        return pa.Table.from_pylist([_model(station, codes, products, spec) for spec in specs], layout)
 
-    models = rows.where("shards = 1").groupBy("station_id", "lane").applyInArrow(fit_in_task, schema)
+    models = fit_small_stations(rows, fit_whole, schema)
     large = rows.where("shards > 1")
     if large.isEmpty():
         return models
     stations = _describe_large(large)
     summed = _summed_products(large, stations).groupBy("station_id")
-    return models.union(summed.cogroup(stations.groupBy("station_id")).applyInArrow(solve_summed, schema))
-
-
-def _summed_products(rows: DataFrame, stations: DataFrame) -> DataFrame:
-    """The non-zero cells in the upper triangle of each station's cross-product matrix."""
-    schema = StructType.fromDDL(f"station_id {dict(rows.dtypes)['station_id']}, row int, column int, product double")
-    layout = to_arrow_schema(schema)
+    return models.union(summed.cogroup(stations.groupBy("station_id")).applyInArrow(fit_summed, schema))
 
-    def shard_cells(table: pa.Table, described: pa.Table) -> pa.Table:
-        if not table:
-            return layout.empty_table()
-        (station,) = described.to_pylist()
-        products = np.triu(_cross_products(table, station))
-        row, column = np.nonzero(products)
-        return pa.table([[station["station_id"]] * len(row), row, column, products[row, column]], schema=layout)
 
-    copies = stations.selectExpr(
-        "station_id AS station_id", "explode(sequence(0, shards - 1)) AS shard", "anchors", "holidays"
-    )
-    shards = rows.groupBy("station_id", "shard").cogroup(copies.groupBy("station_id", "shard"))
-    cells = shards.applyInArrow(shard_cells, schema)
-    return cells.groupBy("station_id", "row", "column").agg(F.sum("product").alias("product"))
+def _describe(columns: Columns) -> _Station:
+    known = (columns[name][~np.isnan(columns[name])] for name in READING_INPUTS)
+    anchors = [np.median(reading) if len(reading) else None for reading in known]
+    anchors += [columns[name].min() for name in _VALUES[_READINGS:]]
+    return _Station(columns["station_id"][0], 1, anchors, sorted(set(columns["holiday_name"])))
 
 
 def _describe_large(rows: DataFrame) -> DataFrame:
-    """The anchors and holiday names of stations of several shards."""
     minima = F.expr(f"array({', '.join(f'min({name})' for name in _VALUES[_READINGS:])}) AS minima")
     holidays = F.sort_array(F.collect_set("holiday_name")).alias("holidays")
     stations = skew.station_medians(rows, READING_INPUTS, minima, holidays)
     return stations.selectExpr(*skew.STATION, "concat(fill_values, minima) AS anchors", "holidays")
 
 
-def _describe(table: pa.Table) -> dict:
-    """The same for a station that is held whole."""
-    values = _values(table)
-    known = (reading[~np.isnan(reading)] for reading in values[:, :_READINGS].T)
-    medians = [np.median(reading) if len(reading) else None for reading in known]
-    return {
-        "station_id": table["station_id"][0].as_py(),
-        "shards": 1,
-        "anchors": [*medians, *values[:, _READINGS:].min(axis=0)],
-        "holidays": sorted(table["holiday_name"].unique().to_pylist()),
-    }
-
-
-def _values(table: pa.Table) -> np.ndarray:
-    return np.column_stack([table[name].to_numpy() for name in _VALUES])
-
+def _cross_products(columns: Columns, station: _Station) -> tuple[np.ndarray, np.ndarray]:
+    """The codes of the design columns that occur in these rows, and their cross-products."""
+    indicators = np.column_stack(
+        [
+            _FIRST_SLOT + columns["hour_of_week"],
+            _FIRST_MONTH + columns["month"] - 1,
+            _FIRST_HOLIDAY + np.searchsorted(np.array(station.holidays, dtype=object), columns["holiday_name"]),
+        ]
+    )
+    values = np.column_stack([columns[name] for name in _VALUES])
+    codes = np.union1d(np.arange(_FIRST_SLOT), indicators)
+    design = np.zeros((len(values), len(codes)))
+    design[:, :_CONSTANT] = np.nan_to_num(values - np.array(station.anchors, dtype=float))
+    design[:, _CONSTANT] = 1
+    np.put_along_axis(design, np.searchsorted(codes, indicators), 1, axis=1)
+    return codes, design.T @ design
 
-def _cross_products(table: pa.Table, station: dict) -> np.ndarray:
-    holiday = pc.index_in(table["holiday_name"], pa.array(station["holidays"]))
-    indicators = np.column_stack([table["hour_of_week"], table["month"], holiday])
-    indicators += np.array([_FIRST_SLOT, _FIRST_MONTH - 1, _FIRST_HOLIDAY])
 
-    # Short records meet few categories, so only the columns that occur are multiplied.
-    columns = np.union1d(np.arange(_FIRST_SLOT), indicators)
-    design = np.zeros((len(table), len(columns)))
-    design[:, :_CONSTANT] = np.nan_to_num(_values(table) - np.array(station["anchors"], dtype=float))
-    design[:, _CONSTANT] = 1
-    np.put_along_axis(design, np.searchsorted(columns, indicators), 1, axis=1)
-    products = _no_products(station)
-    products[np.ix_(columns, columns)] = design.T @ design
-    return products
+def _summed_products(rows: DataFrame, stations: DataFrame) -> DataFrame:
+    """The non-zero cells in the upper triangle of each station's cross-products, by column code."""
+    schema = StructType.fromDDL(f"station_id {dict(rows.dtypes)['station_id']}, row int, column int, product double")
+    layout = to_arrow_schema(schema)
 
+    def shard_cells(table: pa.Table, described: pa.Table) -> pa.Table:
+        if not table:
+            return layout.empty_table()
+        station = _Station(**described.drop("shard").to_pylist()[0])
+        codes, products = _cross_products(as_columns(table), station)
+        row, column = np.nonzero(np.triu(products))
+        cells = [[station.station_id] * len(row), codes[row], codes[column], products[row, column]]
+        return pa.table(cells, schema=layout)
 
-def _no_products(station: dict) -> np.ndarray:
-    width = _FIRST_HOLIDAY + len(station["holidays"])
-    return np.zeros((width, width))
+    copies = stations.toDF(*stations.columns).withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
+    shards = rows.groupBy("station_id", "shard").cogroup(copies.groupBy("station_id", "shard"))
+    cells = shards.applyInArrow(shard_cells, schema)
+    return cells.groupBy("station_id", "row", "column").agg(F.sum("product").alias("product"))
 
 
-def _solve(products: np.ndarray, station: dict, spec: LinearSpec) -> dict:
-    """One row of the model table."""
+def _model(station: _Station, codes: np.ndarray, products: np.ndarray, spec: LinearSpec) -> dict:
+    """One row of the model table: standardise, solve, and express the weights in the inputs' own units."""
     rows = products[_CONSTANT, _CONSTANT]
     mean = products[_CONSTANT] / rows
     deviation = np.sqrt(np.maximum(np.diag(products) / rows - mean**2, 0))
-    is_indicator = np.arange(len(mean)) >= _FIRST_SLOT
+    is_indicator = codes >= _FIRST_SLOT
     scale = np.where(is_indicator | (deviation == 0), 1.0, deviation)
-
-    used = is_indicator & (mean > 0)
+    used = is_indicator.copy()
     used[:_TARGET] = [name in spec.numeric_inputs for name in NUMERIC_INPUTS] & (deviation[:_TARGET] > 0)
+
     centred = (products[used] - rows * np.outer(mean[used], mean)) / scale[used, None]
     system, target = centred[:, used] / scale[used], centred[:, _TARGET]
-    if spec.penalty:
-        # Indicators are not centred, so the bias has to offset their means, and it is penalised too.
-        # Eliminating it from the normal equations leaves a rank-one term.
-        share, shrinkage = (mean * is_indicator)[used], spec.penalty / (rows + spec.penalty)
-        system += spec.penalty * np.eye(len(target)) + rows * shrinkage * np.outer(share, share)
-        solution = np.linalg.solve(system, target)
-        at_mean = mean[_TARGET] + shrinkage * share @ solution
-    else:
-        solution = np.linalg.pinv(system, rcond=_RANK_TOLERANCE, hermitian=True) @ target
-        at_mean = mean[_TARGET]
-
-    weights = np.zeros(len(mean))
+    solution, shift = _solve(system, target, (mean * is_indicator)[used], rows, spec)
+    weights = np.zeros(len(codes))
     weights[used] = solution / scale[used]
-    anchors = np.nan_to_num(np.array(station["anchors"], dtype=float))
-    mean[:_CONSTANT] += anchors
+    mean[:_CONSTANT] += np.nan_to_num(np.array(station.anchors, dtype=float))
 
-    def by_category(first: int, categories) -> list[tuple]:
-        return [(name, weights[i]) for i, name in enumerate(categories, first) if used[i]]
+    def by_category(first: int, categories: Sequence) -> list[tuple]:
+        own = (codes >= first) & (codes < first + len(categories))
+        return list(zip([categories[i] for i in codes[own] - first], weights[own].tolist(), strict=True))
 
-    return station | {
+    return {
+        "station_id": station.station_id,
+        "shards": station.shards,
         "model_name": spec.name,
-        "intercept": anchors[_TARGET] + at_mean - weights @ mean,
+        "intercept": mean[_TARGET] + shift - weights @ mean,
         "numeric_weights": weights[:_TARGET],
         "hour_of_week_weights": by_category(_FIRST_SLOT, range(HOURS_PER_WEEK)),
         "month_weights": by_category(_FIRST_MONTH, range(1, 13)),
-        "holiday_name_weights": by_category(_FIRST_HOLIDAY, station["holidays"]),
-        "fill_values": station["anchors"][:_READINGS],
+        "holiday_name_weights": by_category(_FIRST_HOLIDAY, station.holidays),
+        "fill_values": station.anchors[:_READINGS],
         "mean_values": mean[:_TARGET],
         "scale_values": scale[:_TARGET],
     }
+
+
+def _solve(
+    system: np.ndarray, target: np.ndarray, means: np.ndarray, rows: float, spec: LinearSpec
+) -> tuple[np.ndarray, float]:
+    """Solve the centred normal equations. Also gives how far the mean estimate lies from the mean target."""
+    if not spec.penalty:
+        return np.linalg.pinv(system, rcond=_RANK_TOLERANCE, hermitian=True) @ target, 0.0
+    # The model does not centre indicators, so its bias has to offset their means, and it is penalised too.
+    # Eliminating the bias from the equations leaves a rank-one term.
+    shrinkage = spec.penalty / (rows + spec.penalty)
+    penalties = spec.penalty * np.eye(len(target)) + rows * shrinkage * np.outer(means, means)
+    solution = np.linalg.solve(system + penalties, target)
+    return solution, shrinkage * means @ solution

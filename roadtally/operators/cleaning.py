@@ -17,6 +17,7 @@ from roadtally.schemas import HOUR_COLUMNS, HOUR_KEY, SOURCE_COLUMNS, SOURCE_NUM
 
 REPORT_COLUMNS = ("station_id", *SOURCE_COLUMNS)
 WEATHER_LABELS = ("weather_main", "weather_description")
+COLLAPSED_VALUES = ("holiday_name", *READING_BOUNDS, *WEATHER_LABELS)
 
 # Optional column with the original text of numbers that could not be read. It tells reports apart.
 UNREADABLE = "unreadable_numbers"

@@ -6,7 +6,7 @@ from roadtally.operators import audit, cleaning, coverage
 from roadtally.plans import archive, prepare
 from roadtally.sources import deliveries, hourly_csv
 from roadtally.sources.folders import new_folder
-from roadtally.sources.tables import load, write_json, write_table
+from roadtally.sources.tables import load, write_table
 
 
 def _landed_uploads(spark: SparkSession, data_dir: str) -> str:
@@ -15,10 +15,6 @@ def _landed_uploads(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.ledger_of(load(spark, data_dir, "raw_observations"), audit=True)
-
-
 def csv_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each uploaded file can be loaded, and which of its columns are missing or extra."""
     return deliveries.check_uploads(load(spark, data_dir, "csv_uploads"))
@@ -46,12 +42,13 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """An account of every station's raw rows: repeats, invalid rows, conflicts, coverage and gaps."""
-    return write_json(audit.quality_report(_ledger(spark, data_dir)).drop("readings"), new_folder(spark, "quality"))
+    raw = load(spark, data_dir, "raw_observations")
+    return prepare.report_quality(raw, new_folder(spark, "quality")).drop("readings")
 
 
 def weather_reading_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and impossible values per station and weather reading."""
-    return audit.reading_audit(_ledger(spark, data_dir))
+    return audit.reading_audit(cleaning.ledger_of(load(spark, data_dir, "raw_observations"), audit=True))
 
 
 def rejected_observations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from roadtally.operators import encoding, features, splitting
 from roadtally.operators.features import CALENDAR_INPUTS, CATEGORY_INPUTS, MODEL_INPUTS, NUMERIC_INPUTS, READING_INPUTS
 from roadtally.operators.splitting import TRAIN, in_partition
 from roadtally.plans import experiments
+from roadtally.settings import tuned
 from roadtally.sources.tables import cached
 from tests.support import assert_same, at, hour, hours, rhythmic_hours, rows_of
 
@@ -101,7 +102,8 @@ def test_stations_cut_into_shards_get_the_same_model(archive, fit, out):
             models = Models(fit(rows.where(in_partition(TRAIN)), out))
             return rows_of(models.predict(rows), "station_id", "model_name", "date_time", PREDICTED)
 
-    whole, sharded = predictions(10_000), predictions(300)
+    with tuned(archive.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": "97"}):
+        whole, sharded = predictions(10_000), predictions(300)
     assert [row[:3] for row in sharded] == [row[:3] for row in whole]
     assert [row[3] for row in sharded] == pytest.approx([row[3] for row in whole], rel=1e-6, abs=1e-4)
 
