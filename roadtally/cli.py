@@ -11,6 +11,7 @@ from roadtally.plans.full_study import run_all_stages
 from roadtally.plans.prepare import prepare_from_feed, prepare_from_files
 from roadtally.plans.score import score_requests
 from roadtally.plans.train import train_and_evaluate
+from roadtally.sources.csv_export import export_table
 
 _ARGUMENTS = {
     "folder": {"help": "folder of delivered CSV files"},
@@ -18,6 +19,7 @@ _ARGUMENTS = {
     "hours_path": {"help": "Parquet table of cleaned hours"},
     "requests_path": {"help": "Parquet table of scenario requests"},
     "store_path": {"help": "model store, or Parquet table of saved models"},
+    "table_path": {"help": "Parquet table that a stage has published"},
     "output": {"help": "folder to publish to"},
     "--station-id": {"type": int, "help": "station of the files whose name gives none"},
     "--strict": {"action": "store_true", "help": "stop if any hour has conflicting counts"},
@@ -34,6 +36,7 @@ _COMMANDS = {
     "train": (train_and_evaluate, "hours_path", "output", "--fast", "--neural-network"),
     "score": (score_requests, "requests_path", "store_path", "output"),
     "run": (run_all_stages, "raw_path", "output", "--fast", "--neural-network", "--resume"),
+    "export": (export_table, "table_path", "output"),
 }
 
 

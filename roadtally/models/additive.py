@@ -10,8 +10,8 @@ from pyspark.sql.types import StructType
 
 from roadtally.operators.features import CATEGORY_INPUTS, CATEGORY_TYPES, NUMERIC_INPUTS, READING_INPUTS
 
-# How the numeric inputs were prepared. Weights apply to unscaled inputs, so only the fill values are
-# needed again; means and scales are kept so that weights can be compared in standard units.
+# How the numeric inputs were prepared. Weights apply to unscaled inputs, so only the readings' fill values
+# are needed again; means and scales are kept so that weights can be compared in standard units.
 PREPARATION = ("fill_values", "mean_values", "scale_values")
 
 # A model table may leave out any of these but the intercept. Arrays follow the order of NUMERIC_INPUTS.
@@ -49,13 +49,21 @@ def weight_map(category: str, weight: str) -> Column:
     return F.expr(f"map_from_entries(collect_list(struct({category}, {weight})) FILTER (WHERE {category} IS NOT NULL))")
 
 
-def estimate(joined: DataFrame) -> Column:
-    """The unfloored estimate for rows joined to their model. A missing weight or input adds nothing."""
-    addends = ["intercept"]
+def with_estimate(joined: DataFrame) -> DataFrame:
+    """Add the unfloored ``estimate`` to rows joined to their model. Null and non-finite addends count as 0."""
+    products = {}
     if "numeric_weights" in joined.columns:
-        addends += [f"get(numeric_weights, {i}) * {value}" for i, value in enumerate(FILLED_INPUTS)]
-    addends += [f"{name}_weights[{name}]" for name in CATEGORY_INPUTS if f"{name}_weights" in joined.columns]
-    return F.expr(" + ".join(f"coalesce({addend}, 0)" for addend in addends))
+        products = {f"product_{i}": f"get(numeric_weights, {i}) * {value}" for i, value in enumerate(FILLED_INPUTS)}
+    categories = (name for name in CATEGORY_INPUTS if f"{name}_weights" in joined.columns)
+    addends = [*map(_finite_or_zero, ["intercept", *products])]
+    addends += [f"coalesce({name}_weights[{name}], 0)" for name in categories]
+    # As columns of their own the products are generated once each, which keeps the code short enough to compile.
+    with_products = joined.selectExpr("*", *(f"{product} AS {name}" for name, product in products.items()))
+    return with_products.withColumn("estimate", F.expr(" + ".join(addends))).drop(*products)
+
+
+def _finite_or_zero(value: str) -> str:
+    return f"if(abs({value}) < double('inf'), {value}, 0)"
 
 
 def to_terms() -> Column:
@@ -70,26 +78,30 @@ def to_terms() -> Column:
 def from_terms(stored: DataFrame) -> DataFrame:
     """Replace the ``model`` struct by weight columns, once per model instead of once per scored row.
 
-    Repeated terms add up. Terms that no row can match are left out, and so are numbers that are not finite.
+    Repeated terms add up. Terms that no row can match or whose weight is not finite are left out.
     """
+    terms = {"numeric_terms": _terms_where("t.category IS NULL")}
+    by_input = _summed_weights("numeric_terms", "feature", f"array{NUMERIC_INPUTS}")
+    weights = {"intercept": "model.intercept", "numeric_weights": f"if(size(numeric_terms) > 0, {by_input}, NULL)"}
+    for name, kind in CATEGORY_TYPES.items():
+        well_formed = f"string(try_cast(t.category AS {kind})) = t.category"
+        terms[f"{name}_terms"] = _terms_where(f"t.feature = '{name}' AND {well_formed}")
+        weights[f"{name}_weights"] = _category_map(f"{name}_terms", kind)
+    models = stored.withColumns(terms).withColumns({name: F.expr(value) for name, value in weights.items()})
+    return with_all_weights(models.drop("model", *terms))
 
-    def totals(terms: str, field: str, keys: str) -> str:
-        return f"transform({keys}, k -> aggregate({terms}, 0D, (total, t) -> total + if(t.{field} = k, t.weight, 0)))"
 
-    belongs = {"numeric_weights": "t.category IS NULL"}
-    by_input = totals("numeric_weights", "feature", f"array{NUMERIC_INPUTS}")
-    weights = {"numeric_weights": f"if(size(numeric_weights) > 0, {by_input}, NULL)"}
-    for name, kind in CATEGORY_TYPES.items():
-        terms = f"{name}_weights"
-        keys = f"array_distinct({terms}.category)"
-        values = f"if(size({keys}) = size({terms}), {terms}.weight, {totals(terms, 'category', keys)})"
-        belongs[terms] = f"t.feature = '{name}' AND string(try_cast(t.category AS {kind})) = t.category"
-        weights[terms] = f"map_from_arrays(cast({keys} AS array<{kind}>), {values})"
-
-    usable = "abs(t.weight) < double('inf')"
-    models = (
-        stored.withColumn("intercept", F.expr("if(abs(model.intercept) < double('inf'), model.intercept, 0)"))
-        .withColumns({name: F.expr(f"filter(model.terms, t -> {test} AND {usable})") for name, test in belongs.items()})
-        .withColumns({name: F.expr(value) for name, value in weights.items()})
-    )
-    return with_all_weights(models.drop("model"))
+def _terms_where(condition: str) -> Column:
+    return F.expr(f"filter(model.terms, t -> {condition} AND abs(t.weight) < double('inf'))")
+
+
+def _summed_weights(terms: str, field: str, keys: str) -> str:
+    """For each of ``keys``, the total weight of the terms whose ``field`` equals it."""
+    return f"transform({keys}, k -> aggregate({terms}, 0D, (total, t) -> total + if(t.{field} = k, t.weight, 0)))"
+
+
+def _category_map(terms: str, kind: str) -> str:
+    """Summing compares every category with every term, so it is done only where a category repeats."""
+    keys = f"array_distinct({terms}.category)"
+    weights = f"if(size({keys}) = size({terms}), {terms}.weight, {_summed_weights(terms, 'category', keys)})"
+    return f"map_from_arrays(cast({keys} AS array<{kind}>), {weights})"

@@ -58,10 +58,10 @@ def _polish_by_aggregation(rows: DataFrame, folder: str, sweeps: int) -> DataFra
     for sweep in range(1, sweeps + 1):
         for name in CATEGORY_INPUTS:
             others = model.drop(f"{name}_weights")
-            joined = skew.join_station(rows, others)
             effects = (
-                joined.groupBy(*skew.STATION, name)
-                .agg(F.median(F.col("traffic_volume") - additive.estimate(joined)).alias("effect"))
+                additive.with_estimate(skew.join_station(rows, others))
+                .groupBy(*skew.STATION, name)
+                .agg(F.expr("median(traffic_volume - estimate) AS effect"))
                 .groupBy(*skew.STATION)
                 .agg(additive.weight_map(name, "effect").alias(f"{name}_weights"))
             )

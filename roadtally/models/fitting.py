@@ -50,7 +50,7 @@ class Models:
 
     def apply(self, joined: DataFrame) -> DataFrame:
         """Add the unfloored ``estimate`` and the prediction to rows that already carry their model's columns."""
-        rows = joined.withColumn("estimate", additive.estimate(joined))
+        rows = additive.with_estimate(joined)
         if self.shared_models:
             rows = shared.with_shared_inputs(rows)
         for name, model in self.shared_models.items():

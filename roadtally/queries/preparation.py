@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadtally.operators import audit, cleaning, coverage
 from roadtally.plans import archive, prepare
-from roadtally.sources import deliveries, hourly_csv
+from roadtally.sources import csv_export, deliveries
 from roadtally.sources.folders import new_folder
 from roadtally.sources.tables import load, write_table
 
@@ -81,8 +81,8 @@ def monthly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_cleaned_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals of the archive after it has been written as CSV and read back."""
     folder = new_folder(spark, "export")
-    hourly_csv.write_hourly_csv(load(spark, data_dir, "station_hours"), folder)
-    return hourly_csv.control_totals(hourly_csv.read_hourly_csv(spark, folder))
+    csv_export.write_hourly_csv(load(spark, data_dir, "station_hours"), folder)
+    return csv_export.control_totals(csv_export.read_hourly_csv(spark, folder))
 
 
 def merge_hourly_archive(spark: SparkSession, data_dir: str) -> DataFrame:

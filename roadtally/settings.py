@@ -24,8 +24,9 @@ STREAM_DEFAULTS = JOB_DEFAULTS | {
 
 @contextmanager
 def tuned(spark: SparkSession, defaults: dict[str, str] = JOB_DEFAULTS) -> Iterator[None]:
-    """Apply ``defaults`` for the length of a block. Shuffles default to one partition per core, not to 200."""
-    defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism), **defaults}
+    """Apply ``defaults`` for the length of a block. On one machine, shuffles default to a partition per core."""
+    if spark.sparkContext.master.startswith("local"):
+        defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism), **defaults}
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])

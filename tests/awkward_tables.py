@@ -118,6 +118,7 @@ def awkward_models() -> list[dict]:
         ("temp_celsius", None, 0.5),
         ("rain_1h_log", None, nan),
         ("clouds_all", None, inf),
+        ("clouds_all", None, 1e308),
         ("days_since_start", None, 0.03125),
         ("weather_snow", None, -500.0),
         ("weather_other", None, 3.0),

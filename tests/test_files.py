@@ -11,7 +11,7 @@ from roadtally.errors import MissingInput
 from roadtally.plans.prepare import ingest_files, prepare_from_files
 from roadtally.settings import tuned
 from roadtally.sources import folders
-from roadtally.sources.hourly_csv import read_hourly_csv, write_hourly_csv
+from roadtally.sources.csv_export import read_hourly_csv, write_hourly_csv
 from roadtally.sources.versioned import REMOVED, KeyedTable
 from tests.awkward_tables import HEADER, SPRING
 from tests.support import assert_same, at, frame, hour, hours, rows_of
@@ -60,6 +60,10 @@ def test_a_file_cut_into_many_splits_keeps_every_record(spark, tmp_path, out):
 def test_the_command_line_runs_a_stage_and_reports_missing_input(spark, tmp_path, out, capsys):
     main(["prepare", deliver(tmp_path / "in", {"counts.csv": [HEADER, *LINES]}), out, "--station-id", "3"])
     assert rows_of(spark.read.parquet(f"{out}/hours"), "station_id", "traffic_volume") == [(3, 0), (3, 1), (3, 2)]
+    main(["export", f"{out}/hours", out])
+    assert_same(read_hourly_csv(spark, out), spark.read.parquet(f"{out}/hours"))
+    main(["export", f"{out}/refused_files", out])
+    assert "missing_columns" in spark.read.csv(f"{out}/refused_files_csv", header=True).columns
     with pytest.raises(SystemExit):
         main(["explore", f"{out}/nothing", out])
     assert "Cannot find the cleaned hours" in capsys.readouterr().err
