@@ -29,6 +29,9 @@ FAST_FOREST = ForestSettings(trees=60, max_depth=8)
 
 # Labels are multiples of a power of two, so that their sums, and hence the trees, never depend on task order.
 _LABEL_STEPS = 4096
+
+# A task reports statistics for every open node however few rows it has, which costs about as much as these rows.
+_MIN_ROWS_PER_TASK = 12_000
 _TASKS_PER_SALT = 8
 
 
@@ -45,7 +48,7 @@ class Forest:
         points = examples.withColumns(
             {"features": _vector(holidays), "label": F.expr(f"rint(label * {_LABEL_STEPS}) / {_LABEL_STEPS}")}
         )
-        points = _similar_rows_together(points, shared.task_count(examples, size))
+        points = _similar_rows_together(points, shared.task_count(examples, size, _MIN_ROWS_PER_TASK))
         learner = RandomForestRegressor(
             numTrees=settings.trees,
             maxDepth=settings.max_depth,

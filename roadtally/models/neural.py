@@ -51,6 +51,9 @@ _MOMENTUM_RATE, _VARIANCE_RATE = 0.1, 0.01
 _FIXED_POINT = 2.0**40
 _MAX_COLLECTED = 64
 
+# A pass gets only as far as the steps that one task takes, so small inputs are not spread thin.
+_MIN_ROWS_PER_TASK = 12_000
+
 
 @dataclass(frozen=True)
 class Network:
@@ -75,8 +78,8 @@ class Network:
         ).first()
 
         draw = F.xxhash64(*HOUR_KEY, F.lit(SEED))
-        shuffled = examples.repartition(task_count(examples, size), draw).sortWithinPartitions(draw)
-        points = shuffled.select(
+        shuffled = examples.repartition(task_count(examples, size, _MIN_ROWS_PER_TASK), draw)
+        points = shuffled.sortWithinPartitions(draw).select(
             _coded_inputs(means, scales, holidays).alias("inputs"),
             ((F.col("label") - means[-1]) / scales[-1]).cast("float").alias("label"),
         )
@@ -158,7 +161,7 @@ def _run_pass(
         yield pa.record_batch({"part": [np.rint(part * _FIXED_POINT).astype(np.int64).tobytes()]})
 
     parts = blocks.mapInArrow(train_partition, "part binary")
-    if task_count(blocks, size) > _MAX_COLLECTED:
+    if task_count(blocks, size, _MIN_ROWS_PER_TASK) > _MAX_COLLECTED:
         parts = parts.repartition(_MAX_COLLECTED).mapInArrow(_add_parts, "part binary")
     total = sum(np.frombuffer(row.part, np.int64) for row in parts.collect()) / _FIXED_POINT
     return total[:-1].astype(np.float32).reshape(state.shape), float(total[-1])

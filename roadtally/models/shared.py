@@ -29,7 +29,7 @@ MAX_NAMED_HOLIDAYS = 255
 _USUAL_VOLUME = "(intercept + hour_of_week_weights[hour_of_week])"
 _UNKNOWN_USUAL = -1
 
-_ROWS_PER_TASK = (2_000, 500_000)
+_MAX_ROWS_PER_TASK = 500_000
 
 
 class SharedModel(Protocol):
@@ -97,8 +97,7 @@ def holiday_code(holidays: list[str]) -> Column:
     return F.array_position(F.lit(holidays), F.col("holiday_name"))
 
 
-def task_count(examples: DataFrame, size: int) -> int:
-    """Enough partitions to use every core and to keep each one small, but none that is nearly empty."""
-    fewest, most = _ROWS_PER_TASK
+def task_count(examples: DataFrame, size: int, min_rows: int) -> int:
+    """Enough partitions to use every core and to keep each one small, but none far below ``min_rows``."""
     cores = examples.sparkSession.sparkContext.defaultParallelism
-    return min(math.ceil(size / fewest), cores * math.ceil(size / (most * cores)))
+    return min(math.ceil(size / min_rows), cores * math.ceil(size / (_MAX_ROWS_PER_TASK * cores)))

@@ -37,8 +37,8 @@ def score_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request's estimate from the model of its time and from today's."""
-    saved = store.load_models(spark, table_path(data_dir, "saved_models"))
-    return scenarios.replay_requests(load(spark, data_dir, "scenario_requests"), saved)
+    requests, models = table_path(data_dir, "scenario_requests"), table_path(data_dir, "saved_models")
+    return score.replay_requests(spark, requests, models, new_folder(spark, "replay"))
 
 
 def forecast_from_outlooks(spark: SparkSession, data_dir: str) -> DataFrame:
