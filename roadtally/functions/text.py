@@ -29,19 +29,18 @@ def strip(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def _label(column: str, placeholders: tuple[str, ...]) -> Column:
-    label = f"btrim({column}, '{WHITE_SPACE}')"
-    return F.expr(f"CASE WHEN {label} NOT IN {placeholders} THEN {label} END")
+def _unless_among(column: str, placeholders: tuple[str, ...]) -> Column:
+    return F.expr(f"CASE WHEN {column} NOT IN {placeholders} THEN {column} END")
 
 
 def holiday_label(column: str) -> Column:
-    """The stripped holiday name, or null for a placeholder."""
-    return _label(column, _spellings(_HOLIDAY_PLACEHOLDERS))
+    """The holiday name in a stripped column, or null for a placeholder."""
+    return _unless_among(column, _spellings(_HOLIDAY_PLACEHOLDERS))
 
 
 def weather_label(column: str) -> Column:
-    """The stripped weather label, or null for a placeholder."""
-    return _label(column, (UNKNOWN_WEATHER, *_spellings(_WEATHER_PLACEHOLDERS)))
+    """The weather label in a stripped column, or null for a placeholder."""
+    return _unless_among(column, (UNKNOWN_WEATHER, *_spellings(_WEATHER_PLACEHOLDERS)))
 
 
 def holiday_or_none(name: Column) -> Column:

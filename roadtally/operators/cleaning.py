@@ -83,7 +83,8 @@ def timestamp_ledger(reports: DataFrame, audit: bool = False) -> DataFrame:
             *(f"count_if({name}) AS {name}" for name in faults),
         ]
     usable = F.col("usable")
-    checked = with_validity(reports).withColumns({name: F.when(usable, value) for name, value in values.items()})
+    stripped = reports.withColumns({name: text.strip(F.col(name)) for name in ("holiday", *WEATHER_LABELS)})
+    checked = with_validity(stripped).withColumns({name: F.when(usable, value) for name, value in values.items()})
     labels = (text.join_conditions(F.collect_set(name)).alias(name) for name in WEATHER_LABELS)
     return checked.groupBy(*HOUR_KEY).agg(*map(F.expr, aggregates), *labels)
 
