@@ -1,7 +1,9 @@
 """Folders and small marker files on the file system that the whole cluster shares."""
 
-import tempfile
+import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -9,15 +11,17 @@ from roadtally.errors import MissingInput
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back on its own disk."""
+    """The folder named by ``spark.checkpoint.dir``, which a cluster must set.
+
+    A session on one machine may name it in ``ROADTALLY_WORK_DIR`` instead, and otherwise uses its warehouse.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="roadtally-"))
-    return context.getCheckpointDir()
+    return os.environ.get("ROADTALLY_WORK_DIR") or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -25,6 +29,17 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/roadtally/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder under the shared root, which is removed when the block ends."""
+    path = new_folder(spark, label)
+    try:
+        yield path
+    finally:
+        system, location = _locate(spark, path)
+        system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -40,6 +55,11 @@ def require_path(spark: SparkSession, path: str, what: str) -> None:
         raise MissingInput(f"Cannot find {what} at {path}")
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create the folder and return its full URI."""
     system, location = _locate(spark, path)
