@@ -17,7 +17,11 @@ STATION = ("station_id", "shards")
 
 _MAX_COPIES = 4096
 _MAX_HOT_KEYS = 1000
+_MAX_BROADCAST_BYTES = 64 << 20
+
+# A sketch of this accuracy puts these two quantiles on either side of the median.
 _SKETCH_ACCURACY = 10_000
+_AROUND_MEDIAN = (0.5 - 3 / _SKETCH_ACCURACY, 0.5 + 3 / _SKETCH_ACCURACY)
 
 
 def salted_join(
@@ -52,6 +56,32 @@ def salted_join(
     return spread.join(copied, [*keys, "salt"], how).drop("salt")
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join a stored table by broadcast if it measures at most 64 MB as text, and else by ``salted_join``."""
+    (size,) = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    if (size or 0) <= _MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, spread_by, how)
+
+
+def join_spread(rows: DataFrame, lookup: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
+    """Join rows, of which one key may hold any share, to an aggregate on that key, reading them only once.
+
+    Spark splits an oversized join partition only if both sides come straight from a shuffle. Coalescing
+    makes it forget that the aggregate is already partitioned by the key, so it does.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.join(lookup.coalesce(max(partitions, 2)), keys, how)
+
+
+def with_lanes(rows: DataFrame, total: str) -> DataFrame:
+    """Prepare unnumbered hours for ``join_station``, by spreading each station's ``total`` rows by their time."""
+    lane = F.expr(f"pmod(xxhash64(date_time), least(shards, {_MAX_COPIES}))")
+    return rows.withColumn("shards", F.expr(f"ceil({total} / {SHARD_ROWS})")).withColumn("lane", lane)
+
+
 def with_shards(rows: DataFrame, total: str, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """Cut each station's ``total`` numbered rows into ``shards`` of at most ``shard_rows``.
 
@@ -88,13 +118,25 @@ def station_medians(rows: DataFrame, columns: Sequence[str], *others: Column) ->
     brackets the middle, and values are clamped to that bracket. This leaves the median as it is and
     shrinks the distinct values to a few in ten thousand.
     """
-    margin = 3 / _SKETCH_ACCURACY
-    shares = (0.5 - margin, 0.5 + margin)
-    sketches = (f"percentile_approx({name}, array{shares}, {_SKETCH_ACCURACY})" for name in columns)
-    brackets = rows.where("shards > 1").groupBy(*STATION).agg(F.expr(f"array({', '.join(sketches)}) AS brackets"))
+    brackets = rows.where("shards > 1").groupBy(*STATION).agg(_brackets(columns))
+    return join_station(rows, brackets, "left").groupBy(*STATION).agg(_medians(columns), *others)
+
+
+def pooled_medians(rows: DataFrame, columns: Sequence[str]) -> list[float | None]:
+    """The same medians over the rows of all stations together."""
+    count, brackets = rows.agg(F.count("*"), _brackets(columns)).first()
+    bounds = F.lit(brackets if count > SHARD_ROWS else None).cast("array<array<double>>")
+    return rows.withColumn("brackets", bounds).agg(_medians(columns)).first().fill_values
+
+
+def _brackets(columns: Sequence[str]) -> Column:
+    sketches = (f"percentile_approx({name}, array{_AROUND_MEDIAN}, {_SKETCH_ACCURACY})" for name in columns)
+    return F.expr(f"array({', '.join(sketches)}) AS brackets")
+
+
+def _medians(columns: Sequence[str]) -> Column:
     medians = (
         f"median(if({name} IS NULL, NULL, least(greatest({name}, brackets[{i}][0]), brackets[{i}][1])))"
         for i, name in enumerate(columns)
     )
-    bracketed = join_station(rows, brackets, "left")
-    return bracketed.groupBy(*STATION).agg(F.expr(f"array({', '.join(medians)}) AS fill_values"), *others)
+    return F.expr(f"array({', '.join(medians)}) AS fill_values")

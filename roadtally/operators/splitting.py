@@ -1,11 +1,14 @@
 """Training, validation and test periods in time order, so that no model learns from its future."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtally.functions import clock
 from roadtally.operators import ordering, skew
 from roadtally.operators.features import FEATURE_SOURCES, with_features
+from roadtally.settings import tuned
+from roadtally.sources.folders import new_folder
+from roadtally.sources.tables import write_table
 
 TRAIN, VALIDATION, TEST = PARTITIONS = ("train", "validation", "test")
 SIZE_COLUMNS = ("train_rows", "validation_rows", "test_rows")
@@ -55,7 +58,9 @@ def _station_months(hours: DataFrame) -> DataFrame:
         .selectExpr(
             "station_id",
             "month_start",
+            "first_time",
             "block_offset",
+            "block_rows",
             "group_rows",
             f"least(early_rows, fitted_rows - early_rows, group_rows - fitted_rows) >= {MIN_ROWS} AS by_years",
             f"if(by_years, early_rows, {_share_of_rows(TRAIN_SHARE)}) AS train_rows",
@@ -80,6 +85,39 @@ def split_by_station(hours: DataFrame, shard_rows: int = skew.SHARD_ROWS) -> Dat
     return rows.withColumn("partition_name", name).drop("month_start", "group_rows")
 
 
+def cut_times(hours: DataFrame) -> DataFrame:
+    """One row per accepted station: its partition sizes, and the first times of validation and test.
+
+    A cut mostly falls between two months. Rows are sorted only in the months that have one inside them.
+    """
+    key = ["station_id", "month_start"]
+    times = hours.select("station_id", "date_time", clock.month_start(F.col("date_time")).alias("month_start"))
+    months = (
+        _station_months(times)
+        .withColumn("position", F.expr("explode(array(train_rows, train_rows + validation_rows))"))
+        .withColumn("rank", F.expr("position - block_offset + 1"))
+        .where("rank BETWEEN 1 AND block_rows")
+    )
+    ranked = times.join(months.where("rank > 1").hint("shuffle_hash"), key, "semi").withColumn(
+        "rank", F.row_number().over(Window.partitionBy(*key).orderBy("date_time"))
+    )
+    start = F.coalesce("date_time", "first_time")
+    return (
+        months.join(ranked, [*key, "rank"], "left")
+        .groupBy("station_id", "group_rows", "by_years", *SIZE_COLUMNS, "feature_origin")
+        .agg(F.min(start).alias("validation_start"), F.max(start).alias("test_start"))
+    )
+
+
+def label_partitions(hours: DataFrame) -> DataFrame:
+    """``split_by_station`` without the positions: the cut times are stored, and each row is compared with them."""
+    with tuned(hours.sparkSession):
+        cuts = write_table(cut_times(hours), new_folder(hours.sparkSession, "cut-times"))
+    rows = skew.with_lanes(skew.lookup_join(hours, cuts, ["station_id"], ["date_time"]), "group_rows")
+    name = _partition_name("date_time", "validation_start", "test_start")
+    return rows.withColumn("partition_name", name).drop("group_rows", "validation_start", "test_start")
+
+
 def model_rows(hours: DataFrame, shard_rows: int = skew.SHARD_ROWS) -> DataFrame:
     """Split hours with their model inputs: what every model is fitted on and measured against."""
     needed = hours.select("station_id", *FEATURE_SOURCES, "traffic_volume")
@@ -88,7 +126,7 @@ def model_rows(hours: DataFrame, shard_rows: int = skew.SHARD_ROWS) -> DataFrame
 
 def schedule_rows(hours: DataFrame) -> DataFrame:
     """Split hours with their ``hour_of_week``: all that the median baselines need."""
-    return split_by_station(hours).withColumn("hour_of_week", clock.hour_of_week(F.col("date_time")))
+    return label_partitions(hours).withColumn("hour_of_week", clock.hour_of_week(F.col("date_time")))
 
 
 def short_stations(hours: DataFrame) -> DataFrame:

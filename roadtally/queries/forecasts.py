@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadtally.functions.metrics import ACTUAL, PREDICTED
 from roadtally.operators import evaluation, selection
 from roadtally.sources.folders import new_folder
 from roadtally.sources.tables import load, write_table
@@ -55,7 +56,8 @@ def first_fortnight_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def even_scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """3,000 evenly spaced predictions per model, for plotting predicted against observed."""
-    return evaluation.network_scatter(logged_predictions(spark, data_dir))
+    pairs = logged_predictions(spark, data_dir).select(*evaluation.STATION_MODEL, "date_time", ACTUAL, PREDICTED)
+    return evaluation.network_scatter(write_table(pairs, new_folder(spark, "pairs")))
 
 
 def largest_errors(spark: SparkSession, data_dir: str) -> DataFrame:

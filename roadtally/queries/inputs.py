@@ -38,7 +38,7 @@ def refused_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Method, sizes and periods of each station's split."""
-    split = splitting.split_by_station(load(spark, data_dir, "station_hours"))
+    split = splitting.label_partitions(load(spark, data_dir, "station_hours"))
     return write_json(splitting.describe_split(split), new_folder(spark, "splits"))
 
 
@@ -69,4 +69,4 @@ def encode_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each station's readings and counts have moved between its training and test periods."""
-    return encoding.input_drift(splitting.split_by_station(load(spark, data_dir, "station_hours")))
+    return encoding.input_drift(splitting.label_partitions(load(spark, data_dir, "station_hours")))

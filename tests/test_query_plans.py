@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from roadtally.queries import exploration, forecasts, inputs, modelling, preparation, scoring
+from roadtally.queries import estimates, exploration, forecasts, inputs, modelling, preparation, scoring
 from roadtally.settings import tuned
 
 
@@ -49,3 +49,17 @@ def test_queries_use_equi_joins_stay_in_the_jvm_and_skip_long_texts(plan, query)
 )
 def test_rankings_are_cut_before_the_shuffle(plan, query):
     assert re.search(r"WindowGroupLimit\n.*\n.*Partial", plan(query))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [estimates.approx_volume_quartiles, modelling.global_median_model, modelling.hour_of_week_model],
+    ids=lambda query: query.__name__,
+)
+def test_partitions_are_labelled_from_stored_cut_times_without_ranking_rows(plan, query):
+    text = plan(query)
+    assert "validation_start" in text and "Window" not in text
+
+
+def test_sketching_quartiles_sorts_nothing(plan):
+    assert not re.search(r"\bSort", plan(estimates.approx_volume_quartiles))
