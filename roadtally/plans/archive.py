@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from roadtally.functions.text import NO_HOLIDAY
 from roadtally.operators import cleaning
-from roadtally.operators.skew import salted_join
+from roadtally.operators.skew import join_spread
 from roadtally.schemas import HOUR_COLUMNS, HOUR_KEY
 from roadtally.settings import tuned
 from roadtally.sources.tables import cached, write_table
-from roadtally.sources.versioned import REMOVED, Journal, KeyedTable
+from roadtally.sources.versioned import REMOVED, KeyedTable, PartitionedJournal, by_month
 
 _STATION_DAY = ["station_id", "day"]
 
@@ -20,12 +20,14 @@ def merge_into_archive(raw: DataFrame, initial_hours: DataFrame, output: str) ->
     The first merge copies ``initial_hours``. Later ones rewrite only the days that the feed touches.
     """
     spark = raw.sparkSession
-    archive = KeyedTable(spark, f"{output}/archive", HOUR_KEY)
+    archive = KeyedTable(spark, f"{output}/archive", HOUR_KEY, by_month("date_time"))
     version, day = archive.next_version(), F.to_date("date_time")
     with tuned(spark), cached(cleaning.ledger_of(raw)) as ledger:
         stored = initial_hours
         if archive.exists():
-            stored = archive.read().withColumn("day", day).join(ledger.withColumn("day", day), _STATION_DAY, "semi")
+            months = [month for (month,) in ledger.select(by_month("date_time")).distinct().collect()]
+            touched = ledger.withColumn("day", day)
+            stored = archive.read(months, lambda rows: rows.withColumn("day", day).join(touched, _STATION_DAY, "semi"))
         merged = cleaning.merge_hours(stored, cleaning.cleaned_hours(ledger))
         write_table(cleaning.conflicting_timestamps(ledger), f"{output}/quarantine/merge_number={version}")
         archive.upsert(merged.withColumn("merge_number", F.lit(version)), version)
@@ -33,19 +35,23 @@ def merge_into_archive(raw: DataFrame, initial_hours: DataFrame, output: str) ->
     return archive.read().select(*HOUR_COLUMNS, action.alias("action"))
 
 
-def append_and_recall(journal: Journal, rows: DataFrame, version: int) -> DataFrame:
-    """Append ``rows`` and return them with all earlier rows of the same stations and ``day``.
+def daily_journal(spark: SparkSession, path: str) -> PartitionedJournal:
+    """A journal for rows with a ``day``: a partition per month, sorted by day and station."""
+    return PartitionedJournal(spark, path, by_month("day"), ["day", "station_id"])
 
-    The range of days is pushed down to the Parquet scan, which skips the rest of the history.
+
+def append_and_recall(journal: PartitionedJournal, rows: DataFrame, version: int) -> DataFrame:
+    """Append ``rows`` to a daily journal and return them with all earlier rows of the same stations and days.
+
+    Only the touched months are opened, and the touched days are pushed down to their files.
     """
-    new = journal.append(rows.sortWithinPartitions("day"), version)
-    earlier_versions = [n for n in journal.versions() if n < version]
-    if not earlier_versions:
+    new = journal.append(rows, version)
+    if version == 0:
         return new
-    first_day, last_day = new.agg(F.min("day"), F.max("day")).first()
-    earlier = journal.read(earlier_versions).where(F.col("day").between(first_day, last_day)).drop("version")
+    days = [row.day for row in new.select("day").distinct().collect()]
+    earlier = journal.recall(journal.partitions_of(version), version - 1).where(F.col("day").isin(days))
     touched = new.select(*_STATION_DAY).distinct()
-    return new.unionByName(salted_join(earlier, touched, _STATION_DAY, earlier.columns))
+    return new.unionByName(join_spread(earlier.drop("version"), touched, _STATION_DAY, "semi"))
 
 
 class LiveHours:
@@ -56,8 +62,8 @@ class LiveHours:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.reports = Journal(spark, f"{folder}/reports")
-        self.hours = KeyedTable(spark, f"{folder}/hours", HOUR_KEY)
+        self.reports = daily_journal(spark, f"{folder}/reports")
+        self.hours = KeyedTable(spark, f"{folder}/hours", HOUR_KEY, by_month("date_time"))
         self.quarantine = KeyedTable(spark, f"{folder}/quarantine", HOUR_KEY)
 
     def load(self, raw: DataFrame, version: int, load_id: int) -> None:

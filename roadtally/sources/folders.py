@@ -67,15 +67,14 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+def has_match(spark: SparkSession, pattern: str) -> bool:
     system, location = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+    return bool(system.globStatus(location))
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    system, location = _locate(spark, source)
-    if not system.rename(location, _locate(spark, target)[1]):
-        raise OSError(f"Could not move {source} to {target}")
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    system, location = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:

@@ -2,61 +2,160 @@
 
 A version counts only once its marker file exists, so a stopped writer never shows half a change, and a
 version number that is already committed is not written again, so replaying a batch is harmless. Earlier
-files are never touched. One job writes to a table at a time.
+files are never touched. One job writes to a table at a time, and numbers its versions 0, 1, 2, ...
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roadtally.errors import MissingInput
 from roadtally.sources import folders
 
 REMOVED = "is_removed"
+COMPACT_EVERY = 32
 _MARKER = "_COMMITTED"
 
 
+def by_month(time: str) -> Column:
+    """The name of a row's monthly partition."""
+    return F.date_format(F.to_date(time), "yyyy-MM")
+
+
 class Journal:
     """An append-only table: its content is the rows of all committed versions."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
-    def versions(self) -> list[int]:
-        markers = folders.matching_paths(self.spark, f"{self.path}/version=*/{_MARKER}")
-        return sorted(int(marker.split("/")[-2].removeprefix("version=")) for marker in markers)
-
     def next_version(self) -> int:
-        return max(self.versions(), default=-1) + 1
+        """Start from a note of the last answer, so that the history need not be listed."""
+        version = int(folders.read_note(self.spark, f"{self.path}/_NEXT") or 0)
+        while self._is_committed(version):
+            version += 1
+        return version
 
     def append(self, rows: DataFrame, version: int) -> DataFrame:
         """Commit ``rows`` as ``version`` unless it exists, and return that version's stored rows."""
-        folder = f"{self.path}/version={version}"
-        if not folders.exists(self.spark, f"{folder}/{_MARKER}"):
-            rows.write.mode("overwrite").parquet(folder)
-            folders.write_note(self.spark, f"{folder}/{_MARKER}")
-        return self.spark.read.schema(rows.schema).parquet(folder)
-
-    def read(self, versions: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given versions (default: all), each with its ``version``."""
-        paths = [f"{self.path}/version={n}" for n in (self.versions() if versions is None else versions)]
-        if not paths:
+        if not self._is_committed(version):
+            if version != self.next_version():
+                raise ValueError(f"Version {version} would leave a gap in {self.path}")
+            self._write(rows, version)
+            folders.write_note(self.spark, f"{self._folder(version)}/{_MARKER}")
+            folders.write_note(self.spark, f"{self.path}/_NEXT", str(version + 1))
+        return self._scan([self._folder(version)], rows.schema)
+
+    def read(self) -> DataFrame:
+        """All rows ever appended, each with its ``version``."""
+        return self.spark.read.option("basePath", self.path).parquet(*self._all_folders())
+
+    def _write(self, rows: DataFrame, version: int) -> None:
+        rows.write.parquet(self._folder(version), mode="overwrite")
+
+    def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+
+    def _all_folders(self) -> list[str]:
+        return [self._folder(version) for version in range(self._last_version() + 1)]
+
+    def _last_version(self) -> int:
+        if not (following := self.next_version()):
             raise MissingInput(f"Nothing has been committed to {self.path}")
-        return self.spark.read.option("basePath", self.path).parquet(*paths)
+        return following - 1
+
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/version={version}"
+
+    def _is_committed(self, version: int) -> bool:
+        return folders.exists(self.spark, f"{self._folder(version)}/{_MARKER}")
+
+
+class PartitionedJournal(Journal):
+    """A journal of which a reader can recall some partitions without listing or opening the others.
+
+    Each version notes the folders that make up every partition. When an append brings a partition to
+    ``compact_every`` folders, that partition alone is passed through ``condense`` and rewritten as one.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition: Column | None,
+        order: Sequence[str] = (),
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        compact_every: int = COMPACT_EVERY,
+    ):
+        super().__init__(spark, path)
+        self.partition, self.order, self.condense, self.compact_every = partition, order, condense, compact_every
+
+    def read(self) -> DataFrame:
+        return self._scan(self._all_folders(), StructType.fromJson(self._contents(self._last_version())["schema"]))
+
+    def recall(self, partitions: Collection[str] | None = None, version: int | None = None) -> DataFrame:
+        """The rows of these partitions (default: all) as of ``version`` (default: the last), with their versions."""
+        contents = self._contents(self._last_version() if version is None else version)
+        names = contents["folders"] if partitions is None else partitions
+        paths = [f"{self.path}/{folder}" for name in names for folder in contents["folders"].get(name, [])]
+        return self._scan(paths, StructType.fromJson(contents["schema"]))
+
+    def partitions(self) -> list[str]:
+        return list(self._contents(self._last_version())["folders"])
+
+    def partitions_of(self, version: int) -> list[str]:
+        """The partitions to which this version added rows."""
+        paths = folders.matching_paths(self.spark, f"{self._folder(version)}/part=*")
+        return [path.rpartition("=")[2] for path in paths]
+
+    def _write(self, rows: DataFrame, version: int) -> None:
+        rows = rows.withColumn("version", F.lit(version))
+        self._write_partitions(rows, self._folder(version))
+        live = self._contents(version - 1)["folders"] if version else {}
+        for name in self.partitions_of(version):
+            live.setdefault(name, []).append(f"version={version}/part={name}")
+
+        crowded = [name for name, own in live.items() if len(own) >= self.compact_every]
+        if crowded:
+            scattered = self._scan([f"{self.path}/{folder}" for name in crowded for folder in live[name]], rows.schema)
+            self._write_partitions(self.condense(scattered), f"{self.path}/compacted={version}")
+            for name in crowded:
+                folder = f"compacted={version}/part={name}"
+                live[name] = [folder] if folders.exists(self.spark, f"{self.path}/{folder}") else []
+        contents = json.dumps({"schema": rows.schema.jsonValue(), "folders": live})
+        folders.write_note(self.spark, f"{self._folder(version)}/_CONTENTS", contents)
+
+    def _write_partitions(self, rows: DataFrame, folder: str) -> None:
+        if self.partition is None:
+            rows = rows.withColumn("part", F.lit("all"))
+        else:
+            rows = rows.withColumn("part", self.partition).hint("rebalance", "part")
+            rows = rows.sortWithinPartitions("part", *self.order)
+        rows.write.parquet(folder, mode="overwrite", partitionBy="part")
+
+    def _contents(self, version: int) -> dict:
+        return json.loads(folders.read_note(self.spark, f"{self._folder(version)}/_CONTENTS"))
 
 
 class KeyedTable:
     """A table with upserts: for each key the row of the newest version holds.
 
-    An upsert writes only the rows that change. After ``compact_every`` upserts the whole content is
-    saved as a snapshot, which bounds the number of versions that a reader has to merge.
+    An upsert writes only the rows that change. A ``partition`` must follow from the keys; it lets readers
+    and compaction keep to a part of the table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 32):
-        self.changes = Journal(spark, f"{path}/changes")
-        self.snapshots = Journal(spark, f"{path}/snapshots")
-        self.keys, self.compact_every = list(keys), compact_every
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        partition: Column | None = None,
+        compact_every: int = COMPACT_EVERY,
+    ):
+        self.keys = list(keys)
+        self.changes = PartitionedJournal(spark, f"{path}/changes", partition, keys, self._standing, compact_every)
 
     def next_version(self) -> int:
         return self.changes.next_version()
@@ -66,26 +165,18 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Replace the rows with these keys, or delete them where the column ``is_removed`` is true."""
-        version = self.next_version() if version is None else version
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
-        stored = self.changes.append(rows, version)
-        _, later = self._live_versions()
-        if len(later) >= self.compact_every:
-            self.snapshots.append(self.read().withColumn(REMOVED, F.lit(False)), later[-1])
-        return stored
-
-    def read(self) -> DataFrame:
-        snapshot, later = self._live_versions()
-        rows = self.snapshots.read(snapshot) if snapshot else self.changes.read(later)
-        if snapshot and later:
-            rows = rows.unionByName(self.changes.read(later))
-        if len(snapshot) + len(later) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("version"))
-            rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age")
-        return rows.where(~F.col(REMOVED)).drop("version", REMOVED)
-
-    def _live_versions(self) -> tuple[list[int], list[int]]:
-        """The newest snapshot, if there is one, and the changes after it."""
-        snapshot = self.snapshots.versions()[-1:]
-        return snapshot, [n for n in self.changes.versions() if not snapshot or n > snapshot[0]]
+        return self.changes.append(rows, self.next_version() if version is None else version)
+
+    def read(
+        self, partitions: Collection[str] | None = None, select: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The standing rows. ``select`` may filter by key, and does so before the versions are ranked."""
+        rows = select(self.changes.recall(partitions))
+        standing = self._standing(rows) if self.next_version() > 1 else rows.where(~F.col(REMOVED))
+        return standing.drop("version", REMOVED)
+
+    def _standing(self, rows: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("version"))
+        return rows.withColumn("age", F.row_number().over(newest_first)).where(f"age = 1 AND NOT {REMOVED}").drop("age")

@@ -43,5 +43,5 @@ def refresh_baselines(hours: DataFrame, output: str, every: str | None = None) -
         )
     )
     baselines = KeyedTable(hours.sparkSession, f"{output}/baselines", key)
-    run(hours.sparkSession, {"baselines": commit_batches(medians, baselines).outputMode("update")}, output, every)
+    run(hours.sparkSession, {"baselines": commit_batches(medians, baselines)}, output, every)
     return baselines.read()
