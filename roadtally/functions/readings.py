@@ -35,8 +35,8 @@ def is_finite(column: str) -> Column:
 
 
 def is_valid_volume() -> Column:
-    """True where ``traffic_volume`` is finite and at least 0, otherwise false."""
-    return F.expr("(traffic_volume >= 0 AND traffic_volume < double('inf')) IS TRUE")
+    """True where ``traffic_volume`` is at least 0 and small enough for a 64-bit count, otherwise false."""
+    return F.expr("(traffic_volume >= 0 AND traffic_volume < pow(2, 63)) IS TRUE")
 
 
 def plausible(reading: str) -> Column:

@@ -6,10 +6,11 @@ from roadtally.operators import audit, cleaning, coverage
 from roadtally.plans import archive, prepare
 from roadtally.sources import csv_export, deliveries
 from roadtally.sources.folders import new_folder
-from roadtally.sources.tables import load, write_table
+from roadtally.sources.tables import load, table_path, write_table
 
 
-def _landed_uploads(spark: SparkSession, data_dir: str) -> str:
+def landed_uploads(spark: SparkSession, data_dir: str) -> str:
+    """Write the uploads into a new delivery folder, and return its path."""
     folder = new_folder(spark, "deliveries")
     deliveries.land_uploads(load(spark, data_dir, "csv_uploads"), folder)
     return folder
@@ -22,17 +23,17 @@ def csv_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all acceptable uploaded files as one typed table."""
-    return prepare.ingest_files(spark, _landed_uploads(spark, data_dir), new_folder(spark, "ingest"))
+    return prepare.ingest_files(spark, landed_uploads(spark, data_dir), new_folder(spark, "ingest"))
 
 
 def prepare_data_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploaded files cleaned into one row per station and hour."""
-    return prepare.prepare_from_files(spark, _landed_uploads(spark, data_dir), new_folder(spark, "prepare"))
+    return prepare.prepare_from_files(spark, landed_uploads(spark, data_dir), new_folder(spark, "prepare"))
 
 
 def clean_hourly_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw feed cleaned into one row per station and hour; hours with conflicting counts are withheld."""
-    return prepare.clean_feed(load(spark, data_dir, "raw_observations"), new_folder(spark, "clean"))
+    return prepare.prepare_from_feed(spark, table_path(data_dir, "raw_observations"), new_folder(spark, "clean"))
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +43,8 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """An account of every station's raw rows: repeats, invalid rows, conflicts, coverage and gaps."""
-    raw = load(spark, data_dir, "raw_observations")
-    return prepare.report_quality(raw, new_folder(spark, "quality")).drop("readings")
+    raw, source = load(spark, data_dir, "raw_observations"), table_path(data_dir, "raw_observations")
+    return prepare.report_quality(raw, new_folder(spark, "quality"), source).drop("readings", "source", "notes")
 
 
 def weather_reading_audit(spark: SparkSession, data_dir: str) -> DataFrame:

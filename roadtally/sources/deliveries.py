@@ -1,8 +1,8 @@
 """Count files delivered by field crews: plain or gzip CSV, each with a column order of its own.
 
-Spark's CSV source applies one layout to all files. Here the files are read as lines and each line is joined
-to its own file's header, so any mix of layouts takes one pass and no file has to fit in memory.
-A file is named ``station-<id>_upload-<id>.csv`` or ``.csv.gz``.
+Spark's CSV source applies one layout to all files. Here a small file is read whole, so the task that scans it
+also knows its header. A large one is read as lines, which are joined to their file's header, so no file has
+to fit in memory. A file is named ``station-<id>_upload-<id>.csv`` or ``.csv.gz``, in any subfolder.
 """
 
 import uuid
@@ -22,21 +22,27 @@ from roadtally.schemas import SOURCE_COLUMNS, SOURCE_NUMBERS
 from roadtally.sources import folders
 from roadtally.sources.tables import cached, on_all_cores
 
+_WHOLE_FILE_BYTES = 8 << 20
+_GZIP_RATIO = 32
+
 
 @dataclass(frozen=True)
 class Deliveries:
-    """The typed ``records`` of the accepted files, and the ``refused`` files with what is wrong with them."""
+    """The typed ``records`` of the accepted files, and all ``files`` with their status."""
 
     records: DataFrame
-    refused: DataFrame
+    files: DataFrame
+
+    @property
+    def refused(self) -> DataFrame:
+        return self.files.where(F.col("status") != csv_text.ACCEPTED)
 
 
 def check_uploads(uploads: DataFrame) -> DataFrame:
     """For files held as table rows: whether each can be loaded, and which columns are missing or extra."""
-    text = F.replace(F.regexp_replace("body", "\\A\ufeff", ""), F.lit("\r\n"), F.lit("\n"))
     verdict = csv_text.header_verdict(F.col("names"))
     return (
-        uploads.withColumn("lines", F.array_remove(F.split(text, "\n"), ""))
+        uploads.withColumn("lines", _lines_of("body"))
         .withColumn("names", csv_text.split_fields(F.get("lines", 0)))
         .withColumns(verdict)
         .withColumn("data_lines", F.greatest(F.size("lines") - 1, F.lit(0)).cast("bigint"))
@@ -71,47 +77,71 @@ def land_uploads(uploads: DataFrame, folder: str) -> None:
 def open_deliveries(spark: SparkSession, folder: str, station_id: int | None = None) -> Iterator[Deliveries]:
     """Read a delivery folder. Files whose name gives no station belong to ``station_id`` or are refused."""
     folders.require_path(spark, folder, "the delivered files")
-    text = spark.read.text(folder, lineSep="\n")
-    lines = text.select(
-        F.col("_metadata.file_name").alias("file_name"),
+    path = _without_scheme(F.col("_metadata.file_path"))
+    ratio = F.when(F.col("_metadata.file_name").endswith(".gz"), _GZIP_RATIO).otherwise(1)
+    is_small = F.col("_metadata.file_size") * ratio <= _WHOLE_FILE_BYTES
+
+    whole = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    small = whole.where(is_small).select(path, _lines_of("value").alias("lines")).withColumn("header", F.get("lines", 0))
+    large = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(~is_small)
+    large = large.select(
+        path,
         F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()).alias("line_id"),
         F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)").alias("line"),
     ).where("line != ''")
-    # Files without any line appear in the listing only.
-    names = pa.array([path.rsplit("/", 1)[-1] for path in text.inputFiles()], pa.string())
-    listing = spark.createDataFrame(pa.table({"file_name": names}))
+    headers = (
+        large.where("line_id IS NOT NULL")
+        .groupBy("file_path")
+        .agg(F.min("line_id").alias("header_id"), F.min_by("line", "line_id").alias("header"))
+        .unionByName(small.drop("lines"), allowMissingColumns=True)
+    )
 
     # Caching fixes the input splits, and with them the line ids that tell a header from a later copy of it.
-    with cached(lines), cached(_describe_files(listing, lines, station_id)) as files:
-        accepted = F.col("status") == csv_text.ACCEPTED
-        refused = files.where(~accepted).select("file_name", "upload_id", "station_id", "status", "missing_columns")
-        yield Deliveries(_records(lines, files.where(accepted)), refused)
+    with cached(large), cached(_judge(_listing(whole).join(headers, "file_path", "left"), station_id)) as files:
+        after_header = F.expr("explode(slice(lines, 2, size(lines)))")
+        joined = salted_join(large, files, ["file_path"], ["line", "line_id"]).where("NOT line_id <=> header_id")
+        records = _records(_judge(small, station_id).withColumn("line", after_header)).union(_records(joined))
+        listed = files.select("file_path", "file_name", "upload_id", "station_id", "status", "missing_columns")
+        yield Deliveries(records, listed)
+
+
+def _lines_of(body: str) -> Column:
+    return F.array_remove(F.split(F.regexp_replace(body, "\\A\ufeff", ""), r"\r?\n|\r\z"), "")
+
 
+def _without_scheme(uri: Column) -> Column:
+    return F.regexp_replace(uri, r"\A[^/]*/+", "/").alias("file_path")
+
+
+def _listing(scan: DataFrame) -> DataFrame:
+    """A scan skips empty files. The list that Spark made for it has them, and need not leave the JVM."""
+    spark = scan.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).select(_without_scheme(F.col("value")))
+
+
+def _judge(files: DataFrame, station_id: int | None) -> DataFrame:
+    """From ``file_path`` and ``header``: whose file it is, whether it is accepted, and the ``places`` of its columns."""
+    name = F.url_decode(F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B")))
 
-def _describe_files(listing: DataFrame, lines: DataFrame, station_id: int | None) -> DataFrame:
     def number_in_name(label: str) -> Column:
         return F.regexp_extract("file_name", rf"{label}-(-?\d+)", 1).try_cast("bigint")
 
-    headers = (
-        lines.where("line_id IS NOT NULL")
-        .groupBy("file_name")
-        .agg(F.min("line_id").alias("header_id"), csv_text.split_fields(F.min_by("line", "line_id")).alias("names"))
-    )
     station = F.coalesce(number_in_name("station"), F.lit(station_id))
     verdict = csv_text.header_verdict(F.col("names"))
     verdict["status"] = F.when(station.isNull(), "unknown_station").otherwise(verdict["status"])
-    places = F.transform(F.lit(list(SOURCE_COLUMNS)), lambda name: F.array_position("names", name).cast("int") - 1)
-    return listing.join(headers, "file_name", "left").withColumns(
+    places = F.transform(F.lit(list(SOURCE_COLUMNS)), lambda column: F.array_position("names", column).cast("int") - 1)
+    return files.withColumns({"file_name": name, "names": csv_text.split_fields(F.col("header"))}).withColumns(
         {"upload_id": number_in_name("upload"), "station_id": station, "places": places, **verdict}
     )
 
 
-def _records(lines: DataFrame, files: DataFrame) -> DataFrame:
+def _records(lines: DataFrame) -> DataFrame:
     numbers = {name: readings.parse_number(name) for name in SOURCE_NUMBERS}
     unreadable = F.array(*(F.when(number.isNull(), F.col(name)) for name, number in numbers.items()))
     return (
-        salted_join(lines, files, ["file_name"], ["line", "line_id"])
-        .where(~F.col("line_id").eqNullSafe(F.col("header_id")))
+        lines.where(F.col("status") == csv_text.ACCEPTED)
         .withColumn("fields", F.transform(csv_text.split_fields(F.col("line")), csv_text.null_if_missing))
         .withColumns({name: F.expr(f"get(fields, places[{i}])") for i, name in enumerate(SOURCE_COLUMNS)})
         .withColumns({**numbers, UNREADABLE: unreadable})

@@ -7,21 +7,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadtally.cli import main
-from roadtally.errors import MissingInput
-from roadtally.plans.prepare import ingest_files, prepare_from_files
+from roadtally.errors import InvalidInput, MissingInput
+from roadtally.plans.archive import append_and_recall, daily_journal
+from roadtally.plans.explore import explore
+from roadtally.plans.prepare import clean_feed, ingest_files, prepare_from_files
 from roadtally.settings import tuned
-from roadtally.sources import folders
+from roadtally.sources import deliveries, folders
 from roadtally.sources.csv_export import read_hourly_csv, write_hourly_csv
 from roadtally.sources.versioned import REMOVED, KeyedTable
 from tests.awkward_tables import HEADER, SPRING
-from tests.support import assert_same, at, frame, hour, hours, rows_of
+from tests.support import assert_same, at, feed, frame, hour, hours, report, rows_of
 
 LINES = [f"None,28{i},0,0,40,Clouds,grey,2024-01-01 0{i // 2}:00:00,{i // 2}" for i in range(6)]
 
 
 def deliver(folder: Path, files: dict[str, list[str]]) -> str:
-    folder.mkdir()
     for name, lines in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
         body = "\n".join(lines).encode()
         (folder / name).write_bytes(gzip.compress(body) if name.endswith(".gz") else body)
     return str(folder)
@@ -49,7 +51,49 @@ def test_resending_reordering_and_compressing_files_changes_nothing(spark, tmp_p
     ]
 
 
-def test_a_file_cut_into_many_splits_keeps_every_record(spark, tmp_path, out):
+@pytest.mark.parametrize("whole_file_bytes", [0, 10**6])
+def test_nested_and_equally_named_files_keep_their_own_headers(spark, tmp_path, out, monkeypatch, whole_file_bytes):
+    monkeypatch.setattr(deliveries, "_WHOLE_FILE_BYTES", whole_file_bytes)
+    files = {
+        "day=1/station-1.csv": ["\ufeff" + HEADER + "\r", LINES[0] + "\r"],
+        "day=2/station-1.csv": [",".join(reversed(line.split(","))) for line in (HEADER, LINES[2])],
+        "day=3/station-1.csv": [],
+        "late + lost/march/station-2_upload-2.csv.gz": [HEADER, LINES[4]],
+    }
+    records = ingest_files(spark, deliver(tmp_path / "in", files), out)
+    assert rows_of(records, "station_id", "temp", "traffic_volume") == [(1, 280, 0), (1, 282, 1), (2, 284, 2)]
+    refused = spark.read.parquet(f"{out}/refused_files")
+    assert rows_of(refused, "file_path", "status") == [(f"{tmp_path}/in/day=3/station-1.csv", "empty")]
+
+
+def test_strict_cleaning_of_files_publishes_nothing_at_all(spark, tmp_path, out):
+    folder = deliver(tmp_path / "in", {"station-1.csv": [HEADER, LINES[2], LINES[2] + "0"], "station-2.csv": []})
+    with pytest.raises(InvalidInput, match="conflicting"):
+        prepare_from_files(spark, folder, out, strict=True)
+    assert not Path(out).exists()
+
+
+def test_a_count_too_large_to_store_is_reported_as_invalid(spark, out):
+    cleaned = clean_feed(feed(spark, report(at(0), 1e19), report(at(1), 9e18)), out, source="the feed")
+    assert rows_of(cleaned, "traffic_volume") == [(9 * 10**18,)]
+    quality = spark.read.json(f"{out}/quality_reports").first()
+    assert (quality.invalid_target_rows, quality.source) == (1, "the feed") and quality.notes
+
+
+def test_cleaned_csv_files_are_checked_before_use(spark, tmp_path, out):
+    header, line = ",".join(hour(at(0))), "1,{},None,1.5,0,0,,Clouds,grey,{}"
+    faults = {
+        "traffic_volume": [header.replace("traffic_volume", "count")],
+        "invalid timestamp": [header, line.format("yesterday", 5)],
+        "a volume": [header, line.format(at(0), "many")],
+    }
+    for number, (message, lines) in enumerate(faults.items()):
+        with pytest.raises(InvalidInput, match=message):
+            explore(spark, deliver(tmp_path / str(number), {"hours.csv": lines}), out, include_held_out=True)
+
+
+def test_a_file_cut_into_many_splits_keeps_every_record(spark, tmp_path, out, monkeypatch):
+    monkeypatch.setattr(deliveries, "_WHOLE_FILE_BYTES", 0)
     folder = deliver(tmp_path / "in", {"counts.csv": [HEADER, *LINES * 20, HEADER]})
     with tuned(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         records = ingest_files(spark, folder, out, station_id=3)
@@ -85,6 +129,10 @@ def test_exported_csv_loads_back_exactly_and_a_rerun_replaces_it(spark, out):
         read_hourly_csv(spark, f"{out}/nothing")
 
 
+def folders_read(table):
+    return {"/".join(path.split("/")[-3:-1]) for path in table.inputFiles()}
+
+
 def changes(spark, **values):
     rows = [{"key": key, "value": value, REMOVED: value is None} for key, value in values.items()]
     return frame(spark, rows, f"key string, value int, {REMOVED} boolean")
@@ -94,10 +142,30 @@ def test_upserts_replace_remove_and_survive_compaction(spark, out):
     table = KeyedTable(spark, out, ["key"], compact_every=3)
     for step in ({"a": 1, "b": 1, "c": 1}, {"a": 2, "b": None}, {"d": 3}, {"b": 4, "c": None}):
         table.upsert(changes(spark, **step))
-    assert table.snapshots.versions() == [2]
+    assert folders_read(table.read()) == {"compacted=2/part=all", "version=3/part=all"}
     assert rows_of(table.read()) == [("a", 2), ("b", 4), ("d", 3)]
 
 
+def test_only_partitions_that_keep_changing_are_compacted(spark, out):
+    table = KeyedTable(spark, out, ["key"], F.col("key"), compact_every=2)
+    for step in ({"a": 1, "b": 1, "c": 1}, {"a": 2, "c": None}):
+        table.upsert(changes(spark, **step))
+    assert folders_read(table.read()) == {"compacted=1/part=a", "version=0/part=b"}
+    assert rows_of(table.read(["a", "c"])) == [("a", 2)] and table.changes.read().count() == 5
+
+
+def test_a_batch_opens_only_the_months_that_it_touches(spark, out):
+    def on_days(*days):
+        rows = [{"station_id": 1, "day": at(24 * day).date()} for day in days]
+        return frame(spark, rows, "station_id bigint, day date")
+
+    journal = daily_journal(spark, out)
+    append_and_recall(journal, on_days(*range(400)), 0)
+    recalled = append_and_recall(journal, on_days(3, 370), 1)
+    assert folders_read(recalled) == {f"version={n}/part={year}-01" for n in (0, 1) for year in (2024, 2025)}
+    assert_same(recalled, on_days(3, 3, 370, 370))
+
+
 def test_unfinished_versions_are_invisible_and_finished_ones_final(spark, out):
     table = KeyedTable(spark, out, ["key"])
     table.upsert(changes(spark, a=1), version=0)
