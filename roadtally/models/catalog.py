@@ -20,18 +20,21 @@ CLASSICAL_MODELS = (*BASELINES, LEAST_SQUARES, SUPPORT_VECTOR, FOREST)
 ALL_MODELS = (*CLASSICAL_MODELS, NEURAL_NETWORK)
 
 
-def entry_number(name: Column) -> Column:
-    """The model's place in the list above, from 1."""
-    return F.array_position(F.lit(list(ALL_MODELS)), name).cast("int")
-
-
 def uses_weather(name: Column) -> Column:
     return ~name.isin(*BASELINES)
 
 
 def inputs_used(name: Column) -> Column:
     return (
-        F.when(name == GLOBAL_MEDIAN, F.array().cast("array<string>"))
+        F.when(name == GLOBAL_MEDIAN, F.lit(["no scenario input"]))
         .when(name == HOUR_OF_WEEK, F.lit(["hour_of_week"]))
         .otherwise(F.lit(list(MODEL_INPUTS)))
     )
+
+
+def prediction_task(name: Column) -> Column:
+    return (
+        F.when(name == GLOBAL_MEDIAN, "Constant estimate of the vehicles in any hour")
+        .when(name == HOUR_OF_WEEK, "Schedule-only estimate of the vehicles in an hour of the week")
+        .otherwise("Same-hour estimate of vehicles from the calendar and that hour's weather")
+    )

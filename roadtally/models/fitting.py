@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -15,7 +15,7 @@ from roadtally.models.baselines import fit_baselines
 from roadtally.models.forest import FAST_FOREST, Forest, ForestSettings
 from roadtally.models.neural import FAST_NETWORK, Network, NetworkSettings
 from roadtally.operators.skew import join_station
-from roadtally.sources.tables import cached, write_table
+from roadtally.sources.tables import cached, write_table, write_tables
 
 # Models of one family come out of a single pass over the rows.
 FAMILIES = {
@@ -37,6 +37,12 @@ FULL = Settings()
 FAST = Settings(FAST_FOREST, FAST_NETWORK)
 
 
+def settings_for(fast: bool, max_depth: int | None = None) -> Settings:
+    """Fast mode means fewer trees and fewer passes. A depth bound for the trees is a separate choice."""
+    settings = FAST if fast else FULL
+    return replace(settings, forest=replace(settings.forest, max_depth=max_depth))
+
+
 @dataclass(frozen=True)
 class Models:
     """A model table, and the shared models that its column ``shared_model`` names."""
@@ -49,15 +55,17 @@ class Models:
         return self.apply(join_station(rows, self.table)).withColumn(ACTUAL, F.col("traffic_volume").cast("double"))
 
     def apply(self, joined: DataFrame) -> DataFrame:
-        """Add the unfloored ``estimate`` and the prediction to rows that already carry their model's columns."""
-        rows = additive.with_estimate(joined)
-        if self.shared_models:
-            rows = shared.with_shared_inputs(rows)
+        """Add the unfloored ``estimate`` and the prediction to rows that already carry their model's columns.
+
+        Each row passes through its own model only.
+        """
+        owner = F.col("shared_model")
+        parts = [additive.with_estimate(joined.where(owner.isNull()) if self.shared_models else joined)]
         for name, model in self.shared_models.items():
-            refined = F.when(F.col("shared_model") == name, F.col("intercept") * F.col("relative_volume"))
-            rows = model.transform(rows).withColumn("estimate", refined.otherwise(F.col("estimate")))
-            rows = rows.drop("relative_volume")
-        return rows.withColumn(PREDICTED, F.greatest("estimate", F.lit(0.0))).drop("numbers", *additive.WEIGHT_TYPES)
+            own = model.transform(shared.with_shared_inputs(joined.where(owner == name), model.holidays))
+            parts.append(own.select(*joined.columns, F.expr("intercept * relative_volume AS estimate")))
+        rows = reduce(DataFrame.unionByName, (part.drop(*additive.WEIGHT_TYPES) for part in parts))
+        return rows.withColumn(PREDICTED, F.greatest("estimate", F.lit(0.0)))
 
 
 def combine(parts: Sequence[Models]) -> Models:
@@ -84,11 +92,10 @@ def fit(rows: DataFrame, names: Sequence[str], folder: str, settings: Settings =
 
 @dataclass(frozen=True)
 class SharedTraining:
-    """The stations' context and the ``size`` cached examples, on which any number of shared models can be fitted."""
+    """The stations' context and the cached examples, on which any number of shared models can be fitted."""
 
     context: DataFrame
-    examples: DataFrame
-    size: int
+    examples: shared.Examples
 
     def forest(self, settings: ForestSettings) -> Models:
         return self._fit(catalog.FOREST, partial(Forest.fit, settings=settings))
@@ -96,17 +103,18 @@ class SharedTraining:
     def network(self, settings: NetworkSettings) -> Models:
         return self._fit(catalog.NEURAL_NETWORK, partial(Network.fit, settings=settings))
 
-    def _fit(self, name: str, learn: Callable[[DataFrame, int], shared.SharedModel]) -> Models:
-        table = self.context.drop("usual_rows").withColumn("model_name", F.lit(name))
-        if self.size == 0:
+    def _fit(self, name: str, learn: Callable[[shared.Examples], shared.SharedModel]) -> Models:
+        table = self.context.withColumn("model_name", F.lit(name))
+        if self.examples.size == 0:
             return Models(table)
-        model = learn(self.examples, self.size)
+        model = learn(self.examples)
         model_id = f"{model.kind}-{uuid.uuid4().hex}"
         return Models(table.withColumn("shared_model", F.lit(model_id)), {model_id: model})
 
 
 @contextmanager
 def shared_training(rows: DataFrame, folder: str) -> Iterator[SharedTraining]:
-    context = write_table(shared.fit_station_context(rows), folder)
-    with cached(shared.training_examples(rows, context)) as examples:
-        yield SharedTraining(context, examples, examples.count())
+    tables = {"context": shared.fit_station_context(rows), "holidays": shared.fit_holiday_codes(rows)}
+    context, holidays = write_tables(tables, folder).values()
+    with cached(shared.training_examples(rows, context, holidays)) as examples:
+        yield SharedTraining(context, shared.Examples(examples, examples.count(), holidays))

@@ -1,6 +1,6 @@
 """A random forest over all stations, grown by MLlib."""
 
-import json
+import math
 from dataclasses import dataclass
 from typing import ClassVar, Self
 
@@ -9,29 +9,29 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtally.models import shared
 from roadtally.models.catalog import SEED
+from roadtally.models.shared import NUMBER_COUNT, Examples
 from roadtally.schemas import HOUR_KEY
-from roadtally.sources import folders
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """``max_depth`` is what keeps a forest over any number of rows small enough to broadcast."""
+    """Trees grow until the leaf size stops them, so the forest grows with its rows unless ``max_depth`` is given."""
 
     trees: int = 250
-    max_depth: int = 10
     min_leaf_rows: int = 2
     input_share: float = 0.7
+    max_depth: int | None = None
 
 
-FAST_FOREST = ForestSettings(trees=60, max_depth=8)
+FAST_FOREST = ForestSettings(trees=60)
+
+_DEEPEST_IN_MLLIB = 30
 
 # Labels are multiples of a power of two, so that their sums, and hence the trees, never depend on task order.
 _LABEL_STEPS = 4096
 
-# A task reports statistics for every open node however few rows it has, which costs about as much as these rows.
-_MIN_ROWS_PER_TASK = 12_000
+_FEWEST_TASK_ROWS, _MOST_TASK_ROWS = 5000, 500_000
 _TASKS_PER_SALT = 8
 
 
@@ -39,57 +39,47 @@ _TASKS_PER_SALT = 8
 class Forest:
     kind: ClassVar[str] = "forest"
     trees: RandomForestRegressionModel
-    holidays: list[str]
+    holidays: DataFrame
 
     @classmethod
-    def fit(cls, examples: DataFrame, size: int, settings: ForestSettings) -> Self:
-        """Grow the forest on ``size`` training examples."""
-        holidays = shared.named_holidays(examples)
-        points = examples.withColumns(
-            {"features": _vector(holidays), "label": F.expr(f"rint(label * {_LABEL_STEPS}) / {_LABEL_STEPS}")}
+    def fit(cls, examples: Examples, settings: ForestSettings) -> Self:
+        points = _similar_rows_together(examples).withColumns(
+            {"features": _vector(), "label": F.expr(f"rint(label * {_LABEL_STEPS}) / {_LABEL_STEPS}")}
         )
-        points = _similar_rows_together(points, shared.task_count(examples, size, _MIN_ROWS_PER_TASK))
         learner = RandomForestRegressor(
             numTrees=settings.trees,
-            maxDepth=settings.max_depth,
+            maxDepth=_DEEPEST_IN_MLLIB if settings.max_depth is None else settings.max_depth,
             minInstancesPerNode=settings.min_leaf_rows,
             featureSubsetStrategy=str(settings.input_share),
             seed=SEED,
             predictionCol="relative_volume",
         )
-        return cls(learner.fit(points), holidays)
+        return cls(learner.fit(points), examples.holidays)
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return self.trees.transform(rows.withColumn("features", _vector(self.holidays))).drop("features")
+        return self.trees.transform(rows.withColumn("features", _vector())).drop("features")
 
     def save(self, spark: SparkSession, path: str) -> None:
         self.trees.save(f"{path}/trees")
-        folders.write_note(spark, f"{path}/holidays.json", json.dumps(self.holidays))
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Self:
-        holidays = json.loads(folders.read_note(spark, f"{path}/holidays.json"))
+    def load(cls, spark: SparkSession, path: str, holidays: DataFrame) -> Self:
         return cls(RandomForestRegressionModel.load(f"{path}/trees"), holidays)
 
 
-def _vector(holidays: list[str]) -> Column:
+def _vector() -> Column:
     """Trees split ordered codes well, so the hour of week enters as hour and weekday, not as 168 indicators."""
-    values = [f"numbers[{i}]" for i in range(shared.NUMBER_COUNT)]
-    values += ["hour_of_week % 24", "hour_of_week div 24", "month"]
-    known = (F.expr(f"coalesce({value}, 0)") for value in values)
-    return array_to_vector(F.array(*known, shared.holiday_code(holidays)))
+    values = [f"numbers[{i}]" for i in range(NUMBER_COUNT)]
+    values += ["hour_of_week % 24", "hour_of_week div 24", "month", "holiday_code"]
+    return array_to_vector(F.array(*(F.expr(f"coalesce({value}, 0)") for value in values)))
 
 
-def _similar_rows_together(examples: DataFrame, tasks: int) -> DataFrame:
-    """Give the rows a fixed place and order, on which the bootstrap samples depend.
+def _similar_rows_together(examples: Examples) -> DataFrame:
+    """Give the rows a place and order, on which the bootstrap samples depend, that follow from the rows alone.
 
-    Rows of the same hour and usual volume mostly reach the same tree nodes. Keeping them together halves the
-    training time, which goes on memory access. The salt spreads each such group as the cluster grows.
+    A task reports on every open node however few rows it has, so tasks grow in size as well as in number.
+    Rows of one hour of the week mostly reach the same nodes, and keeping them together saves memory access.
     """
-    usual, hour = F.col("usual"), F.col("hour_of_week") % 24
+    tasks = math.ceil(max(math.sqrt(examples.size / _FEWEST_TASK_ROWS), examples.size / _MOST_TASK_ROWS))
     salt = F.pmod(F.xxhash64(*HOUR_KEY), F.lit(max(1, tasks // _TASKS_PER_SALT)))
-    return (
-        examples.withColumn("usual", F.element_at("numbers", -1))
-        .repartition(tasks, F.floor(usual * 50), hour, salt)
-        .sortWithinPartitions(F.floor(usual * 10) * 24 + hour, "date_time", "station_id")
-    )
+    return examples.rows.repartition(tasks, "hour_of_week", salt).sortWithinPartitions("hour_of_week", *HOUR_KEY)

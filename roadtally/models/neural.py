@@ -1,13 +1,14 @@
 """A small neural network over all stations, trained data-parallel.
 
-MLlib has no network for regression. Here each pass is one Spark job: every partition takes Adam steps over
-its own rows from the same starting weights, and the results are averaged. Only weights travel, never rows.
+MLlib has no network for regression. Here each pass is one Spark job that sums the gradient over all training
+rows, followed by one Adam step. Rows are hashed into fixed blocks and the blocks' gradients are added as
+integers, so the weights are the same on any number of tasks. Only weights and gradients travel, never rows.
 """
 
 import json
 import math
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass, field
 from itertools import pairwise
 from typing import ClassVar, Self
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from roadtally.functions.clock import HOURS_PER_WEEK
 from roadtally.models.catalog import SEED
-from roadtally.models.shared import NUMBER_COUNT, holiday_code, named_holidays, task_count
+from roadtally.models.shared import NUMBER_COUNT, Examples
 from roadtally.schemas import HOUR_KEY
 from roadtally.sources import folders
 from roadtally.sources.tables import cached
@@ -31,28 +32,26 @@ class NetworkSettings:
     max_passes: int = 250
     hidden_units: tuple[int, ...] = (64, 32)
     withheld_share: float = 0.15
-    patience: int = 4
+    patience: int = 10
     tolerance: float = 5e-4
-    batch_rows: int = 100
-    learning_rate: float = 0.004
+    learning_rate: float = 0.02
 
 
 FAST_NETWORK = NetworkSettings(max_passes=80)
 
-# Where the indicators start in the input layer.
+# Where the indicators start in the input layer. A row names its three that are 1.
 _FIRST_MONTH = NUMBER_COUNT + HOURS_PER_WEEK
 _FIRST_HOLIDAY = _FIRST_MONTH + 12
 
-# How fast Adam's moving averages follow. The second is the square of the first, so that the first step has
-# the right size without a step counter that tasks would have to share.
-_MOMENTUM_RATE, _VARIANCE_RATE = 0.1, 0.01
+# How much of Adam's two moving averages outlasts a step.
+_MOMENTUM_DECAY, _VARIANCE_DECAY = 0.8, 0.99
 
-# Task results are added as fixed-point integers, so that the order in which tasks finish changes nothing.
-_FIXED_POINT = 2.0**40
-_MAX_COLLECTED = 64
+# An indicator is 1 in few rows, so its weights must move further than those of a standardised number.
+_INDICATOR_PACE = 4
 
-# A pass gets only as far as the steps that one task takes, so small inputs are not spread thin.
-_MIN_ROWS_PER_TASK = 12_000
+_BLOCK_ROWS = 8192
+_FIXED_POINT = 2.0**48
+_MAX_COLLECTED = 64
 
 
 @dataclass(frozen=True)
@@ -64,29 +63,32 @@ class Network:
     weights: list[float]
     means: list[float]
     scales: list[float]
-    holidays: list[str]
     withheld_losses: list[float]
+    holidays: DataFrame = field(compare=False)
 
     @classmethod
-    def fit(cls, examples: DataFrame, size: int, settings: NetworkSettings) -> Self:
-        """Train on ``size`` examples and keep the weights that did best on the withheld ones."""
-        holidays = named_holidays(examples)
-        values = [*(f"numbers[{i}]" for i in range(NUMBER_COUNT)), "label"]
-        means, scales = examples.agg(
-            F.array(*(F.expr(f"float(coalesce(avg({value}), 0))") for value in values)),
+    def fit(cls, examples: Examples, settings: NetworkSettings) -> Self:
+        """Keep the weights that did best on the withheld examples."""
+        rows, values = examples.rows, [*(f"numbers[{i}]" for i in range(NUMBER_COUNT)), "label"]
+        # Rounding hides the order in which partitions were summed.
+        means, scales = rows.agg(
+            F.array(*(F.expr(f"float(round(coalesce(avg({value}), 0), 6))") for value in values)),
             F.array(*(F.expr(f"float(if(min({value}) < max({value}), stddev_pop({value}), 1))") for value in values)),
         ).first()
 
-        draw = F.xxhash64(*HOUR_KEY, F.lit(SEED))
-        shuffled = examples.repartition(task_count(examples, size, _MIN_ROWS_PER_TASK), draw)
-        points = shuffled.sortWithinPartitions(draw).select(
-            _coded_inputs(means, scales, holidays).alias("inputs"),
+        draw, block_count = F.xxhash64(*HOUR_KEY, F.lit(SEED)), math.ceil(examples.size / _BLOCK_ROWS)
+        points = rows.select(
+            draw.alias("draw"),
+            F.pmod(draw, F.lit(block_count)).cast("int").alias("block"),
+            _coded_inputs(means, scales).alias("inputs"),
             ((F.col("label") - means[-1]) / scales[-1]).cast("float").alias("label"),
         )
-        layer_sizes = [_FIRST_HOLIDAY + 1 + len(holidays), *settings.hidden_units, 1]
-        with cached(points.mapInArrow(_pack, "block binary")) as blocks:
-            weights, losses = _train(blocks, size, layer_sizes, settings)
-        return cls(layer_sizes, weights.tolist(), means, scales, holidays, losses)
+        tasks = min(block_count, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        packed = points.repartitionById(tasks, "block").groupBy("block").applyInArrow(_pack, "points binary")
+        layer_sizes = [_FIRST_HOLIDAY + 1 + examples.holidays.count(), *settings.hidden_units, 1]
+        with cached(packed) as blocks:
+            weights, losses = _Training(blocks, tasks, examples.size, layer_sizes, settings).run()
+        return cls(layer_sizes, weights.tolist(), means, scales, losses, examples.holidays)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         layers = _layers(np.array(self.weights), self.layer_sizes)
@@ -96,92 +98,100 @@ class Network:
             coded = inputs.flatten().to_numpy().reshape(len(inputs), -1)
             return pa.array(_activations(layers, coded)[-1][:, 0])
 
-        standardised = output(_coded_inputs(self.means, self.scales, self.holidays))
+        standardised = output(_coded_inputs(self.means, self.scales))
         return rows.withColumn("relative_volume", standardised * self.scales[-1] + self.means[-1])
 
     def save(self, spark: SparkSession, path: str) -> None:
-        folders.write_note(spark, f"{path}/network.json", json.dumps(asdict(self)))
+        numbers = {name: value for name, value in vars(self).items() if name != "holidays"}
+        folders.write_note(spark, f"{path}/network.json", json.dumps(numbers))
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Self:
-        return cls(**json.loads(folders.read_note(spark, f"{path}/network.json")))
+    def load(cls, spark: SparkSession, path: str, holidays: DataFrame) -> Self:
+        return cls(**json.loads(folders.read_note(spark, f"{path}/network.json")), holidays=holidays)
+
+
+@dataclass(frozen=True)
+class _Training:
+    blocks: DataFrame
+    tasks: int
+    size: int
+    layer_sizes: list[int]
+    settings: NetworkSettings
+
+    def run(self) -> tuple[np.ndarray, list[float]]:
+        """The best weights, and the withheld loss before training and after each pass."""
+        best = weights = _initial_weights(self.layer_sizes)
+        momentum, variance = np.zeros((2, len(weights)))
+        rates = np.full(len(weights), self.settings.learning_rate)
+        _layers(rates, self.layer_sizes)[0][NUMBER_COUNT:_FIRST_MONTH] *= _INDICATOR_PACE
+        losses, stale = [], 0
+        # A job measures the weights that it starts from, so one more job than passes is needed.
+        while len(losses) <= self.settings.max_passes and stale < self.settings.patience:
+            gradient, loss = self._sum_over_blocks(weights)
+            lowest = min(losses, default=math.inf)
+            stale = 0 if loss < lowest - self.settings.tolerance else stale + 1
+            best = weights if loss < lowest else best
+            losses.append(loss)
+
+            momentum = _MOMENTUM_DECAY * momentum + (1 - _MOMENTUM_DECAY) * gradient
+            variance = _VARIANCE_DECAY * variance + (1 - _VARIANCE_DECAY) * gradient**2
+            spread = np.sqrt(variance / (1 - _VARIANCE_DECAY ** len(losses))) + 1e-8
+            weights = (weights - rates * momentum / (1 - _MOMENTUM_DECAY ** len(losses)) / spread).astype(np.float32)
+        return best, losses
+
+    def _sum_over_blocks(self, weights: np.ndarray) -> tuple[np.ndarray, float]:
+        """The gradient on the fitted rows and the mean squared error on the withheld ones."""
+        layers, size, share = _layers(weights, self.layer_sizes), self.size, self.settings.withheld_share
+
+        def measure(block: pa.BinaryScalar) -> np.ndarray:
+            points = np.frombuffer(block.as_buffer(), np.float32).reshape(-1, NUMBER_COUNT + 4)
+            withheld, fitted = np.split(points, [math.ceil(len(points) * share)])
+            loss = len(points) * np.mean((_activations(layers, withheld[:, :-1])[-1] - withheld[:, -1:]) ** 2)
+            part = np.append(_gradient(layers, fitted), loss).astype(float)
+            return np.rint(part / size * _FIXED_POINT).astype(np.int64)
 
+        def measure_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _total(measure(block) for batch in batches for block in batch["points"])
 
-def _coded_inputs(means: list[float], scales: list[float], holidays: list[str]) -> Column:
+        parts = self.blocks.mapInArrow(measure_partition, "part binary")
+        if self.tasks > _MAX_COLLECTED:
+            parts = parts.repartition(_MAX_COLLECTED).mapInArrow(_add_parts, "part binary")
+        total = sum(np.frombuffer(row.part, np.int64) for row in parts.collect()) / _FIXED_POINT
+        return total[:-1], float(total[-1])
+
+
+def _coded_inputs(means: list[float], scales: list[float]) -> Column:
     """The standardised numbers, followed by the positions of the three indicators that are 1."""
     numbers = (f"(numbers[{i}] - ({means[i]}D)) / {scales[i]}D" for i in range(NUMBER_COUNT))
-    values = (*numbers, f"{NUMBER_COUNT} + hour_of_week", f"{_FIRST_MONTH} + month - 1")
-    known = (F.expr(f"coalesce({value}, 0)") for value in values)
-    return F.array(*known, _FIRST_HOLIDAY + holiday_code(holidays)).cast("array<float>")
-
-
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn each Arrow batch into one binary matrix, which every pass can read without conversion."""
-    for batch in batches:
-        inputs = batch["inputs"].flatten().to_numpy().reshape(len(batch), -1)
-        yield pa.record_batch({"block": [np.column_stack([inputs, batch["label"].to_numpy()]).tobytes()]})
-
-
-def _train(
-    blocks: DataFrame, size: int, layer_sizes: list[int], settings: NetworkSettings
-) -> tuple[np.ndarray, list[float]]:
-    """The best weights, and the withheld loss before training and after each pass."""
-    state = _initial_state(layer_sizes)
-    best_weights, losses, stale = state[0], [], 0
-    # A job measures the weights that it starts from, so one more job than passes is needed.
-    while len(losses) <= settings.max_passes and stale < settings.patience:
-        following, loss = _run_pass(blocks, size, state, layer_sizes, settings, len(losses))
-        lowest = min(losses, default=math.inf)
-        stale = 0 if loss < lowest - settings.tolerance else stale + 1
-        if loss < lowest:
-            best_weights = state[0]
-        losses.append(loss)
-        state = following
-    return best_weights, losses
-
-
-def _run_pass(
-    blocks: DataFrame, size: int, state: np.ndarray, layer_sizes: list[int], settings: NetworkSettings, number: int
-) -> tuple[np.ndarray, float]:
-    """The state after one more pass, and the mean squared withheld error of the state before it."""
-
-    def train_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        local, random = state.copy(), np.random.default_rng([SEED, number])
-        rows, loss = 0, 0.0
-        for block in (block for batch in batches for block in batch["block"]):
-            points = np.frombuffer(block.as_buffer(), np.float32).reshape(-1, NUMBER_COUNT + 4)
-            withheld, fitted = np.split(points, [math.ceil(len(points) * settings.withheld_share)])
-            guesses = _activations(_layers(state[0], layer_sizes), withheld[:, :-1])[-1]
-            loss += len(points) * float(np.mean((guesses - withheld[:, -1:]) ** 2))
-            rows += len(points)
-            fitted = random.permutation(fitted)
-            for start in range(0, len(fitted), settings.batch_rows):
-                _adam_step(local, layer_sizes, fitted[start : start + settings.batch_rows], settings.learning_rate)
-        part = np.append(local.ravel().astype(float) * rows, loss) / size
-        yield pa.record_batch({"part": [np.rint(part * _FIXED_POINT).astype(np.int64).tobytes()]})
-
-    parts = blocks.mapInArrow(train_partition, "part binary")
-    if task_count(blocks, size, _MIN_ROWS_PER_TASK) > _MAX_COLLECTED:
-        parts = parts.repartition(_MAX_COLLECTED).mapInArrow(_add_parts, "part binary")
-    total = sum(np.frombuffer(row.part, np.int64) for row in parts.collect()) / _FIXED_POINT
-    return total[:-1].astype(np.float32).reshape(state.shape), float(total[-1])
+    places = f"{NUMBER_COUNT} + hour_of_week", f"{_FIRST_MONTH} + month - 1", f"{_FIRST_HOLIDAY} + holiday_code"
+    return F.array(*(F.expr(f"coalesce({value}, 0)") for value in (*numbers, *places))).cast("array<float>")
+
+
+def _pack(block: pa.Table) -> pa.Table:
+    """A block as one binary matrix in random order, which every pass can read without conversion."""
+    block = block.sort_by("draw")
+    inputs = block["inputs"].combine_chunks().flatten().to_numpy().reshape(len(block), -1)
+    return pa.table({"points": [np.column_stack([inputs, block["label"].to_numpy()]).tobytes()]})
 
 
 def _add_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = sum(np.frombuffer(part.as_buffer(), np.int64) for batch in batches for part in batch["part"])
+    return _total(np.frombuffer(part.as_buffer(), np.int64) for batch in batches for part in batch["part"])
+
+
+def _total(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    total = sum(parts)
     if isinstance(total, np.ndarray):
         yield pa.record_batch({"part": [total.tobytes()]})
 
 
-def _initial_state(layer_sizes: list[int]) -> np.ndarray:
-    """Three rows: Glorot-uniform weights, and Adam's two moving averages of their gradients."""
+def _initial_weights(layer_sizes: list[int]) -> np.ndarray:
+    """Glorot-uniform weights. Those of the indicators start at 0, so a category that is never seen adds nothing."""
     random = np.random.default_rng(SEED)
     weights = np.concatenate(
         [random.uniform(-1, 1, (m + 1) * n) * math.sqrt(6 / (m + n)) for m, n in pairwise(layer_sizes)]
     )
-    # An unseen holiday is to add nothing.
-    _layers(weights, layer_sizes)[0][_FIRST_HOLIDAY] = 0
-    return np.stack([weights, np.zeros_like(weights), np.zeros_like(weights)]).astype(np.float32)
+    _layers(weights, layer_sizes)[0][NUMBER_COUNT:-1] = 0
+    return weights.astype(np.float32)
 
 
 def _layers(weights: np.ndarray, layer_sizes: list[int]) -> list[np.ndarray]:
@@ -192,28 +202,28 @@ def _layers(weights: np.ndarray, layer_sizes: list[int]) -> list[np.ndarray]:
 
 
 def _activations(layers: list[np.ndarray], coded: np.ndarray) -> list[np.ndarray]:
-    """The values of every layer from input to output."""
-    inputs = np.zeros((len(coded), len(layers[0]) - 1), layers[0].dtype)
-    np.put_along_axis(inputs, coded[:, NUMBER_COUNT:].astype(int), 1, axis=1)
-    inputs[:, :NUMBER_COUNT] = coded[:, :NUMBER_COUNT]
-    values = [inputs]
-    for layer in layers:
-        output = values[-1] @ layer[:-1] + layer[-1]
-        values.append(output if layer is layers[-1] else np.maximum(output, 0))
+    """The values of the hidden layers and of the output. An indicator just picks its row of weights."""
+    first, *later = layers
+    values = [coded[:, :NUMBER_COUNT] @ first[:NUMBER_COUNT] + first[-1]]
+    for places in coded[:, NUMBER_COUNT:].astype(int).T:
+        values[0] += first[places]
+    for layer in later:
+        values[-1] = np.maximum(values[-1], 0)
+        values.append(values[-1] @ layer[:-1] + layer[-1])
     return values
 
 
-def _adam_step(state: np.ndarray, layer_sizes: list[int], points: np.ndarray, learning_rate: float) -> None:
-    """Update ``state`` in place from the squared error on ``points``, whose last column is the label."""
-    weights, momentum, variance = state
-    layers = _layers(weights, layer_sizes)
-    *inputs, output = _activations(layers, points[:, :-1])
-    error, gradients = (output - points[:, -1:]) / len(points), []
-    for depth in reversed(range(len(layers))):
-        gradients = [(inputs[depth].T @ error).ravel(), error.sum(axis=0), *gradients]
-        if depth:
-            error = (error @ layers[depth][:-1].T) * (inputs[depth] > 0)
-    gradient = np.concatenate(gradients)
-    momentum += _MOMENTUM_RATE * (gradient - momentum)
-    variance += _VARIANCE_RATE * (gradient * gradient - variance)
-    weights -= learning_rate * momentum / (np.sqrt(variance) + 1e-8)
+def _gradient(layers: list[np.ndarray], points: np.ndarray) -> np.ndarray:
+    """The gradient of half the summed squared error on ``points``, whose last column is the label."""
+    *hidden, output = _activations(layers, points[:, :-1])
+    error, later = output - points[:, -1:], []
+    for values, layer in zip(hidden[::-1], layers[:0:-1], strict=True):
+        later = [(values.T @ error).ravel(), error.sum(axis=0), *later]
+        error = (error @ layer[:-1].T) * (values > 0)
+
+    first, units = np.zeros(layers[0].shape), error.shape[1]
+    first[:NUMBER_COUNT], first[-1] = points[:, :NUMBER_COUNT].T @ error, error.sum(axis=0)
+    for places in points[:, NUMBER_COUNT:-1].astype(int).T:
+        cells = places[:, None] * units + np.arange(units)
+        first += np.bincount(cells.ravel(), error.ravel(), first.size).reshape(first.shape)
+    return np.concatenate([first.ravel(), *later])

@@ -1,103 +1,77 @@
 """What the forest and the neural network have in common: each is one model shared by all stations.
 
-A shared model keeps the same size however large the network is, and is trained on all partitions at once,
-so no station's rows have to meet in one task. It predicts volume relative to the station's *level*, its
-mean fitted volume. Besides the 22 inputs it sees that level and the station's *usual* volume at the hour of
-day on working days or weekends. Both are kept per station in an additive model, which the shared model
-then refines.
+A shared model is trained on all partitions at once, so no station's rows have to meet in one task. It sees
+the 22 inputs and the station's *level*, its mean fitted volume, and predicts volume relative to that level.
 """
 
-import math
+from dataclasses import dataclass
 from typing import ClassVar, Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtally.functions import clock
-from roadtally.models.additive import FILLED_INPUTS, weight_map
-from roadtally.operators import skew
-from roadtally.operators.features import CATEGORY_INPUTS, NUMERIC_INPUTS, READING_INPUTS
+from roadtally.models.additive import FILLED_INPUTS
+from roadtally.operators import ordering, skew
+from roadtally.operators.features import NUMERIC_INPUTS, READING_INPUTS
 from roadtally.schemas import HOUR_KEY
 
-# The length of `numbers`: the numeric inputs, the level and the usual volume.
-NUMBER_COUNT = len(NUMERIC_INPUTS) + 2
+# The length of `numbers`: the numeric inputs and the level.
+NUMBER_COUNT = len(NUMERIC_INPUTS) + 1
 
-# Holidays beyond this many, the rarest, share one code with holidays that training never saw.
-MAX_NAMED_HOLIDAYS = 255
-
-# The usual volume is null for an hour that was never fitted; the models then see -1.
-_USUAL_VOLUME = "(intercept + hour_of_week_weights[hour_of_week])"
-_UNKNOWN_USUAL = -1
-
-_MAX_ROWS_PER_TASK = 500_000
+_NAME_BLOCKS = 64
 
 
 class SharedModel(Protocol):
     kind: ClassVar[str]
+    holidays: DataFrame
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add ``relative_volume`` to rows that have ``numbers`` and the category inputs."""
+        """Add ``relative_volume`` to rows that have passed through ``with_shared_inputs``."""
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model and its input preparation to a new folder."""
+        """Write the model, without its holidays, to a new folder."""
 
 
-def fit_station_context(rows: DataFrame) -> DataFrame:
-    """Level, usual volumes and fill values per station; ``usual_rows`` counts the rows behind each usual volume."""
-    time = F.col("date_time")
-    cells = rows.groupBy(*skew.STATION, clock.is_weekend(time).alias("is_weekend"), F.hour(time).alias("hour")).agg(
-        F.sum("traffic_volume").alias("total"), F.count("*").alias("rows")
-    )
-    weekdays = F.when(F.col("is_weekend"), F.lit([5, 6])).otherwise(F.lit([0, 1, 2, 3, 4]))
-    once = F.col("copy") == 0
-    offsets = F.transform_values("hour_of_week_weights", lambda _, usual: usual - F.col("intercept"))
-    return (
-        cells.select("*", F.posexplode(weekdays).alias("copy", "weekday"))
-        .withColumn("hour_of_week", F.col("weekday") * 24 + F.col("hour"))
-        .groupBy(*skew.STATION)
-        .agg(
-            (F.sum(F.when(once, F.col("total"))) / F.sum(F.when(once, F.col("rows")))).alias("intercept"),
-            weight_map("hour_of_week", "total / rows").alias("hour_of_week_weights"),
-            weight_map("hour_of_week", "rows").alias("usual_rows"),
-        )
-        .withColumn("hour_of_week_weights", offsets)
-        .join(skew.station_medians(rows, READING_INPUTS), list(skew.STATION))
-    )
+@dataclass(frozen=True)
+class Examples:
+    """``size`` cached training ``rows``, and the table that gave them their holiday codes."""
 
+    rows: DataFrame
+    size: int
+    holidays: DataFrame
 
-def with_shared_inputs(joined: DataFrame, usual: str = _USUAL_VOLUME) -> DataFrame:
-    """Add ``numbers`` to rows joined to their context. A reading stays null only where the station lacks the sensor."""
-    relative_usual = f"coalesce(try_divide({usual}, intercept), {_UNKNOWN_USUAL})"
-    numbers = ", ".join([*FILLED_INPUTS, "log1p(intercept)", relative_usual])
-    return joined.withColumn("numbers", F.expr(f"array({numbers})"))
 
+def fit_station_context(rows: DataFrame) -> DataFrame:
+    """Each station's level as ``intercept``, and its fill values: its own medians, or else those of all stations."""
+    pooled = F.lit(skew.pooled_medians(rows, READING_INPUTS)).cast("array<double>")
+    stations = skew.station_medians(rows, READING_INPUTS, F.avg("traffic_volume").alias("intercept"))
+    return stations.withColumn("fill_values", F.zip_with("fill_values", pooled, lambda own, other: F.nvl(own, other)))
 
-def training_examples(rows: DataFrame, context: DataFrame) -> DataFrame:
-    """Rows as ``numbers``, categories and ``label``.
 
-    A row's own count is taken out of its usual volume, or the model would learn to read the answer from it.
-    A station that counted nothing has no relative volume; it is predicted as 0 in any case.
-    """
-    peers = "usual_rows[hour_of_week]"
-    usual_of_others = f"try_divide({_USUAL_VOLUME} * {peers} - traffic_volume, {peers} - 1)"
-    joined = skew.join_station(rows, context.where("intercept > 0"))
-    return with_shared_inputs(joined, usual_of_others).selectExpr(
-        *HOUR_KEY, *CATEGORY_INPUTS, "numbers", "traffic_volume / intercept AS label"
-    )
+def fit_holiday_codes(rows: DataFrame) -> DataFrame:
+    """Every ``holiday_name`` with its ``holiday_code``: its rank by frequency, from 1."""
+    block = F.struct(-F.col("count"), F.pmod(F.xxhash64("holiday_name"), F.lit(_NAME_BLOCKS)))
+    names = rows.groupBy("holiday_name").count().select("holiday_name", block.alias("block"))
+    blocks = ordering.block_offsets(names.groupBy("block").agg(F.count("*").alias("block_rows")), [], "block")
+    ranked = ordering.number_rows(names, blocks, ["block"], "holiday_name")
+    return ranked.selectExpr("holiday_name", "row_position + 1 AS holiday_code")
 
 
-def named_holidays(examples: DataFrame) -> list[str]:
-    """Holiday names, the most frequent first."""
-    counts = examples.groupBy("holiday_name").count().orderBy(F.desc("count"), "holiday_name")
-    return [row.holiday_name for row in counts.take(MAX_NAMED_HOLIDAYS)]
+def with_shared_inputs(joined: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Add ``numbers`` and ``holiday_code``, 0 for an unseen name, to rows joined to their context.
 
+    A reading stays null only if no station had it in training.
+    """
+    coded = skew.lookup_join(joined, holidays, ["holiday_name"], ["station_id", "days_since_start"], "left")
+    numbers = F.expr(f"array({', '.join(FILLED_INPUTS)}, log1p(intercept))")
+    return coded.withColumns({"numbers": numbers, "holiday_code": F.expr("nvl(holiday_code, 0)")})
 
-def holiday_code(holidays: list[str]) -> Column:
-    """The place of the row's holiday in ``holidays`` from 1, or 0."""
-    return F.array_position(F.lit(holidays), F.col("holiday_name"))
 
+def training_examples(rows: DataFrame, context: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Rows as ``numbers``, categories and ``label``.
 
-def task_count(examples: DataFrame, size: int, min_rows: int) -> int:
-    """Enough partitions to use every core and to keep each one small, but none far below ``min_rows``."""
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    return min(math.ceil(size / min_rows), cores * math.ceil(size / (_MAX_ROWS_PER_TASK * cores)))
+    A station that counted nothing has no relative volume; it is predicted as 0 in any case.
+    """
+    return with_shared_inputs(skew.join_station(rows, context.where("intercept > 0")), holidays).selectExpr(
+        *HOUR_KEY, "hour_of_week", "month", "holiday_code", "numbers", "traffic_volume / intercept AS label"
+    )

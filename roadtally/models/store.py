@@ -1,19 +1,26 @@
 """The model store: fitted models with the metadata that scoring needs."""
 
+import platform
+from datetime import UTC, datetime
+from importlib.metadata import version
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadtally import __version__
 from roadtally.errors import InvalidInput, require_columns
 from roadtally.functions.text import names_where
 from roadtally.models import additive, catalog
 from roadtally.models.fitting import Models
 from roadtally.models.forest import Forest
 from roadtally.models.neural import Network
+from roadtally.models.shared import SharedModel
+from roadtally.operators.features import MODEL_INPUTS
 from roadtally.operators.ordering import first_per_group
 from roadtally.operators.patterns import volume_quartiles
 from roadtally.sources import folders
-from roadtally.sources.tables import read_table
-from roadtally.sources.versioned import KeyedTable
+from roadtally.sources.tables import read_table, write_table
+from roadtally.sources.versioned import REMOVED, KeyedTable
 
 # A saved model cannot be used for scoring if any of these is null.
 REQUIRED_FIELDS = (
@@ -26,9 +33,19 @@ REQUIRED_FIELDS = (
     "uses_weather",
 )
 
+# How a model came to be chosen. They are null for one that was saved without a comparison.
+CHOICE_FIELDS = ("selected_using", "selection_reason", "split_method")
+
 _SHARED_KINDS = {learner.kind: learner for learner in (Forest, Network)}
 
 
+def software_versions(spark: SparkSession) -> Column:
+    """The sorted ``name=version`` of all that a fit depends on."""
+    versions = {"python": platform.python_version(), "pyspark": spark.version, "roadtally": __version__}
+    versions |= {name: version(name) for name in ("numpy", "pandas", "pyarrow")}
+    return F.lit(sorted(f"{name}={number}" for name, number in versions.items()))
+
+
 def missing_fields() -> Column:
     return names_where({name: F.isnull(name) for name in REQUIRED_FIELDS})
 
@@ -54,53 +71,71 @@ def ready_to_score(saved: DataFrame) -> DataFrame:
     return additive.from_terms(saved.withColumn("is_complete", F.size(missing_fields()) == 0))
 
 
-def publish(models: Models, fitted_rows: DataFrame, path: str) -> None:
+def publish(models: Models, fitted_rows: DataFrame, path: str, choices: DataFrame | None = None) -> None:
     """Save one model per station in place of that station's earlier one; other stations keep theirs.
 
     Shared models go to new folders first, and the table that names them is committed last and at once, so
-    a run that stops half-way changes nothing that scoring can see.
+    a run that stops half-way changes nothing that scoring can see. ``choices`` has each station's ``CHOICE_FIELDS``.
     """
     spark, name = fitted_rows.sparkSession, F.col("model_name")
     for model_id, model in models.shared_models.items():
         model.save(spark, f"{path}/shared/{model_id}")
+        write_table(model.holidays, f"{path}/shared/{model_id}/holidays")
     periods = fitted_rows.groupBy("station_id").agg(
         F.min("feature_origin").alias("feature_origin"),
         F.max("date_time").alias("training_through"),
         volume_quartiles().alias("target_training_quantiles"),
         F.count("*").alias("fitted_rows"),
     )
+    if choices is None:
+        periods = periods.withColumns(dict.fromkeys(CHOICE_FIELDS, F.lit(None).cast("string")))
+    else:
+        periods = periods.join(choices.select("station_id", *CHOICE_FIELDS), "station_id")
     table = KeyedTable(spark, path, ["station_id"])
     records = additive.with_all_weights(models.table).join(periods, "station_id").select(
         F.xxhash64(F.lit(table.next_version()), "station_id").alias("model_id"),
         *periods.columns,
-        F.localtimestamp().alias("saved_at"),
+        F.lit(f"{datetime.now(UTC):%Y-%m-%d %H:%M:%S.%f}").cast("timestamp_ntz").alias("saved_at"),
         name,
         catalog.uses_weather(name).alias("uses_weather"),
         catalog.inputs_used(name).alias("inputs_used"),
         additive.to_terms().alias("model"),
         *additive.PREPARATION,
         "shared_model",
+        F.lit(list(MODEL_INPUTS)).alias("model_features"),
+        catalog.prediction_task(name).alias("prediction_task"),
+        software_versions(spark).alias("software_versions"),
     )
     table.upsert(records)
 
 
-def read_saved(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of a store written by ``publish``, or of a plain table of models fitted elsewhere."""
+def read_saved(spark: SparkSession, path: str, history: bool = False) -> DataFrame:
+    """The rows of a store written by ``publish``, or of a plain table of models fitted elsewhere.
+
+    With ``history``, a store also gives the models that later ones have replaced.
+    """
     table = KeyedTable(spark, path, ["station_id"])
-    saved = table.read() if folders.exists(spark, table.changes.path) else read_table(spark, path, "the model store")
+    if folders.exists(spark, table.changes.path):
+        saved = table.changes.read().drop("version", REMOVED) if history else table.read()
+    else:
+        saved = read_table(spark, path, "the model store")
     require_columns(saved, ("model_id", "station_id", "saved_at", *REQUIRED_FIELDS), "A model store")
     return saved
 
 
-def load_models(spark: SparkSession, path: str) -> Models:
-    """The saved rows together with the shared models that they name: at most two per training run."""
-    saved = read_saved(spark, path)
+def load_models(spark: SparkSession, path: str, history: bool = False, stations: DataFrame | None = None) -> Models:
+    """The saved rows, of all or some ``stations``, with the shared models that they name: two per run at most."""
+    saved = read_saved(spark, path, history)
+    if stations is not None:
+        saved = saved.join(stations, "station_id", "semi")
     if "shared_model" not in saved.columns:
         return Models(saved)
-    in_use = [row.shared_model for row in saved.select("shared_model").dropna().distinct().collect()]
-    return Models(
-        saved, {name: _SHARED_KINDS[name.partition("-")[0]].load(spark, f"{path}/shared/{name}") for name in in_use}
-    )
+
+    def load(name: str) -> SharedModel:
+        holidays = read_table(spark, f"{path}/shared/{name}/holidays", f"the shared model {name}")
+        return _SHARED_KINDS[name.partition("-")[0]].load(spark, f"{path}/shared/{name}", holidays)
+
+    return Models(saved, {name: load(name) for (name,) in saved.select("shared_model").dropna().distinct().collect()})
 
 
 def require_complete(saved: DataFrame) -> None:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roadtally.functions.metrics import ACTUAL, METRICS, PREDICTED
 from roadtally.models import backtests, baselines, catalog, store
-from roadtally.models.fitting import FAST, Models
+from roadtally.models.fitting import Models, settings_for
 from roadtally.operators import evaluation, patterns
 from roadtally.operators.splitting import TEST, TRAIN, VALIDATION, in_partition, schedule_rows
 from roadtally.plans import experiments
@@ -13,6 +13,11 @@ from roadtally.schemas import HOUR_KEY
 from roadtally.sources.folders import new_folder
 from roadtally.sources.tables import load, write_table
 
+# The depth bound that the ready-made queries choose for their forests, which MLlib holds in the memory of
+# one machine. The jobs in `roadtally.plans` have none unless they are given one.
+TREE_DEPTH = 12
+SETTINGS = settings_for(fast=True, max_depth=TREE_DEPTH)
+
 
 def global_median_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's median training volume and its errors on the validation hours."""
@@ -79,18 +84,19 @@ def linear_svr_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def random_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every validation hour with the prediction of the fast random forest."""
     hours = load(spark, data_dir, "station_hours")
-    return experiments.validate_model(hours, catalog.FOREST, new_folder(spark, "forest"), FAST)
+    return experiments.validate_model(hours, catalog.FOREST, new_folder(spark, "forest"), SETTINGS)
 
 
 def neural_network_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every validation hour with the prediction of the neural network in fast mode."""
     hours = load(spark, data_dir, "station_hours")
-    return experiments.validate_model(hours, catalog.NEURAL_NETWORK, new_folder(spark, "network"), FAST)
+    return experiments.validate_model(hours, catalog.NEURAL_NETWORK, new_folder(spark, "network"), SETTINGS)
 
 
 def forest_setting_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation error and running time of the forest for three minimum leaf sizes."""
-    return experiments.search_leaf_sizes(load(spark, data_dir, "station_hours"), new_folder(spark, "leaf-sizes"))
+    hours = load(spark, data_dir, "station_hours")
+    return experiments.search_leaf_sizes(hours, new_folder(spark, "leaf-sizes"), settings=SETTINGS)
 
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:

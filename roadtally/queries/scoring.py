@@ -35,6 +35,12 @@ def score_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     return score.score_requests(spark, requests, models, new_folder(spark, "score")).select(*score.ANSWER_COLUMNS)
 
 
+def confirm_frozen_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The errors of each station's saved model, unchanged, on all hours counted since it was saved."""
+    hours, models = load(spark, data_dir, "station_hours"), table_path(data_dir, "saved_models")
+    return score.confirm_models(hours, models, new_folder(spark, "confirm"))
+
+
 def replay_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request's estimate from the model of its time and from today's."""
     requests, models = table_path(data_dir, "scenario_requests"), table_path(data_dir, "saved_models")

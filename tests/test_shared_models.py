@@ -4,13 +4,14 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from roadtally.functions.metrics import PREDICTED
 from roadtally.functions.readings import is_finite
-from roadtally.models import catalog, fitting, neural, store
+from roadtally.models import catalog, fitting, forest, neural, store
 from roadtally.models.shared import NUMBER_COUNT
-from roadtally.operators import evaluation, scenarios, splitting
+from roadtally.operators import evaluation, scenarios, skew, splitting
 from roadtally.operators.splitting import TRAIN, VALIDATION, in_partition
 from roadtally.plans import experiments
 from roadtally.schemas import HOUR_KEY, REQUEST_SCHEMA
@@ -62,37 +63,74 @@ def test_dead_counters_alone_need_no_forest(archive, out):
     assert set(rows_of(predictions, PREDICTED)) == {(0.0,)}
 
 
-def test_the_leaf_size_search_marks_the_lowest_error(archive, out):
-    coarse, fine = experiments.search_leaf_sizes(archive, out, (2, 900)).orderBy(F.desc("min_leaf_rows")).collect()
-    assert fine.is_best and not coarse.is_best
-    assert fine.mae < coarse.mae <= coarse.rmse and fine.fit_seconds > 0
-
-
-def test_summing_task_results_in_two_steps_gives_the_same_network(archive, out, monkeypatch):
-    settings = replace(fitting.FAST, network=neural.NetworkSettings(max_passes=2))
-
-    def train(rows):
-        (network,) = fitting.fit(rows, [catalog.NEURAL_NETWORK], out, settings).shared_models.values()
-        return network
-
-    with cached(splitting.model_rows(archive)) as rows:
-        direct = train(rows)
-        monkeypatch.setattr(neural, "_MAX_COLLECTED", 1)
-        assert train(rows) == direct
-    assert len(direct.withheld_losses) == 3
+def test_the_leaf_size_decides_how_far_trees_grow(archive, out):
+    assert fitting.FAST.forest == replace(fitting.FULL.forest, trees=60) and fitting.FULL.forest.max_depth is None
+    fine, middle, coarse = experiments.search_leaf_sizes(archive, out).orderBy("min_leaf_rows").collect()
+    assert [(row.min_leaf_rows, row.is_best) for row in (fine, middle, coarse)] == [(2, True), (5, False), (20, False)]
+    assert 1.3 * fine.mae < coarse.mae <= coarse.rmse and fine.mae < middle.mae and fine.fit_seconds > 0
+
+
+def test_models_do_not_depend_on_cores_or_partitions(spark, archive, out, monkeypatch):
+    monkeypatch.setattr(forest, "_FEWEST_TASK_ROWS", 500)
+    monkeypatch.setattr(neural, "_BLOCK_ROWS", 500)
+
+    def fit_both(partitions):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", partitions)
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        with cached(splitting.model_rows(archive)) as rows, fitting.shared_training(rows, out) as training:
+            trees = training.forest(forest.ForestSettings(trees=5, max_depth=5))
+            (network,) = training.network(neural.NetworkSettings(max_passes=3)).shared_models.values()
+            return rows_of(trees.predict(rows), *HOUR_KEY, PREDICTED), network
+
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        in_one_task = fit_both(1)
+    finally:
+        # The tasks' gradients are now also added in two steps.
+        monkeypatch.setattr(neural, "_MAX_COLLECTED", 2)
+        in_many = fit_both(usual)
+    assert usual > 2 and in_many == in_one_task and len(in_many[1].withheld_losses) == 4
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
+def test_every_holiday_keeps_its_code_and_missing_sensors_get_pooled_medians(spark, out, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "_MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(skew, "SHARD_ROWS", broadcast_bytes)
+    feasts = [hour(at(i), holiday_name=f"Feast {i}", temp_celsius=float(i)) for i in range(300)]
+    no_sensor = [hour(at(i), station_id=2, temp_celsius=None) for i in range(20)]
+    with (
+        cached(splitting.model_rows(hours(spark, *feasts, *no_sensor))) as rows,
+        fitting.shared_training(rows, out) as training,
+    ):
+        examples = rows_of(training.examples.rows, "station_id", "holiday_code", "numbers")
+    assert [code for _, code, _ in examples] == [*range(2, 302), *[1] * 20]
+    assert {(numbers[0], len(numbers)) for station, _, numbers in examples if station == 2} == {(149.5, 19 + 1)}
+
+
+def test_a_shared_model_sees_only_the_rows_of_its_own_stations(spark, archive):
+    class OnlyStationTwo:
+        holidays = spark.createDataFrame([("None", 1)], "holiday_name string, holiday_code bigint")
+
+        def transform(self, rows):
+            assert rows_of(rows.select("station_id").distinct()) == [(2,)]
+            return rows.withColumn("relative_volume", F.lit(0.5))
+
+    schema = "station_id bigint, shards bigint, intercept double, shared_model string"
+    table = spark.createDataFrame([(1, 1, 10.0, None), (2, 1, 10.0, "half")], schema)
+    predicted = fitting.Models(table, {"half": OnlyStationTwo()}).predict(splitting.model_rows(archive))
+    assert set(rows_of(predicted, "station_id", PREDICTED)) == {(1, 10.0), (2, 5.0)}
 
 
 def test_backpropagation_matches_numerical_gradients():
     sizes, random = [neural._FIRST_HOLIDAY + 2, 5, 4, 1], np.random.default_rng(0)
     indicators = np.tile([NUMBER_COUNT, neural._FIRST_MONTH, neural._FIRST_HOLIDAY + 1], (9, 1))
     points = np.column_stack([random.normal(size=(9, NUMBER_COUNT)), indicators, random.normal(size=9)])
-    state = neural._initial_state(sizes).astype(float)
-    weights, direction = state[0].copy(), random.normal(size=state.shape[1]) * 1e-6
+    weights = neural._initial_weights(sizes).astype(float)
+    direction = random.normal(size=len(weights)) * 1e-6
 
     def loss(at_weights):
         output = neural._activations(neural._layers(at_weights, sizes), points[:, :-1])[-1]
-        return np.mean((output - points[:, -1:]) ** 2) / 2
+        return np.sum((output - points[:, -1:]) ** 2) / 2
 
-    neural._adam_step(state, sizes, points, learning_rate=0.0)
-    gradient = state[1] / neural._MOMENTUM_RATE
+    gradient = neural._gradient(neural._layers(weights, sizes), points)
     assert gradient @ direction == pytest.approx((loss(weights + direction) - loss(weights - direction)) / 2, rel=1e-5)
