@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from roadtally.llm.batches import flat_lists, small_batches, stack_lists
 from roadtally.llm.components import connected_components
 from roadtally.llm.expressions import text_or_empty
-from roadtally.llm.layout import filter_by_keys, join_spread, materialize, save, shuffle_partitions
+from roadtally.llm.layout import filter_by_keys, materialize, save, shuffle_partitions
 from roadtally.llm.partenum import BAND_MASK, PartEnum
 from roadtally.llm.words import lower_words, scramble
+from roadtally.operators.skew import join_spread
 from roadtally.settings import tuned
 from roadtally.sources.folders import scratch_folder
 

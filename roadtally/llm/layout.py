@@ -1,4 +1,4 @@
-"""How the corpus operators lay out their rows: interim tables, ordered shards and joins that bear hot keys."""
+"""How the corpus operators lay out their rows: interim tables, ordered shards and bounded broadcasts."""
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -51,15 +51,6 @@ def interim(rows: DataFrame, label: str) -> Iterator[DataFrame]:
         yield save(rows, path)
 
 
-def join_spread(rows: DataFrame, lookup: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
-    """Join rows, of which one key may hold any share, to an aggregate on that key.
-
-    Spark splits an oversized join partition only if both sides come straight from a shuffle. Coalescing
-    makes it forget that the aggregate is already partitioned by the key, so it does.
-    """
-    return rows.join(lookup.coalesce(max(shuffle_partitions(rows.sparkSession), 2)), keys, how)
-
-
 def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """Semi or anti join on the columns of ``keys``. If a count shows them to be few, ``rows`` are not shuffled."""
     with tuned(rows.sparkSession, {}):

@@ -41,10 +41,8 @@ def fit_quality_model(docs: DataFrame, data_dir: str) -> quality_classifier.Neig
 
 
 def pack_for_training(docs: DataFrame) -> DataFrame:
-    """Sequences of up to 2,048 ids with their checksums. Id 1 ends a document."""
-    pieces = packing.pack(docs, new_folder(docs.sparkSession, "sequences"), vocabulary_file(TOKENIZER), end_id=1)
-    checksum = ids_checksum("token_ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "token_ids")
+    """Sequences of up to 2,048 ids. Id 1 ends a document."""
+    return packing.pack(docs, new_folder(docs.sparkSession, "sequences"), vocabulary_file(TOKENIZER), end_id=1)
 
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +96,9 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents, and describe each piece as read back from its bucket."""
-    return pack_for_training(load(spark, data_dir, "documents")).drop("token_ids")
+    pieces = pack_for_training(load(spark, data_dir, "documents"))
+    checksum = ids_checksum("token_ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

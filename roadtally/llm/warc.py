@@ -27,7 +27,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from roadtally.llm.batches import PIECE_BYTES, bounds_of
 from roadtally.llm.expressions import text_or_empty
 from roadtally.llm.files import folder_uri, open_file, put_file
-from roadtally.llm.layout import interim, join_spread, save, shuffle_partitions
+from roadtally.llm.layout import interim, save, shuffle_partitions
+from roadtally.operators.skew import join_spread
 from roadtally.sources.tables import read_table
 
 # Fixed by the WARC 1.1 standard and by its Zstandard extension.
