@@ -13,8 +13,12 @@ from roadtally.sources import folders
 # Some 200 MB as a hash table of two 64-bit keys.
 MAX_BROADCAST_KEYS = 2_000_000
 
-# Once a table is written, nothing needs the shuffle files that led to it.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_WRITING = {
+    # Once a table is written, nothing needs the shuffle files that led to it.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work on a few megabytes of text at a time, so larger batches would only occupy memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "12m",
+}
 
 # monotonically_increasing_id() puts the partition above this many bits of row number.
 _ROW_BITS = 33
@@ -34,7 +38,7 @@ def share[T](spark: SparkSession, value: T) -> Callable[[], T]:
 def save(rows: DataFrame, path: str, partition_by: str | None = None, options: dict | None = None) -> DataFrame:
     """Write a new Parquet table and return a frame that reads it. An existing path is an error."""
     spark = rows.sparkSession
-    with tuned(spark, _FREE_SHUFFLES):
+    with tuned(spark, _WHILE_WRITING):
         rows.write.options(**(options or {})).parquet(path, partitionBy=partition_by, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
