@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from roadtally.llm.batches import bounds_of, cut_bytes, flat_bytes, flat_lists, text_pieces
 from roadtally.llm.expressions import text_or_empty
-from roadtally.llm.layout import share
+from roadtally.llm.layout import share, use_small_batches
 from roadtally.llm.tokenizing import ChunkEncoder, safe_cuts
 
 # The pieces within which byte-level vocabularies merge.
@@ -129,6 +129,7 @@ def text_encoder(vocabulary: Vocabulary) -> ChunkEncoder:
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add or replace ``token_ids``, the ids of each whole ``text``. A null text is empty. All rows stay."""
+    use_small_batches(docs.sparkSession)
     fetch_vocabulary = share(docs.sparkSession, vocabulary)
 
     @F.arrow_udf("array<int>")
@@ -146,6 +147,7 @@ def decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     It is null for a null list, and for a list with a null or an id beyond the vocabulary.
     """
+    use_small_batches(docs.sparkSession)
     tokens = pa.array(vocabulary.tokens, pa.large_binary())
 
     @F.arrow_udf("binary")
@@ -163,6 +165,7 @@ def apply_edits(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Places count from 0 and are clamped to the text. A null start appends, a null end inserts, a null
     replacement deletes, and null ids are an empty text. All rows stay.
     """
+    use_small_batches(docs.sparkSession)
     fetch_vocabulary = share(docs.sparkSession, vocabulary)
 
     @F.arrow_udf("array<int>")

@@ -48,7 +48,7 @@ class Settings:
     prior: float = 8.0
     prior_growth: float = 0.75
     shard_tokens: int = 1_000_000
-    block_bytes: int = 6 << 20
+    block_bytes: int = 7 << 20
 
     def __post_init__(self) -> None:
         if self.order < 2 or self.prior <= 0:

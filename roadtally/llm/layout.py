@@ -13,12 +13,10 @@ from roadtally.sources import folders
 # Some 200 MB as a hash table of two 64-bit keys.
 MAX_BROADCAST_KEYS = 2_000_000
 
-_WHILE_WRITING = {
-    # Once a table is written, nothing needs the shuffle files that led to it.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # Tasks work on a few megabytes of text at a time, so larger batches would only occupy memory.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "12m",
-}
+# Once a table is written, nothing needs the shuffle files that led to it.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # monotonically_increasing_id() puts the partition above this many bits of row number.
 _ROW_BITS = 33
@@ -29,6 +27,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
         return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send Python tasks 6 MB at a time instead of 64, unless the session has chosen a size itself.
+
+    A batch exists in several copies outside the heap. The setting stays, because frames run long after they are built.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "6m")
+
+
 def share[T](spark: SparkSession, value: T) -> Callable[[], T]:
     """Broadcast a value of bounded size together with its class. A task calls the result once to get it."""
     pickled = spark.sparkContext.broadcast(cloudpickle.dumps(value))
@@ -38,7 +45,8 @@ def share[T](spark: SparkSession, value: T) -> Callable[[], T]:
 def save(rows: DataFrame, path: str, partition_by: str | None = None, options: dict | None = None) -> DataFrame:
     """Write a new Parquet table and return a frame that reads it. An existing path is an error."""
     spark = rows.sparkSession
-    with tuned(spark, _WHILE_WRITING):
+    use_small_batches(spark)
+    with tuned(spark, _FREE_SHUFFLES):
         rows.write.options(**(options or {})).parquet(path, partitionBy=partition_by, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from roadtally.llm.batches import as_lists, flat_bytes, flat_lists, text_pieces
 from roadtally.llm.expressions import text_or_empty
-from roadtally.llm.layout import share
+from roadtally.llm.layout import share, use_small_batches
 from roadtally.llm.words import Words, lower_words
 
 NEIGHBOURS, THRESHOLD, UNDECIDED = 15, 0.7, 0.5
@@ -120,6 +120,7 @@ def keep_good(
 
 
 def _score(docs: DataFrame, model: NeighbourModel, neighbours: int) -> Column:
+    use_small_batches(docs.sparkSession)
     fetch_model = share(docs.sparkSession, model)
 
     @F.arrow_udf("double")
