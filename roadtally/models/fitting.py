@@ -63,8 +63,9 @@ class Models:
         parts = [additive.with_estimate(joined.where(owner.isNull()) if self.shared_models else joined)]
         for name, model in self.shared_models.items():
             own = model.transform(shared.with_shared_inputs(joined.where(owner == name), model.holidays))
-            parts.append(own.select(*joined.columns, F.expr("intercept * relative_volume AS estimate")))
-        rows = reduce(DataFrame.unionByName, (part.drop(*additive.WEIGHT_TYPES) for part in parts))
+            own = own.withColumn("estimate", F.expr("intercept * relative_volume"))
+            parts.append(own.drop("numbers", "holiday_code", "relative_volume"))
+        rows = reduce(DataFrame.union, (part.drop(*additive.WEIGHT_TYPES) for part in parts))
         return rows.withColumn(PREDICTED, F.greatest("estimate", F.lit(0.0)))
 
 

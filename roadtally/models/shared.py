@@ -62,7 +62,9 @@ def with_shared_inputs(joined: DataFrame, holidays: DataFrame) -> DataFrame:
 
     A reading stays null only if no station had it in training.
     """
-    coded = skew.lookup_join(joined, holidays, ["holiday_name"], ["station_id", "days_since_start"], "left")
+    # Joining on a copy of the name leaves the columns in their order.
+    named, codes = joined.withColumn("name", F.col("holiday_name")), holidays.withColumnRenamed("holiday_name", "name")
+    coded = skew.lookup_join(named, codes, ["name"], ["station_id", "days_since_start"], "left").drop("name")
     numbers = F.expr(f"array({', '.join(FILLED_INPUTS)}, log1p(intercept))")
     return coded.withColumns({"numbers": numbers, "holiday_code": F.expr("nvl(holiday_code, 0)")})
 

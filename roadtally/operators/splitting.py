@@ -82,7 +82,7 @@ def split_by_station(hours: DataFrame, shard_rows: int = skew.SHARD_ROWS) -> Dat
     rows = ordering.number_rows(hours, _station_months(hours), ["station_id", "month_start"], "date_time")
     name = _partition_name("row_position", "train_rows", "train_rows + validation_rows")
     rows = skew.with_shards(rows, "group_rows", shard_rows)
-    return rows.withColumn("partition_name", name).drop("month_start", "group_rows")
+    return rows.withColumn("partition_name", name).drop("month_start", "first_time", "group_rows")
 
 
 def cut_times(hours: DataFrame) -> DataFrame:

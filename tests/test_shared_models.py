@@ -115,8 +115,8 @@ def test_a_shared_model_sees_only_the_rows_of_its_own_stations(spark, archive):
             assert rows_of(rows.select("station_id").distinct()) == [(2,)]
             return rows.withColumn("relative_volume", F.lit(0.5))
 
-    schema = "station_id bigint, shards bigint, intercept double, shared_model string"
-    table = spark.createDataFrame([(1, 1, 10.0, None), (2, 1, 10.0, "half")], schema)
+    schema = "station_id bigint, shards bigint, intercept double, fill_values array<double>, shared_model string"
+    table = spark.createDataFrame([(1, 1, 10.0, None, None), (2, 1, 10.0, None, "half")], schema)
     predicted = fitting.Models(table, {"half": OnlyStationTwo()}).predict(splitting.model_rows(archive))
     assert set(rows_of(predicted, "station_id", PREDICTED)) == {(1, 10.0), (2, 5.0)}
 
