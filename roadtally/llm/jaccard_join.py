@@ -8,15 +8,19 @@
 4. Buckets are cut into blocks of bounded size. A task compares two blocks exactly and returns each member's
    number of links and smallest relative, never the pairs. Connected components follow from those.
 
+Counting links needs every two blocks of a bucket to meet. Classes alone do not: a first, linear pass
+connects a large group of near copies, and only the members left outside it are then compared with all.
+
 Shingles are compared by 64-bit hashes, and whole sets by 128-bit hashes.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtally.llm.batches import flat_lists, small_batches, stack_lists
@@ -34,11 +38,13 @@ _BLOCK_SHINGLES = 500_000
 _COLUMNS_AT_ONCE = 4096
 
 
-def similarity_classes(docs: DataFrame, shingle_words: int = 5, percent: int = 80, block_docs: int = 256) -> DataFrame:
+def similarity_classes(
+    docs: DataFrame, shingle_words: int = 5, percent: int = 80, count_links: bool = True, block_docs: int = 256
+) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of at least ``percent``, missing none.
 
-    Returns per ``doc_id``: ``n_shingles``, ``component_id`` (the smallest id reachable by links) and
-    ``n_links`` (the other documents that it is linked with, copies included).
+    Returns per ``doc_id``: ``n_shingles``, ``component_id`` (the smallest id reachable by links) and, with
+    ``count_links``, ``n_links`` (the other documents that it is linked with, copies included).
 
     Words lie between ASCII white space, with A-Z in lower case. A text with fewer words than a shingle is
     one shingle; a null or wordless text links with nothing. Rows that share an id are one document, and
@@ -61,14 +67,25 @@ def similarity_classes(docs: DataFrame, shingle_words: int = 5, percent: int = 8
         candidates = filter_by_keys(texts, probing.select(_ROW_KEY).distinct(), "semi")
         candidates = save(_one_per_id_in_all_partitions(candidates), f"{folder}/candidates")
         buckets = save(_buckets(_signatures(candidates, shingle_words, scheme), tallies, probing), f"{folder}/buckets")
-        links = save(_links(buckets, _sets(candidates, shingle_words), percent, block_docs), f"{folder}/links")
-        components = connected_components(links.select("doc_id", "relative"), folder)
-        return materialize(_label(members, classes, links, components), "similarity-classes")
+        entries = buckets.withColumn("bucket", F.explode("buckets"))
+        compare = partial(_links, sets=_sets(candidates, shingle_words), percent=percent)
+
+        blocks = _in_blocks(entries, block_docs).withColumn("open", F.col("blocks") if count_links else F.lit(1))
+        links = save(compare(blocks), f"{folder}/links")
+        components = connected_components(links.select("doc_id", "relative"), f"{folder}/components")
+        # Two blocks have always met.
+        if not count_links and (large := blocks.where("blocks > 2").select(*entries.columns)).count():
+            outsiders = save(_outsiders_first(large, components, block_docs), f"{folder}/outsiders")
+            edges = components.union(compare(outsiders).select("doc_id", "relative"))
+            components = connected_components(edges, f"{folder}/all-components")
+        labelled = _label(members, classes, links, components)
+        return materialize(labelled if count_links else labelled.drop("n_links"), "similarity-classes")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Keep the document with the smallest id of each class, and one of any rows with equal id and text."""
-    later = similarity_classes(docs, shingle_words, percent).where("doc_id != component_id").select("doc_id")
+    classes = similarity_classes(docs, shingle_words, percent, count_links=False)
+    later = classes.where("doc_id != component_id").select("doc_id")
     return docs.join(later, "doc_id", "anti").dropDuplicates(["doc_id", "text"]).select(docs["*"])
 
 
@@ -173,17 +190,40 @@ def _buckets(signatures: DataFrame, tallies: DataFrame, probing: DataFrame) -> D
     )
 
 
-def _links(buckets: DataFrame, sets: DataFrame, percent: int, block_docs: int) -> DataFrame:
-    """Send each block of a bucket to one task for itself and one for every other block."""
-    entries = buckets.withColumn("bucket", F.explode("buckets"))
-    load = F.greatest(F.count("*") / block_docs, F.sum("n_shingles") / _BLOCK_SHINGLES)
-    blocks = entries.groupBy("bucket").agg(F.when(F.count("*") > 1, F.ceil(load)).alias("blocks")).dropna()
+def _load(block_docs: int) -> Column:
+    """Aggregate: the shingles of a group, each document counting so many at least that a block holds ``block_docs``."""
+    return F.sum(F.greatest("n_shingles", F.lit(_BLOCK_SHINGLES // block_docs))).alias("load")
+
+
+def _in_blocks(entries: DataFrame, block_docs: int) -> DataFrame:
+    """Give the members of each bucket that has several their ``block``, one of its ``blocks``."""
+    blocks = F.when(F.count("*") > 1, F.ceil(_load(block_docs) / _BLOCK_SHINGLES))
+    sizes = entries.groupBy("bucket").agg(blocks.alias("blocks")).dropna()
+    return join_spread(entries, sizes, "bucket").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+
+
+def _outsiders_first(entries: DataFrame, components: DataFrame, block_docs: int) -> DataFrame:
+    """Blocks for buckets that are not yet one class. The ``open`` ones hold all members outside the largest class."""
+    labelled = entries.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
+    loads = labelled.groupBy("bucket", "component").agg(_load(block_docs))
+    sizes = loads.groupBy("bucket").agg(
+        F.expr("max(struct(load, component)).component AS largest"),
+        F.expr(f"ceil((sum(load) - max(load)) / {_BLOCK_SHINGLES}) AS open"),
+        F.expr(f"ceil(max(load) / {_BLOCK_SHINGLES}) AS settled"),
+    )
+    block = "if(component = largest, open + pmod(xxhash64(doc_id), settled), pmod(xxhash64(doc_id), open))"
+    placed = join_spread(labelled, sizes.where("open > 0"), "bucket")
+    return placed.selectExpr(*entries.columns, "open", "open + settled AS blocks", f"{block} AS block")
+
+
+def _links(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Each of a bucket's first ``open`` blocks meets all its blocks, and every block meets itself."""
+    others = "if(block < open, sequence(0, blocks - 1), array_append(sequence(0L, open - 1), block))"
     placed = (
-        join_spread(entries, blocks, "bucket")
-        .withColumn("earlier", F.filter("buckets", lambda bucket: bucket < F.col("bucket")))
+        blocks.withColumn("earlier", F.filter("buckets", lambda bucket: bucket < F.col("bucket")))
         .join(sets, "doc_id")
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("other", F.explode(F.expr(others)))
         .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
         .select("bucket", "left", "right", "block", "doc_id", "copies", "earlier", "shingles")
     )

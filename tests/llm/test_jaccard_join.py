@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from roadtally.llm import layout
+from roadtally.llm import jaccard_join, layout
 from roadtally.llm.components import connected_components
 from roadtally.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from roadtally.llm.partenum import BAND_MASK, PartEnum
@@ -63,7 +63,23 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, monkeypatch, width, p
     rows = planted_rows()
     odd_rows = [*rows[20:40], (None, rows[20][1]), (rows[21][0], "a shorter text under the same id")]
     docs = documents(spark, rows + odd_rows, clashing=["n_shingles", "text_hash", "bucket"])
-    assert bag(similarity_classes(docs, width, percent, block_docs)) == classes_by_all_pairs(rows, width, percent)
+    found = similarity_classes(docs, width, percent, block_docs=block_docs)
+    assert bag(found) == classes_by_all_pairs(rows, width, percent)
+
+
+def test_classes_alone_are_the_same_without_comparing_all_near_copies(spark, monkeypatch):
+    links, meetings = jaccard_join._links, []
+
+    def count_meetings(blocks, **options):
+        meetings.append(blocks.where("doc_id >= 1000").selectExpr("avg(if(block < open, blocks, open + 1))").first()[0])
+        return links(blocks, **options)
+
+    monkeypatch.setattr(jaccard_join, "_links", count_meetings)
+    rows = planted_rows() + [(1000 + n, f"{prose(9, 60)} {n}") for n in range(300)]
+    found = similarity_classes(documents(spark, rows), count_links=False, block_docs=3)
+    assert bag(found) == Counter(row[:3] for row in classes_by_all_pairs(rows, 5, 80))
+    # The 300 near copies fill 100 blocks, yet each takes part in about three meetings, all in the first pass.
+    assert meetings[0] < 5 and meetings[1] is None
 
 
 def test_one_document_of_each_class_stays_with_all_its_columns(spark):
