@@ -3,7 +3,8 @@
 import os
 import zlib
 from collections.abc import Callable, Iterator
-from itertools import batched, chain, pairwise
+from itertools import pairwise
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +22,10 @@ Encode = Callable[[pa.Array], pa.ListArray]
 Encoded = Iterator[tuple[pa.RecordBatch, pa.ListArray]]
 
 _MAX_REMEMBERED_BYTES = 32 << 20
-_CHUNKS_PER_CALL = 256
+
+# How byte-level vocabularies spell bytes: a visible Latin-1 character as itself, the others in order from U+0100.
+_IS_VISIBLE = np.array([chr(byte).isprintable() and byte != 0x20 for byte in range(256)])
+_BYTE_ALPHABET = np.where(_IS_VISIBLE, np.arange(256), 0xFF + np.cumsum(~_IS_VISIBLE)).astype("<u2")
 
 # The bytes with which a white-space character can begin in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -45,6 +49,12 @@ def safe_cuts(data: np.ndarray) -> np.ndarray:
     return cuts
 
 
+def are_single_words(chunks: pa.Array) -> list[bool]:
+    """True for letters after an optional space, which the split pattern leaves in one piece."""
+    matches = pc.match_substring_regex(chunks.cast(pa.large_string()), r"\A ?\p{L}+\z")
+    return matches.to_numpy(zero_copy_only=False).tolist()
+
+
 class ChunkEncoder:
     """Encode texts by cutting them safely and passing only chunks not met lately to ``encode_chunks``."""
 
@@ -130,30 +140,29 @@ def ids_checksum(token_ids: Column | str) -> Column:
 
 
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
-    splitter, vocabulary = tokenizer.pre_tokenizer, tokenizer.model
+    splitter = tokenizer.pre_tokenizer
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and all(tokenizer.token_to_id(letter) is not None for letter in splitter.alphabet())
-        and not any(getattr(vocabulary, mark, None) for mark in ("continuing_subword_prefix", "end_of_word_suffix"))
         and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
     )
 
 
 def _byte_level_chunks(tokenizer: Tokenizer) -> Encode:
-    """Many chunks go into one call. A token has a character per byte, so lengths tell where each chunk ends."""
-    vocabulary = tokenizer.get_vocab()
-    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-    token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-
-    def encode(words: tuple[str, ...]) -> list[int]:
-        return tokenizer.encode_batch_fast([list(words)], is_pretokenized=True, add_special_tokens=False)[0].ids
+    """A single word needs no splitting and goes straight to the tokenizer's model, which takes half the time."""
+    merge, id_of = tokenizer.model.tokenize, attrgetter("id")
 
     def encode_chunks(chunks: pa.Array) -> pa.ListArray:
-        words = chunks.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-        ids = np.fromiter(chain.from_iterable(map(encode, batched(words, _CHUNKS_PER_CALL))), np.int32)
-        return as_lists(ids, np.searchsorted(bounds_of(token_bytes[ids]), flat_bytes(chunks)[1]))
+        data, bounds = flat_bytes(chunks)
+        spelled, ids, ends = _BYTE_ALPHABET[data].tobytes().decode("utf-16-le"), [], [0]
+        for (start, end), is_word in zip(pairwise(bounds.tolist()), are_single_words(chunks), strict=True):
+            if is_word:
+                ids += map(id_of, merge(spelled[start:end]))
+            else:
+                ids += tokenizer.encode(data[start:end].tobytes().decode(), add_special_tokens=False).ids
+            ends.append(len(ids))
+        return as_lists(np.array(ids, np.int32), np.array(ends))
 
     return encode_chunks
