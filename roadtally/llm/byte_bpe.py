@@ -12,14 +12,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, pre_tokenizers
 
 from roadtally.llm.batches import bounds_of, cut_bytes, flat_bytes, flat_lists, text_pieces
 from roadtally.llm.expressions import text_or_empty
 from roadtally.llm.layout import share, use_small_batches
-from roadtally.llm.tokenizing import ChunkEncoder, safe_cuts
+from roadtally.llm.tokenizing import ChunkEncoder, are_single_words, safe_cuts
 
 # The pieces within which byte-level vocabularies merge.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -78,6 +79,11 @@ class PrefixTable:
         self.vocabulary = vocabulary
         self._piece, self._last = b"", []
         self._verdicts: dict[tuple[int, int], bool] = {}
+        # This engine agrees with tiktoken's on which characters are letters; Python's have other Unicode versions.
+        self._splitter = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated")
+
+    def encode_text(self, text: str) -> list[int]:
+        return [token for piece, _ in self._splitter.pre_tokenize_str(text) for token in self.encode(piece.encode())]
 
     def encode(self, piece: bytes) -> list[int]:
         last, tokens = self._last, self.vocabulary.tokens
@@ -117,12 +123,16 @@ class PrefixTable:
 
 def text_encoder(vocabulary: Vocabulary) -> ChunkEncoder:
     """Encode arrays of texts. New chunks are taken in sorted order, so each mostly appends to the table before it."""
-    table, split = PrefixTable(vocabulary), regex.compile(SPLIT_PATTERN).findall
+    table = PrefixTable(vocabulary)
 
     def encode_chunks(chunks: pa.Array) -> pa.ListArray:
-        words = chunks.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-        ids = {word: [i for piece in split(word) for i in table.encode(piece.encode())] for word in sorted(words)}
-        return pa.array([ids[word] for word in words], _ID_LISTS)
+        order = pc.sort_indices(chunks)
+        ascending = chunks.take(order)
+        ids = [
+            table.encode(chunk) if is_word else table.encode_text(chunk.decode())
+            for chunk, is_word in zip(ascending.to_numpy(zero_copy_only=False), are_single_words(ascending), strict=True)
+        ]
+        return pa.array(ids, _ID_LISTS).take(pc.sort_indices(order))
 
     return ChunkEncoder(encode_chunks)
 
@@ -199,7 +209,6 @@ def _edit(
     # A cut depends on one byte before it and two after it, so these two hold whatever the edit brings.
     cuts = np.flatnonzero(safe_cuts(np.frombuffer(data, np.uint8)))
     left, right = cuts[cuts < start - 1].max(initial=0), cuts[cuts > end].min(initial=len(data))
-    window = data[left:start].decode() + replacement + data[end:right].decode()
-    fresh = [token for piece in regex.findall(SPLIT_PATTERN, window) for token in table.encode(piece.encode())]
+    fresh = table.encode_text(data[left:start].decode() + replacement + data[end:right].decode())
     before, after = np.searchsorted(bounds_of([len(token) for token in spelled]), [left, right])
     return np.array(ids[:before] + fresh + ids[after:], np.int32)

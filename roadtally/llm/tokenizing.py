@@ -151,7 +151,7 @@ def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
 
 
 def _byte_level_chunks(tokenizer: Tokenizer) -> Encode:
-    """A single word needs no splitting and goes straight to the tokenizer's model, which takes half the time."""
+    """A single word needs no splitting and goes straight to the tokenizer's model."""
     merge, id_of = tokenizer.model.tokenize, attrgetter("id")
 
     def encode_chunks(chunks: pa.Array) -> pa.ListArray:

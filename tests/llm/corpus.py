@@ -46,6 +46,8 @@ def awkward_texts(count):
     """Random mixtures of everything at which a tokenizer's split pattern might or might not cut."""
     rng = random.Random(count)
     pieces = [*"  \n\t''.!aZ19é漢😀—\xa0\x85\x1c\u2003\u3000\u0301²_", "s", "ll", "re", " the", "ing", "\r\n"]
+    # A letter that only the newest Unicode versions know.
+    pieces.append("\U000323b0")
     return ["".join(rng.choices(pieces, k=n % 25)) for n in range(count)]
 
 
