@@ -27,6 +27,7 @@ class ForestSettings:
 FAST_FOREST = ForestSettings(trees=60)
 
 _DEEPEST_IN_MLLIB = 30
+_STATISTICS_MB_PER_TASK = 64
 
 # Labels are multiples of a power of two, so that their sums, and hence the trees, never depend on task order.
 _LABEL_STEPS = 4096
@@ -52,6 +53,7 @@ class Forest:
             minInstancesPerNode=settings.min_leaf_rows,
             featureSubsetStrategy=str(settings.input_share),
             seed=SEED,
+            maxMemoryInMB=_STATISTICS_MB_PER_TASK,
             predictionCol="relative_volume",
         )
         return cls(learner.fit(points), examples.holidays)
