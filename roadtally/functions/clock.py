@@ -62,11 +62,6 @@ def minute_text(time: Column) -> Column:
     return F.substring(time.cast("string"), 1, 16)
 
 
-def epoch_seconds(time: Column) -> Column:
-    """Whole seconds since the clock showed 1970-01-01 00:00."""
-    return (time - F.lit("1970-01-01").cast("timestamp_ntz")).cast("bigint")
-
-
 def hour_of_week(time: Column) -> Column:
     """0 for Monday 00:00 up to 167 for Sunday 23:00."""
     return F.weekday(time) * 24 + F.hour(time)

@@ -75,6 +75,11 @@ class LiveHours:
         stored = self.hours.upsert(changes.withColumn("load_id", F.lit(load_id)), version)
         self.quarantine.upsert(cleaning.conflicting_timestamps(stored), version)
 
+    def load_next(self, raw: DataFrame, load_id: int) -> None:
+        """Take in raw rows as a new version, after completing one that was interrupted."""
+        for version in range(self.quarantine.next_version(), self.reports.next_version() + 1):
+            self.load(raw, version, load_id)
+
     def read(self) -> DataFrame:
         return self.hours.read().select(*HOUR_COLUMNS)
 
@@ -97,7 +102,7 @@ def load_by_year(raw: DataFrame, output: str) -> DataFrame:
         for load_year, _ in sorted(yearly_rows(received) - finished):
             start, end = (F.lit(f"{y:04d}-01-01").cast("timestamp_ntz") for y in (load_year, load_year + 1))
             rows = raw.where((F.col("received_at") >= start) & (F.col("received_at") < end))
-            live.load(rows, live.reports.next_version(), load_year)
+            live.load_next(rows, load_year)
             loads.upsert(received.where(F.col("load_year") == load_year))
     return _load_effects(loads.read(), live.hours.changes.read())
 

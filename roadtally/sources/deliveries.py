@@ -82,7 +82,8 @@ def open_deliveries(spark: SparkSession, folder: str, station_id: int | None = N
     is_small = F.col("_metadata.file_size") * ratio <= _WHOLE_FILE_BYTES
 
     whole = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    small = whole.where(is_small).select(path, _lines_of("value").alias("lines")).withColumn("header", F.get("lines", 0))
+    small = whole.where(is_small).select(path, _lines_of("value").alias("lines"))
+    small = small.withColumn("header", F.get("lines", 0))
     large = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(~is_small)
     large = large.select(
         path,
@@ -122,7 +123,7 @@ def _listing(scan: DataFrame) -> DataFrame:
 
 
 def _judge(files: DataFrame, station_id: int | None) -> DataFrame:
-    """From ``file_path`` and ``header``: whose file it is, whether it is accepted, and the ``places`` of its columns."""
+    """From ``file_path`` and ``header``: the file's station and status, and the ``places`` of its columns."""
     name = F.url_decode(F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B")))
 
     def number_in_name(label: str) -> Column:
