@@ -128,10 +128,8 @@ def text_encoder(vocabulary: Vocabulary) -> ChunkEncoder:
     def encode_chunks(chunks: pa.Array) -> pa.ListArray:
         order = pc.sort_indices(chunks)
         ascending = chunks.take(order)
-        ids = [
-            table.encode(chunk) if is_word else table.encode_text(chunk.decode())
-            for chunk, is_word in zip(ascending.to_numpy(zero_copy_only=False), are_single_words(ascending), strict=True)
-        ]
+        marked = zip(ascending.to_numpy(zero_copy_only=False), are_single_words(ascending), strict=True)
+        ids = [table.encode(chunk) if is_word else table.encode_text(chunk.decode()) for chunk, is_word in marked]
         return pa.array(ids, _ID_LISTS).take(pc.sort_indices(order))
 
     return ChunkEncoder(encode_chunks)

@@ -48,15 +48,12 @@ class MinHasher:
                 folded = folded.bitwiseOR(F.shiftright(difference, shift))
             return F.bit_count(folded.bitwiseAND(lowest_bits))
 
-        def add_word(total: Column, word: Column) -> Column:
-            digits = (F.substring(side, word * _WORD_DIGITS + 1, _WORD_DIGITS) for side in (left, right))
-            one, other = (F.conv(part, 16, 10).cast("bigint") for part in digits)
-            return total + let(one.bitwiseXOR(other), unequal_bins)
+        def corrected(unequal: Column) -> Column:
+            if_unrelated = self.bins * (1 - 2.0**-self.bits)
+            return F.when(unequal > if_unrelated, 0.0).otherwise(1 - unequal / if_unrelated)
 
-        unrelated = self.bins * (1 - 2.0**-self.bits)
-        return F.aggregate(
-            self._words(), F.lit(0), add_word, lambda n: F.when(n > unrelated, 0.0).otherwise(1 - n / unrelated)
-        )
+        differences = F.zip_with(let(left, self._unpack), let(right, self._unpack), lambda a, b: a.bitwiseXOR(b))
+        return F.aggregate(differences, F.lit(0), lambda total, word: total + unequal_bins(word), corrected)
 
     def _bin_minima(self, hashes: Column) -> Column:
         """The least hash in each bin, or null. The top bits name the bin, so one sort lines all bins up.
@@ -97,6 +94,12 @@ class MinHasher:
 
         return F.lower(F.concat_ws("", F.transform(self._words(), digits)))
 
+    def _unpack(self, fingerprint: Column) -> Column:
+        def number(word: Column) -> Column:
+            return F.conv(F.substring(fingerprint, word * _WORD_DIGITS + 1, _WORD_DIGITS), 16, 10).cast("bigint")
+
+        return F.transform(self._words(), number)
+
     def _words(self) -> Column:
         return F.sequence(F.lit(0), F.lit(self.bins * self.bits // _WORD_BITS - 1))
 

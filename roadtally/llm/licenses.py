@@ -25,10 +25,10 @@ def scan_licenses(
 ) -> DataFrame:
     """Compare every ``text`` with the (licence, text) ``templates``.
 
-    Adds ``matches``, each licence that reaches ``threshold`` with its best coefficient, strongest first and
-    ties by name, and the first of them as ``license`` and ``dice``. Without a match, as for null and empty
-    texts, the list is empty and the other two are null. Each row is scanned alone and whole, so repeated
-    rows stay. Columns named like a result are replaced.
+    A passage matches its closest templates if they reach ``threshold``. Adds ``matches``, each licence with
+    its best coefficient, strongest first and ties by name, and the first of them as ``license`` and ``dice``.
+    Without a match, as for null and empty texts, the list is empty and the other two are null. Each row is
+    scanned alone and whole, so repeated rows stay. Columns named like a result are replaced.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -58,6 +58,10 @@ class _Matcher:
     def _is_known(self, bigram: Column) -> Column:
         return bigram.isin(self.known_bigrams)
 
+    def _closest(self, measured: Column) -> Column:
+        bar = F.greatest(F.array_max(measured["dice"]), F.lit(self.threshold))
+        return let(bar, lambda least: F.filter(measured, lambda match: match["dice"] >= least))
+
     def _in_stretches(self, bigrams: Column) -> Column:
         def compare(places: Column) -> Column:
             def edges(step: int) -> Column:
@@ -87,8 +91,7 @@ class _Matcher:
                 value = dice(F.size(F.array_intersect(known, template["bigrams"])), F.size(template["bigrams"]))
                 return F.struct(template["license"].alias("license"), value.alias("dice"))
 
-            measured = F.transform(F.filter(self.templates, could_match), measure)
-            matches = F.filter(measured, lambda match: match["dice"] >= self.threshold)
+            matches = let(F.transform(F.filter(self.templates, could_match), measure), self._closest)
             return F.when(dice(F.size(known), F.size(known)) >= self.threshold, matches).otherwise(F.array())
 
         return let(

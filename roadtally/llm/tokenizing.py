@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from roadtally.llm.batches import as_lists, bounds_of, cut_bytes, flat_bytes, flat_lists, small_batches
+from roadtally.llm.batches import as_lists, cut_bytes, flat_bytes, flat_lists, small_batches
 from roadtally.llm.expressions import text_or_empty
 from roadtally.llm.layout import in_ordered_shards
 

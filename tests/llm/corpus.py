@@ -65,7 +65,7 @@ ODD_TEXTS = [
 ]
 
 # Ids that are null, repeated, negative and too large for a double.
-ODD_ROWS = [*enumerate(ODD_TEXTS), (None, "no id"), (3, "a"), (3, "b"), (-5, "below"), (2**62 + 1, "far"), (2**62, "up")]
+ODD_ROWS = [*enumerate(ODD_TEXTS), (None, "no id"), (3, "a"), (3, "b"), (-5, "low"), (2**62 + 1, "far"), (2**62, "up")]
 
 
 def in_id_order(rows):

@@ -29,7 +29,8 @@ def expected_ids(vocabulary):
 @pytest.mark.parametrize("name", [RANKS, "byte_bpe_multi_50k.tiktoken"])
 def test_ids_equal_those_of_tiktoken(name):
     vocabulary, rng = Vocabulary.from_file(vocabulary_file(name)), random.Random(0)
-    glued = [b"".join(t.strip() for t in rng.choices(vocabulary.tokens, k=4)).decode(errors="ignore") for _ in range(5000)]
+    tokens = [token.strip() for token in vocabulary.tokens]
+    glued = [b"".join(rng.choices(tokens, k=4)).decode(errors="ignore") for _ in range(5000)]
     texts = awkward_texts(3000) + glued + [mark * n for mark in "a0-=. \n*é" for n in range(1, 140)]
     expected = map(tiktoken_for(vocabulary).encode_ordinary, texts)
     assert text_encoder(vocabulary)(pa.array(texts)).to_pylist() == list(expected)
@@ -51,11 +52,13 @@ def test_odd_rows_survive_the_round_trip(spark, vocabulary, expected_ids):
 
 def test_lists_that_name_no_tokens_decode_to_null(spark, vocabulary):
     lists = spark.createDataFrame([(None,), ([],), ([64, None],), ([-1],), ([10**6],), ([64],)], "token_ids array<int>")
-    assert [row.decoded for row in decode(lists.coalesce(1), vocabulary).collect()] == [None, b"", None, None, None, b"a"]
+    decoded = [row.decoded for row in decode(lists.coalesce(1), vocabulary).collect()]
+    assert decoded == [None, b"", None, None, None, b"a"]
 
 
 def test_edits_give_the_ids_of_the_whole_new_text(spark, vocabulary, expected_ids):
-    rng, rows = random.Random(1), [(None, None, None, "new", "new"), (expected_ids("walk"), None, None, "ing", "walking")]
+    rng = random.Random(1)
+    rows = [(None, None, None, "new", "new"), (expected_ids("walk"), None, None, "ing", "walking")]
     for text, other in zip(awkward_texts(2000), awkward_texts(2000)[::-1], strict=True):
         start = rng.randrange(len(text) + 3)
         end, new = start + rng.randrange(4), other[: rng.randrange(4)]
@@ -73,7 +76,8 @@ def test_ranks_that_no_merges_could_have_made_are_refused():
 def test_the_query_digests_ids_and_decoded_bytes(spark, data_dir, expected_ids):
     def digests(doc_id, text):
         ids = expected_ids(text or "")
-        return doc_id, len(ids), *(hashlib.sha256(s.encode()).hexdigest() for s in (" ".join(map(str, ids)), text or ""))
+        digested = " ".join(map(str, ids)), text or ""
+        return doc_id, len(ids), *(hashlib.sha256(part.encode()).hexdigest() for part in digested)
 
     rows = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text").collect()
     assert bag(byte_bpe_round_trip(spark, data_dir)) == Counter(digests(*row) for row in rows)

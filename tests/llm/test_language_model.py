@@ -65,7 +65,7 @@ def test_a_mapped_trie_finds_exactly_its_paths_and_is_compact(tmp_path):
     grams, questions = np.unique(rng.zipf(1.3, (3, 20_000)) % 500, axis=1), rng.zipf(1.3, (3, 5000)) % 600
     starts = list(ngram_trie.node_starts(grams))
     codes = [[rng.integers(1, 256, len(level), np.uint8)] for level in starts]
-    stored = {tuple(grams[: n + 1, at]): code for n in range(3) for at, code in zip(starts[n], codes[n][0], strict=True)}
+    stored = {tuple(grams[: n + 1, at]): c for n in range(3) for at, c in zip(starts[n], codes[n][0], strict=True)}
     path = tmp_path / "trie"
     path.write_bytes(ngram_trie.serialise(grams, codes))
     found = ngram_trie.Trie(pa.memory_map(str(path))).codes_along(questions)

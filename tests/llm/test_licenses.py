@@ -21,8 +21,9 @@ def matches_without_pruning(text, threshold):
     stretches = [whole[found.start() : found.end()] for found in re.finditer(r"x(\.{0,6}x)*", marks)]
     best = {}
     for passage in map(set, [*map(bigrams, text.split("\n")), *stretches]):
-        for name, own in templates:
-            best[name] = max(best.get(name, 0), 2 * len(passage & own) / (len(passage) + len(own)))
+        measured = [(2 * len(passage & own) / (len(passage) + len(own)), name) for name, own in templates]
+        closest, _ = max(measured)
+        best |= {name: max(best.get(name, 0), dice) for dice, name in measured if dice == closest}
     return sorted(((name, dice) for name, dice in best.items() if dice >= threshold), key=lambda m: (-m[1], m[0]))
 
 
@@ -62,4 +63,5 @@ def test_the_query_finds_exactly_the_documents_with_a_notice(spark, data_dir):
     rows = document_licenses(spark, data_dir).join(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id")
     assert rows.where("license IS NOT NULL").count() > 0
     for row in rows.collect():
-        assert row.license in ([name for words, name in notices.items() if words in (row.text or "")] or [None])
+        expected = sorted(name for words, name in notices.items() if words in (row.text or ""))
+        assert row.all_licenses == ",".join(expected) and row.license in (expected or [None])

@@ -42,7 +42,7 @@ def test_each_rule_catches_its_own_kind_of_junk(spark):
         ("symbols",): " ".join(word + "#" if len(word) > 4 else word for word in words),
         ("capitals",): clean.upper(),
         ("stop_words",): " ".join(word for word in words if len(word) > 4),
-        ("duplicate_lines",): clean + "\nmenu\nhome\nlogin\nmenu\nlogin\nhome\nhome\nmenu\nmenu\nlogin\nlogin\nmenu\nhome",
+        ("duplicate_lines",): "\n".join([clean, *(f"menu{n}" for n in "1231322113312")]),
         ("bullet_lines",): "\n".join(f" - {line}" for line in lines),
         ("ellipsis_lines",): "\n".join(f"{line} ... \r" for line in lines),
     }

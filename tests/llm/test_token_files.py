@@ -52,8 +52,8 @@ def test_other_tokenizers_get_whole_texts():
     assert tokenizing.library_encoder(Path(path).read_text())(pa.array([text])).to_pylist() == [expected]
 
 
-@pytest.mark.parametrize(("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
-def test_files_hold_the_ids_in_order_with_the_chosen_layout(spark, out, tokenizer_path, library_ids, encoding, stored_as):
+@pytest.mark.parametrize(("encoding", "codec"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
+def test_files_hold_the_ids_in_order_with_the_chosen_layout(spark, out, tokenizer_path, library_ids, encoding, codec):
     rows = ODD_ROWS + [(n, prose(n, 200)) for n in range(100, 500)]
     layout = FileLayout(encoding, row_group_bytes=30_000, page_rows=16)
     write_token_files(documents(spark, rows, clashing=["shard", "start"]), out, tokenizer_path, 0, layout, shards=3)
@@ -64,7 +64,7 @@ def test_files_hold_the_ids_in_order_with_the_chosen_layout(spark, out, tokenize
     assert [tuple(ids) for file in files for ids in file.read()["token_ids"].to_pylist()] == [e[3] for e in expected]
     assert len(files) == 3 and all(file.num_row_groups > 1 for file in files)
     doc_ids, *_, tokens = map(files[1].metadata.row_group(0).column, range(5))
-    assert stored_as in tokens.encodings and tokens.has_offset_index and doc_ids.has_column_index
+    assert codec in tokens.encodings and tokens.has_offset_index and doc_ids.has_column_index
 
     plan = plan_of(stored.where("doc_id = 123").select("start"))
     assert "EqualTo(doc_id,123)" in plan and "token_ids" not in plan

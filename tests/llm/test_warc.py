@@ -31,7 +31,8 @@ def test_payloads_come_back_and_equal_ones_are_revisited(spark, out):
         payload, is_revisit = (html or "").encode(), page_id in (51, 52)
         address = "http://example.org/a%20b%0D%0AX:%20%C3%A9" if url else "about:blank"
         kind = ("revisit", 50) if is_revisit else ("response", None)
-        return page_id, address, *kind, len(payload), hashlib.sha256(payload).hexdigest(), None if is_revisit else payload
+        stored = None if is_revisit else payload
+        return page_id, address, *kind, len(payload), hashlib.sha256(payload).hexdigest(), stored
 
     assert bag(records) == Counter(expected(*row) for row in rows)
 
