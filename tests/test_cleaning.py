@@ -94,7 +94,7 @@ def test_yearly_loads_resume_after_a_stop_and_ignore_rows_loaded_before(spark, o
         (2025, 1, 1, 8),
     ]
     live = archive.LiveHours(spark, out)
-    assert live.reports.versions() == [0, 1, 2]
+    assert live.reports.next_version() == 3
 
     live.load(raw, version=3, load_id=2026)
     assert_same(live.read(), cleaning.clean(raw))

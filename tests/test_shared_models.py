@@ -19,6 +19,8 @@ from roadtally.sources.tables import cached
 from tests.awkward_tables import awkward_requests
 from tests.support import assert_same, at, frame, hour, hours, rhythmic_hours, rows_of
 
+SHALLOW = fitting.settings_for(fast=True, max_depth=8)
+
 
 @pytest.fixture(scope="module")
 def archive(spark):
@@ -34,7 +36,7 @@ def archive(spark):
 
 @pytest.mark.parametrize("name", [catalog.FOREST, catalog.NEURAL_NETWORK])
 def test_a_shared_model_learns_from_training_hours_only_and_reloads(spark, archive, name, out):
-    predictions = experiments.validate_model(archive, name, out, fitting.FAST)
+    predictions = experiments.validate_model(archive, name, out, SHALLOW)
     baseline = experiments.validate_model(archive, catalog.GLOBAL_MEDIAN, f"{out}-median")
     errors, baseline_errors = (evaluation.measure(table, []).first() for table in (predictions, baseline))
     assert errors.observations == baseline_errors.observations
@@ -46,7 +48,7 @@ def test_a_shared_model_learns_from_training_hours_only_and_reloads(spark, archi
     altered = splitting.split_by_station(archive).withColumn(
         "traffic_volume", F.when(in_partition(TRAIN), F.col("traffic_volume")).otherwise(123_456)
     )
-    again = experiments.validate_model(altered, name, f"{out}-altered", fitting.FAST)
+    again = experiments.validate_model(altered, name, f"{out}-altered", SHALLOW)
     assert_same(again.select(*predictions.columns), predictions)
 
     saved = store.load_models(spark, f"{out}/models")
