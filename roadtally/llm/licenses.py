@@ -1,8 +1,12 @@
 """Find licence texts and notices by the Dice coefficient of their word bigrams.
 
-A notice is usually a small part of its document, so passages are compared: every line, and every stretch
-of text that is dense in the templates' bigrams, wherever its lines break. The templates are constants of
-the plan, and the job is a single scan without a join, a shuffle or Python.
+A notice is usually a small part of its document, so three kinds of passage are compared:
+
+- every line;
+- every stretch of text that is dense in the templates' bigrams, wherever its lines break;
+- every span that opens and closes as a template does, which parts licences that directly follow each other.
+
+The templates are constants of the plan, and the job is a single scan without a join, a shuffle or Python.
 """
 
 import json
@@ -17,7 +21,10 @@ from roadtally.llm.license_texts import TEMPLATES
 
 # A stretch ends where more than this many bigrams in a row belong to no template.
 _MAX_GAP = 6
+# A span may be so many times as long as its template.
+_MAX_SPAN_RATIO = 2
 _TERM = r"[\p{L}\p{N}]+"
+_TEMPLATE_TYPE = "struct<license string, bigrams array<bigint>, opening bigint, closing bigint, reach int>"
 
 
 def scan_licenses(
@@ -49,11 +56,16 @@ class _Matcher:
 
     templates: Column
     known_bigrams: list[int]
+    openings: list[int]
     threshold: float
 
     def in_document(self, lines: Column) -> Column:
-        by_line = F.flatten(F.transform(lines, lambda words: self._in_passage(_bigrams(words))))
-        return F.concat(by_line, let(let(F.flatten(lines), _bigrams), self._in_stretches))
+        by_line = F.flatten(F.transform(lines, lambda words: self._in_passage(_bigrams(words), self.templates)))
+        return F.concat(by_line, let(let(F.flatten(lines), _bigrams), self._across_lines))
+
+    def _across_lines(self, bigrams: Column) -> Column:
+        known = F.filter(one_to(F.size(bigrams)), lambda at: self._is_known(F.get(bigrams, at - 1)))
+        return let(known, lambda places: F.concat(self._in_stretches(bigrams, places), self._in_spans(bigrams, places)))
 
     def _is_known(self, bigram: Column) -> Column:
         return bigram.isin(self.known_bigrams)
@@ -62,21 +74,35 @@ class _Matcher:
         bar = F.greatest(F.array_max(measured["dice"]), F.lit(self.threshold))
         return let(bar, lambda least: F.filter(measured, lambda match: match["dice"] >= least))
 
-    def _in_stretches(self, bigrams: Column) -> Column:
-        def compare(places: Column) -> Column:
-            def edges(step: int) -> Column:
-                return F.filter(
-                    places, lambda at, n: F.coalesce(F.abs(F.get(places, n + step) - at) > _MAX_GAP + 1, F.lit(True))
+    def _in_stretches(self, bigrams: Column, places: Column) -> Column:
+        def edges(step: int) -> Column:
+            return F.filter(
+                places, lambda at, n: F.coalesce(F.abs(F.get(places, n + step) - at) > _MAX_GAP + 1, F.lit(True))
+            )
+
+        def compare(first: Column, last: Column) -> Column:
+            return self._in_passage(F.slice(bigrams, first, last - first + 1), self.templates)
+
+        return F.flatten(F.zip_with(edges(-1), edges(1), compare))
+
+    def _in_spans(self, bigrams: Column, places: Column) -> Column:
+        """Spans that open at one place compete with each other, so the work is linear in the length of the text."""
+
+        def opening_at(first: Column) -> Column:
+            def compare(template: Column) -> Column:
+                lengths = F.filter(
+                    one_to(template["reach"]), lambda n: F.get(bigrams, first + n - 2) == template["closing"]
                 )
+                spans = F.transform(lengths, lambda n: F.slice(bigrams, first, n))
+                return F.flatten(F.transform(spans, lambda span: self._in_passage(span, F.array(template))))
 
-            return F.zip_with(
-                edges(-1), edges(1), lambda first, last: self._in_passage(F.slice(bigrams, first, last - first + 1))
-            )
+            rivals = F.filter(self.templates, lambda template: template["opening"] == F.get(bigrams, first - 1))
+            return let(F.flatten(F.transform(rivals, compare)), self._closest)
 
-        known_places = F.filter(one_to(F.size(bigrams)), lambda at: self._is_known(F.get(bigrams, at - 1)))
-        return F.flatten(let(known_places, compare))
+        firsts = F.filter(places, lambda at: F.get(bigrams, at - 1).isin(self.openings))
+        return F.flatten(F.transform(firsts, opening_at))
 
-    def _in_passage(self, passage: Column) -> Column:
+    def _in_passage(self, passage: Column, templates: Column) -> Column:
         """Sizes bound the coefficient: an overlap exceeds neither the template nor the passage's known bigrams."""
 
         def compare(size: Column, known: Column) -> Column:
@@ -91,7 +117,7 @@ class _Matcher:
                 value = dice(F.size(F.array_intersect(known, template["bigrams"])), F.size(template["bigrams"]))
                 return F.struct(template["license"].alias("license"), value.alias("dice"))
 
-            matches = let(F.transform(F.filter(self.templates, could_match), measure), self._closest)
+            matches = let(F.transform(F.filter(templates, could_match), measure), self._closest)
             return F.when(dice(F.size(known), F.size(known)) >= self.threshold, matches).otherwise(F.array())
 
         return let(
@@ -105,12 +131,20 @@ def _compile(spark: SparkSession, templates: Sequence[tuple[str, str]], threshol
 
     def digest(template: Column) -> Column:
         bigrams = let(F.flatten(_normalised_lines(template[1])), _bigrams)
-        return F.struct(template[0].alias("license"), F.array_distinct(bigrams).alias("bigrams"))
+        return F.struct(
+            template[0].alias("license"),
+            F.array_distinct(bigrams).alias("bigrams"),
+            F.get(bigrams, 0).alias("opening"),
+            F.try_element_at(bigrams, F.lit(-1)).alias("closing"),
+            (F.size(bigrams) * _MAX_SPAN_RATIO).alias("reach"),
+        )
 
     texts = F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")
     table = spark.range(1).select(F.to_json(F.transform(texts, digest))).first()[0]
-    known = sorted({bigram for template in json.loads(table) for bigram in template["bigrams"]})
-    return _Matcher(F.from_json(F.lit(table), "array<struct<license string, bigrams array<bigint>>>"), known, threshold)
+    digests = json.loads(table)
+    known = sorted({bigram for template in digests for bigram in template["bigrams"]})
+    openings = sorted({template["opening"] for template in digests if template["bigrams"]})
+    return _Matcher(F.from_json(F.lit(table), f"array<{_TEMPLATE_TYPE}>"), known, openings, threshold)
 
 
 def _normalised_lines(text: Column) -> Column:

@@ -1,6 +1,6 @@
 import re
 import textwrap
-from itertools import pairwise
+from itertools import pairwise, permutations
 
 import pytest
 
@@ -14,14 +14,23 @@ def bigrams(text):
     return list(pairwise(re.findall(r"[^\W_]+", text.lower().replace("https:", "http:"))))
 
 
+def dice_of(passage, template):
+    return 2 * len(set(passage) & set(template)) / (len(set(passage)) + len(set(template)))
+
+
 def matches_without_pruning(text, threshold):
-    templates = [(name, set(bigrams(template))) for name, template in TEMPLATES]
+    templates = [(name, bigrams(template)) for name, template in TEMPLATES]
     known, whole = set().union(*(own for _, own in templates)), bigrams(text)
     marks = "".join("x" if bigram in known else "." for bigram in whole)
     stretches = [whole[found.start() : found.end()] for found in re.finditer(r"x(\.{0,6}x)*", marks)]
+    passages = [*map(bigrams, text.split("\n")), *stretches]
+    contests = [[(dice_of(passage, own), name) for name, own in templates] for passage in passages]
+    for first, opening in enumerate(whole):
+        rivals = [(name, own, whole[first : first + 2 * len(own)]) for name, own in templates if own[0] == opening]
+        spans = [(name, own, ahead[: n + 1]) for name, own, ahead in rivals for n in range(len(ahead))]
+        contests.append([(dice_of(span, own), name) for name, own, span in spans if span[-1] == own[-1]])
     best = {}
-    for passage in map(set, [*map(bigrams, text.split("\n")), *stretches]):
-        measured = [(2 * len(passage & own) / (len(passage) + len(own)), name) for name, own in templates]
+    for measured in filter(None, contests):
         closest, _ = max(measured)
         best |= {name: max(best.get(name, 0), dice) for dice, name in measured if dice == closest}
     return sorted(((name, dice) for name, dice in best.items() if dice >= threshold), key=lambda m: (-m[1], m[0]))
@@ -36,6 +45,17 @@ def test_every_template_is_recognised_as_a_wrapped_comment_inside_other_text(spa
     assert set(bag(found, "doc_id", "license", "dice")) == {(n, name, 1.0) for n, (name, _) in enumerate(TEMPLATES)}
 
 
+def test_licences_that_follow_each_other_on_one_line_are_all_named(spark):
+    pairs = list(permutations(FULL_TEXTS, 2))
+    texts = [" ".join(f"{FULL_TEXTS[first]} {FULL_TEXTS[second]}".split()) for first, second in pairs]
+    # A header made up for the test, once and then thousands of times over.
+    header = "Copyright Example Ltd. All rights reserved. Licensed under the MIT License. "
+    texts += [header, header * 5000]
+    pairs += [("LicenseRef-All-Rights-Reserved", "MIT")] * 2
+    found = dict(scan_licenses(documents(spark, enumerate(texts))).select("doc_id", "matches").collect())
+    assert found == {n: [(name, 1.0) for name in sorted(pair)] for n, pair in enumerate(pairs)}
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_size_bounds_lose_no_match(spark, threshold):
     texts = [with_changes(text, n % 3, n) + f" {prose(n, n % 4)}" for n, (_, text) in enumerate(TEMPLATES)]
