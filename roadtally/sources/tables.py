@@ -36,7 +36,7 @@ def on_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
 
 def write_table(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write Parquet in place of earlier output. The frame returned reads the files, so lineage ends here."""
-    frame.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+    frame.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
 

@@ -8,6 +8,8 @@ from roadtally.errors import InvalidInput
 from roadtally.operators import cleaning
 from roadtally.plans import archive
 from roadtally.plans.prepare import clean_feed
+from roadtally.settings import tuned
+from roadtally.sources.csv_export import read_hours
 from roadtally.sources.versioned import KeyedTable
 from tests.awkward_tables import awkward_reports
 from tests.support import assert_same, at, feed, hour, hours, report, rows_of
@@ -42,6 +44,17 @@ def test_cleaning_publishes_hours_quarantine_and_reports_and_a_rerun_replaces_th
     assert [reading["usable_rows"] for reading in quality["readings"]] == [4] * 4
 
 
+def test_hours_lie_in_a_folder_per_year_and_a_rerun_leaves_no_old_year(spark, out):
+    with tuned(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        clean_feed(feed(spark, report("2021-05-01 07:00:00")), out)
+        raw = feed(spark, report("2023-12-31 23:00:00"), report("2024-01-01 00:00:00"))
+        returned = clean_feed(raw, out)
+
+    assert sorted(path.name for path in Path(out, "hours").glob("year=*")) == ["year=2023", "year=2024"]
+    assert_same(returned, cleaning.clean(raw))
+    assert_same(read_hours(spark, f"{out}/hours"), returned)
+
+
 def test_strict_cleaning_publishes_nothing_on_a_conflict(spark, out):
     with pytest.raises(InvalidInput, match="conflicting"):
         clean_feed(feed(spark, report(at(0)), report(at(1), 1.0), report(at(1), 2.0)), out, strict=True)

@@ -105,7 +105,7 @@ def test_the_command_line_runs_a_stage_and_reports_missing_input(spark, tmp_path
     main(["prepare", deliver(tmp_path / "in", {"counts.csv": [HEADER, *LINES]}), out, "--station-id", "3"])
     assert rows_of(spark.read.parquet(f"{out}/hours"), "station_id", "traffic_volume") == [(3, 0), (3, 1), (3, 2)]
     main(["export", f"{out}/hours", out])
-    assert_same(read_hourly_csv(spark, out), spark.read.parquet(f"{out}/hours"))
+    assert_same(read_hourly_csv(spark, out), spark.read.parquet(f"{out}/hours").drop("year"))
     main(["export", f"{out}/refused_files", out])
     assert "missing_columns" in spark.read.csv(f"{out}/refused_files_csv", header=True).columns
     with pytest.raises(SystemExit):
