@@ -8,13 +8,14 @@
 4. Buckets are cut into blocks of bounded size. A task compares two blocks exactly and returns each member's
    number of links and smallest relative, never the pairs. Connected components follow from those.
 
-Counting links needs every two blocks of a bucket to meet. Classes alone do not: a first, linear pass
-connects a large group of near copies, and only the members left outside it are then compared with all.
+Counting links needs every two blocks of a bucket to meet, unless their members are first proven to be a
+clique. Classes alone do not: a first, linear pass connects a large group of near copies. Either way, only
+the members left outside the group are then compared with all.
 
 Shingles are compared by 64-bit hashes, and whole sets by 128-bit hashes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -23,6 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadtally.llm import cliques
 from roadtally.llm.batches import flat_lists, small_batches, stack_lists
 from roadtally.llm.components import connected_components
 from roadtally.llm.expressions import text_or_empty
@@ -37,9 +39,17 @@ _ROW_KEY = ["doc_id", "text_hash"]
 _BLOCK_SHINGLES = 500_000
 _COLUMNS_AT_ONCE = 4096
 
+# Up to two blocks meet in any case, so only beyond that is there anything to save.
+_IS_LARGE = "blocks > 2"
+
 
 def similarity_classes(
-    docs: DataFrame, shingle_words: int = 5, percent: int = 80, count_links: bool = True, block_docs: int = 256
+    docs: DataFrame,
+    shingle_words: int = 5,
+    percent: int = 80,
+    count_links: bool = True,
+    block_docs: int = 256,
+    prove_cliques: bool = False,
 ) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of at least ``percent``, missing none.
 
@@ -50,6 +60,9 @@ def similarity_classes(
     one shingle; a null or wordless text links with nothing. Rows that share an id are one document, and
     the text with the most shingles stands for it. Rows without an id cannot be named and take no part.
     Other columns are ignored. ``block_docs`` sizes the units of work and changes no result.
+
+    Nor does ``prove_cliques``. At the price of three more interim tables, it counts the links among very
+    close copies in time that follows their number instead of its square.
     """
     spark, scheme = docs.sparkSession, PartEnum(percent)
     texts = docs.where(F.col("doc_id").isNotNull()).select(
@@ -67,14 +80,19 @@ def similarity_classes(
         candidates = filter_by_keys(texts, probing.select(_ROW_KEY).distinct(), "semi")
         candidates = save(_one_per_id_in_all_partitions(candidates), f"{folder}/candidates")
         buckets = save(_buckets(_signatures(candidates, shingle_words, scheme), tallies, probing), f"{folder}/buckets")
-        entries = buckets.withColumn("bucket", F.explode("buckets"))
-        compare = partial(_links, sets=_sets(candidates, shingle_words), percent=percent)
-
-        blocks = _in_blocks(entries, block_docs).withColumn("open", F.col("blocks") if count_links else F.lit(1))
-        links = save(compare(blocks), f"{folder}/links")
+        sets_of = partial(_sets, width=shingle_words)
+        compare = partial(_links, sets=sets_of(candidates), percent=percent)
+
+        blocks = _in_blocks(_entries(buckets), block_docs)
+        if count_links and prove_cliques:
+            blocks = save(blocks, f"{folder}/blocks")
+            close = _clique_members(blocks.where(_IS_LARGE), candidates, sets_of, percent, f"{folder}/cliques")
+            links = _links_around_cliques(blocks, close, compare, block_docs)
+        else:
+            links = compare(blocks.withColumn("open", F.col("blocks") if count_links else F.lit(1)))
+        links = save(links, f"{folder}/links")
         components = connected_components(links.select("doc_id", "relative"), f"{folder}/components")
-        # Two blocks have always met.
-        if not count_links and (large := blocks.where("blocks > 2").select(*entries.columns)).count():
+        if not count_links and (large := blocks.where(_IS_LARGE)).count():
             outsiders = save(_outsiders_first(large, components, block_docs), f"{folder}/outsiders")
             edges = components.union(compare(outsiders).select("doc_id", "relative"))
             components = connected_components(edges, f"{folder}/all-components")
@@ -190,6 +208,12 @@ def _buckets(signatures: DataFrame, tallies: DataFrame, probing: DataFrame) -> D
     )
 
 
+def _entries(buckets: DataFrame) -> DataFrame:
+    """Each candidate once per ``bucket``, with those of its buckets that come ``earlier``."""
+    entries = buckets.withColumn("bucket", F.explode("buckets"))
+    return entries.withColumn("earlier", F.filter("buckets", lambda bucket: bucket < F.col("bucket"))).drop("buckets")
+
+
 def _load(block_docs: int) -> Column:
     """Aggregate: the shingles of a group, each document counting so many at least that a block holds ``block_docs``."""
     return F.sum(F.greatest("n_shingles", F.lit(_BLOCK_SHINGLES // block_docs))).alias("load")
@@ -202,8 +226,37 @@ def _in_blocks(entries: DataFrame, block_docs: int) -> DataFrame:
     return join_spread(entries, sizes, "bucket").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
 
 
-def _outsiders_first(entries: DataFrame, components: DataFrame, block_docs: int) -> DataFrame:
-    """Blocks for buckets that are not yet one class. The ``open`` ones hold all members outside the largest class."""
+def _clique_members(
+    large: DataFrame, texts: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int, folder: str
+) -> DataFrame:
+    """A document can join only the ``clique`` named after its largest bucket. The first block votes on the centre."""
+
+    def with_sets(rows: DataFrame) -> DataFrame:
+        return rows.join(sets_of(texts.join(rows, "doc_id", "semi")), "doc_id")
+
+    largest = F.min_by(F.struct(F.col("bucket").alias("clique"), "block"), F.struct(-F.col("blocks"), "bucket"))
+    homes = large.groupBy("doc_id", "copies").agg(largest.alias("home")).select("doc_id", "copies", "home.*")
+    applicants = save(homes, f"{folder}/applicants")
+    centres = cliques.majority_centres(with_sets(applicants.where("block = 0")))
+    return save(cliques.near_centre(with_sets(applicants.drop("block")), centres, percent), f"{folder}/members")
+
+
+def _links_around_cliques(
+    blocks: DataFrame, members: DataFrame, compare: Callable[[DataFrame], DataFrame], block_docs: int
+) -> DataFrame:
+    """The links within cliques, which need no comparing, and all the others."""
+    proven = cliques.links_within(members)
+    # For its members, a clique comes before all buckets, so none of those counts their links again.
+    earlier = F.expr("array_union(earlier, array_compact(array(clique)))")
+    marked = blocks.join(members.select("doc_id", "clique"), "doc_id", "left").withColumn("earlier", earlier)
+    groups = proven.selectExpr("doc_id AS node", "relative AS component")
+    small = marked.where(f"NOT {_IS_LARGE}").withColumn("open", F.lit(1))
+    return compare(_outsiders_first(marked.where(_IS_LARGE), groups, block_docs).unionByName(small)).unionByName(proven)
+
+
+def _outsiders_first(large: DataFrame, components: DataFrame, block_docs: int) -> DataFrame:
+    """New blocks for buckets that are not yet one group. The ``open`` ones hold all members outside the largest."""
+    entries = large.drop("blocks", "block")
     labelled = entries.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
     loads = labelled.groupBy("bucket", "component").agg(_load(block_docs))
@@ -221,8 +274,7 @@ def _links(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Each of a bucket's first ``open`` blocks meets all its blocks, and every block meets itself."""
     others = "if(block < open, sequence(0, blocks - 1), array_append(sequence(0L, open - 1), block))"
     placed = (
-        blocks.withColumn("earlier", F.filter("buckets", lambda bucket: bucket < F.col("bucket")))
-        .join(sets, "doc_id")
+        blocks.join(sets, "doc_id")
         .withColumn("other", F.explode(F.expr(others)))
         .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
         .select("bucket", "left", "right", "block", "doc_id", "copies", "earlier", "shingles")

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from roadtally.llm import jaccard_join, layout
+from roadtally.llm import cliques, jaccard_join, layout
 from roadtally.llm.components import connected_components
 from roadtally.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from roadtally.llm.partenum import BAND_MASK, PartEnum
@@ -67,14 +67,45 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, monkeypatch, width, p
     assert bag(found) == classes_by_all_pairs(rows, width, percent)
 
 
-def test_classes_alone_are_the_same_without_comparing_all_near_copies(spark, monkeypatch):
-    links, meetings = jaccard_join._links, []
+@pytest.fixture
+def meetings(monkeypatch):
+    """For each pass, how many blocks a document from id 1000 on meets in a bucket, on average."""
+    links, means = jaccard_join._links, []
 
     def count_meetings(blocks, **options):
-        meetings.append(blocks.where("doc_id >= 1000").selectExpr("avg(if(block < open, blocks, open + 1))").first()[0])
+        means.append(blocks.where("doc_id >= 1000").selectExpr("avg(if(block < open, blocks, open + 1))").first()[0])
         return links(blocks, **options)
 
     monkeypatch.setattr(jaccard_join, "_links", count_meetings)
+    return means
+
+
+def test_links_are_counted_exactly_without_comparing_all_near_copies(spark, meetings):
+    base = prose(9, 120)
+    close = [(1000 + n, f"{base} {n % 280}") for n in range(300)]
+    looser = [(n, with_changes(base, 2 + n % 2, n)) for n in range(6)]
+    found = similarity_classes(documents(spark, close + looser), 4, 85, block_docs=3, prove_cliques=True)
+    assert bag(found) == classes_by_all_pairs(close + looser, 4, 85)
+    # The close copies fill over 90 blocks, and meet only their own and those of the looser ones.
+    assert len(meetings) == 1 and meetings[0] < 5
+
+
+@pytest.mark.parametrize("rows", [planted_rows(), []], ids=["planted", "empty"])
+def test_proving_cliques_changes_no_class_and_no_count(spark, rows):
+    found = similarity_classes(documents(spark, rows, clashing=["clique"]), block_docs=9, prove_cliques=True)
+    assert bag(found) == classes_by_all_pairs(rows, 5, 80)
+
+
+def test_a_clique_admits_sets_up_to_where_two_of_them_could_miss_the_threshold(spark):
+    centres = spark.createDataFrame([(0, list(range(40))), (1, [])], "clique bigint, centre array<bigint>")
+    sets = {"same": range(40), "less": range(4, 40), "too few": range(5, 40), "more": range(45), "too many": range(46)}
+    rows = [(name, clique, list(values)) for name, values in sets.items() for clique in (0, 1, 2)]
+    applicants = spark.createDataFrame(rows, "name string, clique bigint, shingles array<bigint>")
+    admitted = cliques.near_centre(applicants, centres, 80)
+    assert bag(admitted, "name", "clique") == Counter((name, 0) for name in ("same", "less", "more"))
+
+
+def test_classes_alone_are_the_same_without_comparing_all_near_copies(spark, meetings):
     rows = planted_rows() + [(1000 + n, f"{prose(9, 60)} {n}") for n in range(300)]
     found = similarity_classes(documents(spark, rows), count_links=False, block_docs=3)
     assert bag(found) == Counter(row[:3] for row in classes_by_all_pairs(rows, 5, 80))
