@@ -1,5 +1,6 @@
 """The forest and the neural network: held-out accuracy, no leakage, and faithful saving."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -136,3 +137,18 @@ def test_backpropagation_matches_numerical_gradients():
 
     gradient = neural._gradient(neural._layers(weights, sizes), points)
     assert gradient @ direction == pytest.approx((loss(weights + direction) - loss(weights - direction)) / 2, rel=1e-5)
+
+
+def test_a_gradient_makes_few_copies_of_the_hidden_layer():
+    sizes, random, count = [neural._FIRST_HOLIDAY + 2, 64, 32, 1], np.random.default_rng(0), 8000
+    starts = [NUMBER_COUNT, neural._FIRST_MONTH, neural._FIRST_HOLIDAY, sizes[0]]
+    indicators = random.integers(starts[:-1], starts[1:], (count, 3))
+    points = np.column_stack([random.normal(size=(count, NUMBER_COUNT)), indicators, np.ones(count)]).astype("f")
+    layers = neural._layers(neural._initial_weights(sizes), sizes)
+    tracemalloc.start()
+    gradient = neural._gradient(layers, points)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 4 * count * 64 * points.itemsize
+    in_parts = sum(neural._gradient(layers, part) for part in np.split(points, 4))
+    assert gradient == pytest.approx(in_parts, rel=1e-3, abs=1e-2)
