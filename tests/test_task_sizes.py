@@ -47,3 +47,11 @@ def test_repeats_are_counted_in_more_tasks_as_the_feed_grows(spark, tmp_path):
     stages = [stage for job in status.getJobIdsForGroup("repeats") for stage in status.getJobInfo(job).stageIds]
     # Spark reckons even the smallest file as 4 MB.
     assert max(stage.numTasks for stage in map(status.getStageInfo, stages) if stage) >= files / 4
+
+
+def test_a_backlog_of_repeats_is_dropped_in_batches_that_fit_the_state_tasks(spark, tables, monkeypatch):
+    monkeypatch.setattr("roadtally.streaming.running._BATCH_BYTES_PER_STATE_TASK", 1)
+    add_file(Path(tables, "raw_observations.parquet"), [*awkward_reports(), report(at(0), station_id=99)], FEED_SCHEMA)
+    reports = live.stream_dedup(spark, tables)
+    assert_matches_sql(reports, live_sql.DISTINCT_REPORTS, tables)
+    assert {Path(file).parent.name for file in reports.inputFiles()} == {"version=0", "version=1"}
