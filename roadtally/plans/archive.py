@@ -20,13 +20,14 @@ def merge_into_archive(raw: DataFrame, initial_hours: DataFrame, output: str) ->
     The first merge copies ``initial_hours``. Later ones rewrite only the days that the feed touches.
     """
     spark = raw.sparkSession
-    archive = KeyedTable(spark, f"{output}/archive", HOUR_KEY, by_month("date_time"))
+    archive = KeyedTable(spark, f"{output}/archive", HOUR_KEY, by_month("date_time"), clustered=True)
     version, day = archive.next_version(), F.to_date("date_time")
-    with tuned(spark), cached(cleaning.ledger_of(raw)) as ledger:
+    reports = cleaning.usable_reports(raw).repartition(*_STATION_DAY)
+    with tuned(spark), cached(cleaning.daily_ledger(reports)) as ledger:
         stored = initial_hours
         if archive.exists():
             months = [month for (month,) in ledger.select(by_month("date_time")).distinct().collect()]
-            touched = ledger.withColumn("day", day)
+            touched = ledger.select(*_STATION_DAY)
             stored = archive.read(months, lambda rows: rows.withColumn("day", day).join(touched, _STATION_DAY, "semi"))
         merged = cleaning.merge_hours(stored, cleaning.cleaned_hours(ledger))
         write_table(cleaning.conflicting_timestamps(ledger), f"{output}/quarantine/merge_number={version}")

@@ -55,3 +55,9 @@ def test_a_backlog_of_repeats_is_dropped_in_batches_that_fit_the_state_tasks(spa
     reports = live.stream_dedup(spark, tables)
     assert_matches_sql(reports, live_sql.DISTINCT_REPORTS, tables)
     assert {Path(file).parent.name for file in reports.inputFiles()} == {"version=0", "version=1"}
+
+
+def test_a_merge_moves_no_partial_medians_and_stores_days_where_they_lie(spark, tables, plans_written_to):
+    assert_matches_sql(preparation.merge_hourly_archive(spark, tables), preparation_sql.MERGED_ARCHIVE, tables)
+    (plan,) = plans_written_to("/archive/changes/")
+    assert not re.search("REBALANCE|partial_(median|percentile)", plan)
