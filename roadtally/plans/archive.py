@@ -64,14 +64,13 @@ class LiveHours:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.reports = daily_journal(spark, f"{folder}/reports")
-        self.hours = KeyedTable(spark, f"{folder}/hours", HOUR_KEY, by_month("date_time"))
+        self.hours = KeyedTable(spark, f"{folder}/hours", HOUR_KEY, by_month("date_time"), clustered=True)
         self.quarantine = KeyedTable(spark, f"{folder}/quarantine", HOUR_KEY)
 
     def load(self, raw: DataFrame, version: int, load_id: int) -> None:
         """Take in raw rows. Repeating a ``version`` completes whatever an interrupted attempt left undone."""
-        usable = cleaning.with_validity(cleaning.distinct_reports(raw)).where("usable")
-        reports = usable.select(*cleaning.REPORT_COLUMNS, F.to_date("observed_at").alias("day"))
-        ledger = cleaning.ledger_of(append_and_recall(self.reports, reports, version))
+        reports = append_and_recall(self.reports, cleaning.usable_reports(raw), version)
+        ledger = cleaning.daily_ledger(cleaning.in_day_order(reports).distinct())
         changes = cleaning.hours_and_conflicts(ledger).withColumnRenamed("is_conflict", REMOVED)
         stored = self.hours.upsert(changes.withColumn("load_id", F.lit(load_id)), version)
         self.quarantine.upsert(cleaning.conflicting_timestamps(stored), version)

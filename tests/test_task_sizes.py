@@ -61,3 +61,9 @@ def test_a_merge_moves_no_partial_medians_and_stores_days_where_they_lie(spark,
     assert_matches_sql(preparation.merge_hourly_archive(spark, tables), preparation_sql.MERGED_ARCHIVE, tables)
     (plan,) = plans_written_to("/archive/changes/")
     assert not re.search("REBALANCE|partial_(median|percentile)", plan)
+
+
+def test_a_batch_is_cleaned_and_stored_in_one_shuffle(spark, tables, plans_written_to):
+    assert_matches_sql(live.stream_archive_upsert(spark, tables), preparation_sql.CLEANED_HOURS, tables)
+    (plan,) = plans_written_to("/hours/changes/")
+    assert plan.count("Exchange") == 1
