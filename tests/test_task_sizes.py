@@ -67,3 +67,9 @@ def test_a_batch_is_cleaned_and_stored_in_one_shuffle(spark, tables, plans_writt
     assert_matches_sql(live.stream_archive_upsert(spark, tables), preparation_sql.CLEANED_HOURS, tables)
     (plan,) = plans_written_to("/hours/changes/")
     assert plan.count("Exchange") == 1
+
+
+def test_later_loads_shuffle_only_to_recall_and_to_gather_days(spark, tables, plans_written_to):
+    assert_matches_sql(preparation.incremental_clean(spark, tables), preparation_sql.YEARLY_LOAD_EFFECTS, tables)
+    _, *later = plans_written_to("/hours/changes/")
+    assert later and all(plan.partition("Union")[0].count("Exchange") == 1 for plan in later)
