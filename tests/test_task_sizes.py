@@ -73,3 +73,9 @@ def test_later_loads_shuffle_only_to_recall_and_to_gather_days(spark, tables, pl
     assert_matches_sql(preparation.incremental_clean(spark, tables), preparation_sql.YEARLY_LOAD_EFFECTS, tables)
     _, *later = plans_written_to("/hours/changes/")
     assert later and all(plan.partition("Union")[0].count("Exchange") == 1 for plan in later)
+
+
+def test_hours_are_closed_without_partial_medians(spark, tables, plans_written_to):
+    assert_matches_sql(live.stream_collapse(spark, tables), live_sql.TIMELY_HOURS, tables)
+    (plan,) = plans_written_to("/closed/version=")
+    assert not re.search("partial_(median|percentile)", plan)
