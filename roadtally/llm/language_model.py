@@ -37,6 +37,8 @@ _DECADES, _STEPS = 16, 254
 _WEIGHTS = 10.0 ** (-_DECADES * (np.arange(_STEPS + 1) / _STEPS) ** 2)
 _SHARES, _BACKOFFS = np.append(0.0, _WEIGHTS), np.append(1.0, _WEIGHTS)
 
+_TOKENS_PER_STEP = 32_768
+
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -140,8 +142,16 @@ class _Block:
         ids = [np.roll(self.tokens, 1), self.tokens]
         for ahead in range(1, model.settings.order - 1):
             ids.append(np.where(ids[-1] == end, end, np.roll(self.tokens, -ahead)))
-        shards = scramble(scramble(ids[0].view(np.uint64)) + ids[1].view(np.uint64)) % model.n_shards
-        return [shards.view(np.int64), *ids]
+        shards = np.empty(len(self.tokens), np.int32)
+        for part in _steps(len(shards)):
+            first, second = (own[part].astype(np.uint64) for own in ids[:2])
+            shards[part] = scramble(scramble(first) + second) % model.n_shards
+        return [shards, *ids]
+
+
+def _steps(count: int) -> Iterator[slice]:
+    """Ranges for work on single tokens, whose temporary arrays then stay small."""
+    return (slice(start, start + _TOKENS_PER_STEP) for start in range(0, count, _TOKENS_PER_STEP))
 
 
 def _sort_distinct(keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -150,40 +160,60 @@ def _sort_distinct(keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     for key in keys:
         span = int(key.max()) + 1
         if (int(combined.max()) + 1) * span >= 2**63:
-            combined = np.unique(combined, return_inverse=True)[1]
-        combined = combined * span + key
-    ranks = np.unique(combined, return_inverse=True)[1]
-    examples = np.empty(ranks.max() + 1, np.int64)
-    examples[ranks] = np.arange(len(ranks))
-    return examples, ranks
+            _rank_in_place(combined)
+        combined *= span
+        combined += key
+    return _rank_in_place(combined), combined
+
+
+def _rank_in_place(values: np.ndarray) -> np.ndarray:
+    """Replace non-negative values by their ranks among the distinct ones, and return a place of each rank."""
+    order, is_new, last, rank = values.argsort(), np.empty(len(values), bool), -1, -1
+    for part in _steps(len(values)):
+        ascending = values[order[part]]
+        is_new[part] = np.diff(ascending, prepend=last) > 0
+        values[order[part]] = ranks = rank + is_new[part].cumsum()
+        last, rank = ascending[-1], ranks[-1]
+    return order[is_new]
 
 
 def _send_grams(corpus: DataFrame, model: NgramModel, to_learn: bool) -> DataFrame:
     """Per block and shard, the distinct n-grams: all of them, or those ``to_learn`` with a row of their counts."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (_Block(batch.slice(row, 1)) for batch in batches for row in range(len(batch))):
-            keys = [key[block.learn] if to_learn else key for key in block.routed_grams(model)]
-            if not len(keys[0]):
-                continue
-            examples, ranks = _sort_distinct(keys)
-            rows = [key[examples] for key in keys[1:]] + ([np.bincount(ranks)] if to_learn else [])
-            shards, sizes = np.unique(keys[0][examples], return_counts=True)
-            parcels = [pack_matrix(np.stack([row[a:b] for row in rows])) for a, b in pairwise(bounds_of(sizes))]
-            yield pa.record_batch({"block": np.full(len(shards), block.id), "shard": shards, "grams": parcels})
+        for batch in batches:
+            for row in range(len(batch)):
+                yield from _parcels(_Block(batch.slice(row, 1)), model, to_learn)
 
     return corpus.mapInArrow(send, "block bigint, shard bigint, grams binary")
 
 
+def _parcels(block: _Block, model: NgramModel, to_learn: bool) -> list[pa.RecordBatch]:
+    keys = [key[block.learn] if to_learn else key for key in block.routed_grams(model)]
+    if not len(keys[0]):
+        return []
+    examples, ranks = _sort_distinct(keys)
+    counts = [np.bincount(ranks)] if to_learn else []
+    shards, sizes = np.unique(keys[0][examples], return_counts=True)
+    grams = [
+        pack_matrix(np.stack([key[examples[a:b]] for key in keys[1:]] + [row[a:b] for row in counts]))
+        for a, b in pairwise(bounds_of(sizes))
+    ]
+    return [pa.record_batch({"block": np.full(len(shards), block.id), "shard": shards.astype(int), "grams": grams})]
+
+
 def _write_tries(corpus: DataFrame, model: NgramModel) -> None:
     uri = folder_uri(corpus.sparkSession, f"{model.folder}/tries")
 
+    def write_trie(shard: int, parcels: Iterator[tuple[int, int, np.ndarray]]) -> pa.RecordBatch:
+        counted = _add_up((grams for _, _, grams in parcels), model.settings.shard_tokens)
+        content = ngram_trie.serialise(counted[:-1], _node_codes(counted[:-1], counted[-1], model))
+        put_file(uri, _trie_name(shard), content)
+        return pa.record_batch({"shard": [shard], "n_grams": [counted.shape[1]], "n_bytes": [content.size]})
+
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, parcels in _by_shard(batches):
-            counted = _add_up((grams for _, _, grams in parcels), model.settings.shard_tokens)
-            content = ngram_trie.serialise(counted[:-1], _node_codes(counted[:-1], counted[-1], model))
-            put_file(uri, _trie_name(shard), content)
-            yield pa.record_batch({"shard": [shard], "n_grams": [counted.shape[1]], "n_bytes": [content.size]})
+        pa.default_memory_pool().release_unused()
+        return (write_trie(shard, parcels) for shard, parcels in _by_shard(batches))
 
     parcels = _deal(_send_grams(corpus, model, to_learn=True), F.col("shard"), model.n_shards)
     save(parcels.mapInArrow(build, "shard bigint, n_grams bigint, n_bytes bigint"), f"{model.folder}/shards")
@@ -215,8 +245,9 @@ def _add_up(parcels: Iterator[np.ndarray], merge_every: int) -> np.ndarray:
         counted = np.hstack(parts)
         parts.clear()
         examples, ranks = _sort_distinct(list(counted[:-1]))
-        merged = counted[:, examples]
-        merged[-1] = np.bincount(ranks, counted[-1])
+        totals = np.bincount(ranks, counted[-1])
+        merged = counted.take(examples, axis=1).astype(np.int64 if totals.max() >= 2**31 else counted.dtype, copy=False)
+        merged[-1] = totals
         return merged
 
     waiting, fresh = [], 0
@@ -287,18 +318,22 @@ def _codes_per_token(block: _Block, answers: pa.Table, model: NgramModel) -> np.
     starts = np.searchsorted(keys[0][examples], answers["shard"].to_numpy())
     for start, answer in zip(starts, map(unpack_matrix, answers["codes"]), strict=True):
         codes[:, start : start + answer.shape[1]] = answer
-    return codes[:, ranks]
+    return codes.take(ranks, axis=1)
 
 
 def _score_tokens(block: _Block, codes: np.ndarray, model: NgramModel) -> pa.Table:
     """The rows of ``codes`` are the share of two words, then backoff and share for each further word."""
     counts, depth = model.counts[block.tokens], places_in_runs(block.lengths)
-    unigram = (counts + 1) / (model.counts.n_tokens + model.counts.n_words + 1)
-    chance = _SHARES[codes[0]] + model.settings.backoff(np.roll(counts, 1)) * unigram
-    for back in range(1, model.settings.order - 1):
-        backoff, share = np.roll(codes[2 * back - 1 : 2 * back + 1], back, axis=1) * (depth >= back)
-        chance = _SHARES[share] + _BACKOFFS[backoff] * chance
+    terms = {"n_known": counts > 0, "base_score": np.empty(len(counts)), "score": np.empty(len(counts))}
+    for part in _steps(len(counts)):
+        places = np.arange(*part.indices(len(counts)))
+        unigram = (counts[part] + 1) / (model.counts.n_tokens + model.counts.n_words + 1)
+        chance = _SHARES[codes[0, part]] + model.settings.backoff(counts[places - 1]) * unigram
+        for back in range(1, model.settings.order - 1):
+            earlier = codes[2 * back - 1 : 2 * back + 1].take(places - back, axis=1, mode="wrap")
+            backoff, share = earlier * (depth[part] >= back)
+            chance = _SHARES[share] + _BACKOFFS[backoff] * chance
+        terms["base_score"][part], terms["score"][part] = np.log10(unigram), np.log10(np.minimum(chance, 1))
 
-    terms = {"n_known": counts > 0, "base_score": np.log10(unigram), "score": np.log10(np.minimum(chance, 1))}
     sums = {name: np.add.reduceat(values, bounds_of(block.lengths)[:-1]) for name, values in terms.items()}
     return pa.table({"doc_id": block.doc_ids, "n_tokens": block.lengths, **sums})

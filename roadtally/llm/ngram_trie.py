@@ -14,6 +14,9 @@ import pyarrow as pa
 
 from roadtally.llm.batches import bounds_of
 
+# A multiple of 8, so that the low bits of a step fill whole bytes.
+_VALUES_PER_STEP = 32_768
+
 
 class EliasFano:
     """An ascending sequence: the low bits of each value side by side, and its high bits as unary gaps."""
@@ -24,19 +27,21 @@ class EliasFano:
         self._low_words = np.ndarray(len(low) - 7, "<i8", low, strides=1)
         # A directory of the high bits answers "select" with one lookup.
         bits = np.unpackbits(np.frombuffer(stored["high"].as_buffer(), np.uint8)).view(bool)
-        ones, zeros = np.flatnonzero(bits), np.flatnonzero(~bits)
-        self._high = (ones - np.arange(len(ones))).astype(np.uint32)
-        self._bucket_starts = np.concatenate([[0], zeros - np.arange(len(zeros))]).astype(np.uint32)
+        self._high = _unset_before_each(bits)
+        self._bucket_starts = np.insert(_unset_before_each(~bits), 0, 0)
 
     @staticmethod
     def encode(values: np.ndarray) -> dict:
         """The stored form of at least one value. Its last bucket is empty and receives searches beyond the end."""
         width = max((int(values[-1]) // len(values)).bit_length() - 1, 0)
         high = np.zeros(len(values) + (values[-1] >> width) + 2, bool)
-        high[(values >> width) + np.arange(len(values))] = True
-        low = np.unpackbits(values.astype("<i8").view(np.uint8).reshape(-1, 8), axis=1, count=width, bitorder="little")
-        packed = np.packbits(low.ravel(), bitorder="little").tobytes()
-        return {"width": width, "high": np.packbits(high).tobytes(), "low": packed + bytes(8)}
+        low = []
+        for start in range(0, len(values), _VALUES_PER_STEP):
+            part = values[start : start + _VALUES_PER_STEP].astype("<i8")
+            high[(part >> width) + np.arange(start, start + len(part))] = True
+            bits = np.unpackbits(part.view(np.uint8).reshape(-1, 8), axis=1, count=width, bitorder="little")
+            low.append(np.packbits(bits.ravel(), bitorder="little").tobytes())
+        return {"width": width, "high": np.packbits(high).tobytes(), "low": b"".join([*low, bytes(8)])}
 
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
         return (self._high[places].astype(np.int64) << self._width) | self._low(places)
@@ -60,6 +65,13 @@ class EliasFano:
         return (self._low_words[bits >> 3] >> (bits & 7)) & ((1 << self._width) - 1)
 
 
+def _unset_before_each(bits: np.ndarray) -> np.ndarray:
+    """For each set bit, how many unset bits come before it."""
+    places = np.flatnonzero(bits).astype(np.uint32)
+    places -= np.arange(len(places), dtype=np.uint32)
+    return places
+
+
 def node_starts(grams: np.ndarray) -> Iterator[np.ndarray]:
     """For sorted n-grams, given as columns: level by level, the first n-gram under each node."""
     is_new = np.arange(grams.shape[1]) == 0

@@ -56,18 +56,9 @@ def cut_blocks(docs: DataFrame, learn: Column, block_bytes: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, block_bytes):
-            words = lower_words(batch["text"])
-            tokens, lengths = np.insert(words.codes + 1, words.bounds[1:], 0), np.diff(words.bounds) + 1
-            learned = tokens[np.repeat(batch["learn"].to_numpy(zero_copy_only=False), lengths)]
-            lists = {
-                "doc_ids": batch["doc_id"],
-                "learn": batch["learn"],
-                "lengths": lengths,
-                "words": pa.concat_arrays([pa.array([END]), words.distinct.cast(pa.string())]),
-                "counts": np.bincount(learned, minlength=len(words.distinct) + 1),
-            }
-            row = {name: as_lists(values, [0, len(values)]) for name, values in lists.items()}
-            yield pa.record_batch(row | {"tokens": [pack_matrix(tokens[None])]})
+            yield _block_of(batch)
+            # Arrow would keep what it has freed for the life of the worker, where NumPy cannot reuse it.
+            pa.default_memory_pool().release_unused()
 
     texts = docs.select(
         F.col("doc_id").cast("bigint"), text_or_empty().alias("text"), F.coalesce(learn, F.lit(False)).alias("learn")
@@ -76,6 +67,21 @@ def cut_blocks(docs: DataFrame, learn: Column, block_bytes: int) -> DataFrame:
     return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
+def _block_of(batch: pa.RecordBatch) -> pa.RecordBatch:
+    words = lower_words(batch["text"])
+    tokens, lengths = np.insert(words.codes + 1, words.bounds[1:], 0), np.diff(words.bounds) + 1
+    learned = tokens[np.repeat(batch["learn"].to_numpy(zero_copy_only=False), lengths)]
+    lists = {
+        "doc_ids": batch["doc_id"],
+        "learn": batch["learn"],
+        "lengths": lengths,
+        "words": pa.concat_arrays([pa.array([END]), words.distinct.cast(pa.string())]),
+        "counts": np.bincount(learned, minlength=len(words.distinct) + 1),
+    }
+    row = {name: as_lists(values, [0, len(values)]) for name, values in lists.items()}
+    return pa.record_batch(row | {"tokens": [pack_matrix(tokens[None])]})
+
+
 def write_vocabulary(blocks: DataFrame, path: str) -> DataFrame:
     """Write every training ``word`` of the stored blocks with its ``count`` and ``id``."""
     entries = blocks.select(F.inline(F.arrays_zip("words", "counts"))).toDF("word", "count")
@@ -98,7 +104,7 @@ def with_word_ids(blocks: DataFrame, known: DataFrame, unknown_id: int) -> DataF
     def translate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
             tokens, entries = unpack_matrix(block["tokens"][0]), block["known"].flatten()
-            ids = np.full(tokens.max() + 1, unknown_id)
+            ids = np.full(int(tokens.max()) + 1, unknown_id, np.min_scalar_type(unknown_id))
             ids[entries.field("place").to_numpy()] = entries.field("id").to_numpy()
             yield block.select(kept).append_column("tokens", pa.array([pack_matrix(ids[tokens])]))
 
@@ -118,8 +124,13 @@ def pack_matrix(matrix: np.ndarray) -> bytes:
 
 
 def unpack_matrix(packed: pa.BinaryScalar) -> np.ndarray:
+    """The integers in 32 bits each, or in 64 if any of them needs that."""
     content = memoryview(packed.as_buffer())
     width, rows, columns = struct.unpack_from(_MATRIX_HEAD, content)
     plain = zstandard.decompress(content[struct.calcsize(_MATRIX_HEAD) :])
     planes = np.frombuffer(plain, np.uint8).reshape(rows, width, columns)
-    return sum(planes[:, byte].astype(np.int64) << 8 * byte for byte in range(width))
+    size = 8 if width > 4 or planes[:, 3:].max(initial=0) > 127 else 4
+    matrix = np.zeros((rows, columns, size), np.uint8)
+    for byte in range(width):
+        matrix[:, :, byte] = planes[:, byte]
+    return matrix.view(f"<i{size}")[:, :, 0]

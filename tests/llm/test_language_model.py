@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 from math import log10
@@ -73,6 +74,25 @@ def test_a_mapped_trie_finds_exactly_its_paths_and_is_compact(tmp_path):
     assert path.stat().st_size < 3 * len(stored)
 
 
+def test_a_large_shard_is_counted_and_stored_in_little_memory():
+    grams = np.random.default_rng(0).integers(0, [[300], [300], [2**20]], (3, 200_000))
+    parcels = [pa.scalar(pack_matrix(np.vstack([part, np.ones(20_000, int)]))) for part in np.split(grams, 10, axis=1)]
+    tracemalloc.start()
+    counted = language_model._add_up(map(unpack_matrix, parcels + parcels[:2]), 10**6)
+    codes = [[], [], [counted[-1].astype(np.uint8)]]
+    stored = ngram_trie.serialise(counted[:-1], codes)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 3.5 * grams.nbytes
+    distinct, counts = np.unique(np.hstack([grams, grams[:, :40_000]]), axis=1, return_counts=True)
+    assert (counted[:-1] == distinct).all() and (ngram_trie.Trie(stored).codes_along(distinct) == counts).all()
+
+
+def test_counts_add_up_beyond_32_bits():
+    parcel = pa.scalar(pack_matrix(np.array([[1], [2], [2**31 - 1]])))
+    assert language_model._add_up(map(unpack_matrix, [parcel] * 3), 1).tolist() == [[1], [2], [3 * (2**31 - 1)]]
+
+
 @pytest.mark.parametrize("order", [2, 4])
 def test_scores_over_many_blocks_and_shards_equal_plain_counting(spark, out, order):
     rng = random.Random(order)
