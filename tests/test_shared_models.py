@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from roadtally.functions.metrics import PREDICTED
 from roadtally.functions.readings import is_finite
-from roadtally.models import catalog, fitting, forest, neural, store
+from roadtally.models import catalog, fitting, forest, neural, shared, store
 from roadtally.models.shared import NUMBER_COUNT
 from roadtally.operators import evaluation, scenarios, skew, splitting
 from roadtally.operators.splitting import TRAIN, VALIDATION, in_partition
@@ -124,6 +124,16 @@ def test_a_shared_model_sees_only_the_rows_of_its_own_stations(spark, archive):
     assert set(rows_of(predicted, "station_id", PREDICTED)) == {(1, 10.0), (2, 5.0)}
 
 
+def test_the_forest_and_the_network_are_fitted_on_one_preparation(archive, out, monkeypatch):
+    prepared, prepare = [], shared.training_examples
+    monkeypatch.setattr(shared, "training_examples", lambda *arguments: prepared.append(1) or prepare(*arguments))
+    settings = fitting.Settings(forest.ForestSettings(trees=2, max_depth=1), neural.NetworkSettings(max_passes=1))
+    with cached(splitting.model_rows(archive.where("station_id = 1"))) as rows:
+        models = fitting.fit(rows, [catalog.FOREST, catalog.NEURAL_NETWORK], out, settings)
+        counts = rows_of(models.predict(rows).where(is_finite(PREDICTED)).groupBy("model_name").count())
+    assert len(prepared) == 1 and counts == [(catalog.FOREST, 760), (catalog.NEURAL_NETWORK, 760)]
+
+
 def test_backpropagation_matches_numerical_gradients():
     sizes, random = [neural._FIRST_HOLIDAY + 2, 5, 4, 1], np.random.default_rng(0)
     indicators = np.tile([NUMBER_COUNT, neural._FIRST_MONTH, neural._FIRST_HOLIDAY + 1], (9, 1))
