@@ -13,6 +13,9 @@ from roadtally.sources.versioned import REMOVED, KeyedTable, PartitionedJournal,
 
 _STATION_DAY = ["station_id", "day"]
 
+# Some 200 MB as a hash table.
+_MAX_BROADCAST_DAYS = 2_000_000
+
 
 def merge_into_archive(raw: DataFrame, initial_hours: DataFrame, output: str) -> DataFrame:
     """Clean ``raw`` and upsert it into the archive under ``output``; return the archive with each row's ``action``.
@@ -36,9 +39,9 @@ def merge_into_archive(raw: DataFrame, initial_hours: DataFrame, output: str) ->
     return archive.read().select(*HOUR_COLUMNS, action.alias("action"))
 
 
-def daily_journal(spark: SparkSession, path: str) -> PartitionedJournal:
+def daily_journal(spark: SparkSession, path: str, clustered: bool = False) -> PartitionedJournal:
     """A journal for rows with a ``day``: a partition per month, sorted by day and station."""
-    return PartitionedJournal(spark, path, by_month("day"), ["day", "station_id"])
+    return PartitionedJournal(spark, path, by_month("day"), ["day", "station_id"], clustered=clustered)
 
 
 def append_and_recall(journal: PartitionedJournal, rows: DataFrame, version: int) -> DataFrame:
@@ -49,10 +52,14 @@ def append_and_recall(journal: PartitionedJournal, rows: DataFrame, version: int
     new = journal.append(rows, version)
     if version == 0:
         return new
-    days = [row.day for row in new.select("day").distinct().collect()]
-    earlier = journal.recall(journal.partitions_of(version), version - 1).where(F.col("day").isin(days))
-    touched = new.select(*_STATION_DAY).distinct()
-    return new.unionByName(join_spread(earlier.drop("version"), touched, _STATION_DAY, "semi"))
+    months = set(journal.partitions_of(version)).intersection(journal.partitions(version - 1))
+    touched = new.where(by_month("day").isin(months)).select(*_STATION_DAY).distinct()
+    stations_by_day = dict(touched.groupBy("day").count().collect())
+    earlier = journal.recall(months, version - 1).where(F.col("day").isin(list(stations_by_day))).drop("version")
+    # Late rows touch most days, but few stations on each. Shuffling those days would move nearly the whole journal.
+    if sum(stations_by_day.values()) <= _MAX_BROADCAST_DAYS:
+        return new.unionByName(earlier.join(F.broadcast(touched), _STATION_DAY, "semi"))
+    return new.unionByName(join_spread(earlier, touched, _STATION_DAY, "semi"))
 
 
 class LiveHours:
@@ -63,13 +70,13 @@ class LiveHours:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.reports = daily_journal(spark, f"{folder}/reports")
+        self.reports = daily_journal(spark, f"{folder}/reports", clustered=True)
         self.hours = KeyedTable(spark, f"{folder}/hours", HOUR_KEY, by_month("date_time"), clustered=True)
         self.quarantine = KeyedTable(spark, f"{folder}/quarantine", HOUR_KEY)
 
     def load(self, raw: DataFrame, version: int, load_id: int) -> None:
         """Take in raw rows. Repeating a ``version`` completes whatever an interrupted attempt left undone."""
-        reports = append_and_recall(self.reports, cleaning.usable_reports(raw), version)
+        reports = append_and_recall(self.reports, cleaning.usable_reports_by_day(raw), version)
         ledger = cleaning.daily_ledger(cleaning.in_day_order(reports).distinct())
         changes = cleaning.hours_and_conflicts(ledger).withColumnRenamed("is_conflict", REMOVED)
         stored = self.hours.upsert(changes.withColumn("load_id", F.lit(load_id)), version)
@@ -108,28 +115,33 @@ def load_by_year(raw: DataFrame, output: str) -> DataFrame:
 
 
 def _load_effects(loads: DataFrame, changes: DataFrame) -> DataFrame:
-    """Every change is compared with the previous version of its hour; totals are running sums of the differences."""
-    history = Window.partitionBy(*HOUR_KEY).orderBy("version")
+    """A load stores whole days, so each is compared with its previous version; totals are running sums."""
+    history = Window.partitionBy(*_STATION_DAY).orderBy("version")
+
+    def stored(value: Column) -> Column:
+        return F.when(~F.col(REMOVED), value)
 
-    def growth(amount: Column) -> Column:
-        stored = F.when(F.col(REMOVED), 0).otherwise(amount.cast("bigint"))
-        return stored - F.lag(stored, default=0).over(history)
+    def growth(name: str) -> Column:
+        return (F.col(name) - F.lag(name, default=0).over(history)).alias(name)
 
+    time_of_day = F.col("date_time") - F.to_date("date_time").cast("timestamp_ntz")
+    days = changes.groupBy("station_id", F.to_date("date_time").alias("day"), "version", "load_id").agg(
+        F.collect_list(stored(time_of_day)).alias("times"),
+        F.count_if(stored(F.col("holiday_name") != NO_HOLIDAY)).alias("holidays"),
+        F.sum(F.coalesce(stored(F.col("traffic_volume")), F.lit(0))).alias("volume"),
+    )
     effects = (
-        changes.select(
+        days.withColumn("earlier_times", F.coalesce(F.lag("times").over(history), F.array()))
+        .select(
             F.col("load_id").alias("load_year"),
             "station_id",
-            growth(F.lit(1)).alias("hours"),
-            growth(F.col("holiday_name") != NO_HOLIDAY).alias("holidays"),
-            growth(F.col("traffic_volume")).alias("volume"),
+            F.size(F.array_except("times", "earlier_times")).alias("hours_added"),
+            F.size(F.array_except("earlier_times", "times")).alias("hours_withdrawn"),
+            growth("holidays"),
+            growth("volume"),
         )
         .groupBy("load_year", "station_id")
-        .agg(
-            F.count_if(F.col("hours") > 0).alias("hours_added"),
-            F.count_if(F.col("hours") < 0).alias("hours_withdrawn"),
-            F.sum("holidays").alias("holidays"),
-            F.sum("volume").alias("volume"),
-        )
+        .agg(*(F.sum(name).alias(name) for name in ("hours_added", "hours_withdrawn", "holidays", "volume")))
     )
     so_far = Window.partitionBy("station_id").orderBy("load_year")
     return (

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from roadtally.queries import live, live_sql, preparation, preparation_sql
 from roadtally.schemas import FEED_SCHEMA, HOUR_SCHEMA
+from roadtally.settings import tuned
 from tests.awkward_tables import awkward_hours, awkward_reports
 from tests.support import add_file, assert_matches_sql, at, report
 
@@ -75,6 +76,21 @@ def test_later_loads_shuffle_only_to_recall_and_to_gather_days(spark, tables, pl
     assert later and all(plan.partition("Union")[0].count("Exchange") == 1 for plan in later)
 
 
+@pytest.mark.parametrize(("broadcast_days", "join"), [(1, "BroadcastHashJoin"), (0, "SortMergeJoin")])
+def test_a_load_shuffles_new_reports_once_and_few_late_days_not_at_all(
+    spark, tmp_path, plans_written_to, monkeypatch, broadcast_days, join
+):
+    monkeypatch.setattr("roadtally.plans.archive._MAX_BROADCAST_DAYS", broadcast_days)
+    timely = [report(at(i), received_at=at(i)) for i in (0, 1, 30)]
+    late = [report(at(i), 7.0, received_at=at(9000)) for i in (1, 2, 9000)]
+    add_file(tmp_path / "raw_observations.parquet", timely + late * 2, FEED_SCHEMA)
+    with tuned(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        effects = preparation.incremental_clean(spark, str(tmp_path))
+    assert_matches_sql(effects, preparation_sql.YEARLY_LOAD_EFFECTS, tmp_path)
+    assert [plan.count("Exchange") for plan in plans_written_to("/reports/")] == [1, 1]
+    assert join in plans_written_to("/hours/changes/")[1]
+
+
 def test_hours_are_closed_without_partial_medians(spark, tables, plans_written_to):
     assert_matches_sql(live.stream_collapse(spark, tables), live_sql.TIMELY_HOURS, tables)
     (plan,) = plans_written_to("/closed/version=")
