@@ -162,3 +162,10 @@ def test_a_gradient_makes_few_copies_of_the_hidden_layer():
     assert peak < 4 * count * 64 * points.itemsize
     in_parts = sum(neural._gradient(layers, part) for part in np.split(points, 4))
     assert gradient == pytest.approx(in_parts, rel=1e-3, abs=1e-2)
+
+
+def test_shared_examples_are_no_second_cached_copy_of_the_rows(archive, out):
+    with cached(splitting.model_rows(archive)) as rows, fitting.shared_training(rows, out) as training:
+        assert not training.examples.rows.storageLevel.useMemory and training.examples.size == 5 * 760 + 30
+        (stump,) = forest.Forest.fit(training.examples, forest.ForestSettings(trees=1, max_depth=0)).trees
+    assert stump.value == pytest.approx([1], abs=1e-4)
