@@ -15,8 +15,9 @@ _FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line, without their quotes."""
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1), _unquote)
+    """The fields of a line, without their quotes. A line that has none is simply cut at its commas."""
+    unquoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1), _unquote)
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
 
 
 def _unquote(field: Column) -> Column:
